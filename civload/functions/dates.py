@@ -9,7 +9,7 @@ from civload.settings import SECONDS_PER_MEAN_YEAR
 from civload.functions.text import is_blank
 
 # Accepted date text: yyyy-MM-dd, optionally followed by a space and HH:mm:ss.
-ISO_DATE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}( [0-9]{2}:[0-9]{2}:[0-9]{2})?$"
+ISO_DATE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}( [0-9]{2}:[0-9]{2}:[0-9]{2})?\z"
 
 # Years a parsed date may fall in; dates outside are treated as bad text.
 MIN_YEAR = 1678

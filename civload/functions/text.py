@@ -16,7 +16,7 @@ BLANK_CHARS = (
     r"\t\n\x{0B}\f\r \x{1C}-\x{1F}\x{85}\x{A0}\x{1680}\x{2000}-\x{200A}"
     r"\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}"
 )
-BLANK_PATTERN = rf"^[{BLANK_CHARS}]*$"
+BLANK_PATTERN = rf"^[{BLANK_CHARS}]*\z"
 
 # Leading ASCII digits removed from course names.
 LEADING_DIGITS_PATTERN = r"^[0-9]+"
