@@ -56,3 +56,29 @@ def stale_session_durations(spark: SparkSession, root: str) -> DataFrame:
     computed = F.datediff("tanggal_selesai", "tanggal_mulai").cast("bigint")
     return s.select("id", "diklat_id", "lama_pelatihan", computed.alias("computed")) \
         .where(~F.col("lama_pelatihan").eqNullSafe(F.col("computed")))
+
+
+# ---------------------------------------------------------------- DuckDB reference SQL
+
+REFERENTIAL_CHECK_SQL = """SELECT 'employees.instansi_id->agencies.id' AS relation, count(instansi_id) AS n_rows,
+       CAST(coalesce(sum(CASE WHEN instansi_id IS NOT NULL AND instansi_id NOT IN (SELECT id FROM agencies) THEN 1 ELSE 0 END), 0) AS BIGINT) AS n_orphans,
+       CAST(coalesce(sum(CASE WHEN instansi_id IS NULL THEN 1 ELSE 0 END), 0) AS BIGINT) AS n_null
+FROM employees
+UNION ALL
+SELECT 'course_sessions.diklat_id->courses.id', count(diklat_id),
+       CAST(coalesce(sum(CASE WHEN diklat_id IS NOT NULL AND diklat_id NOT IN (SELECT id FROM courses) THEN 1 ELSE 0 END), 0) AS BIGINT),
+       CAST(coalesce(sum(CASE WHEN diklat_id IS NULL THEN 1 ELSE 0 END), 0) AS BIGINT)
+FROM course_sessions"""
+
+DUPLICATE_STORED_KEYS_SQL = """SELECT 'agencies' AS table_name, kode AS value, count(*) AS n_rows, list(id ORDER BY id) AS ids
+FROM agencies GROUP BY kode HAVING count(*) >= 2
+UNION ALL SELECT 'employees', kode, count(*), list(id ORDER BY id) FROM employees GROUP BY kode HAVING count(*) >= 2
+UNION ALL SELECT 'courses', kursus, count(*), list(id ORDER BY id) FROM courses GROUP BY kursus HAVING count(*) >= 2"""
+
+SESSION_KEY_COLLISIONS_SQL = """SELECT diklat_id, tanggal_mulai, tanggal_selesai, tahun, tempat, count(*) AS n_rows,
+       list(id ORDER BY id) AS ids
+FROM course_sessions GROUP BY ALL HAVING count(*) >= 2"""
+
+STALE_SESSION_DURATIONS_SQL = """SELECT id, diklat_id, lama_pelatihan, computed FROM (
+  SELECT id, diklat_id, lama_pelatihan, CAST(date_diff('day', tanggal_mulai, tanggal_selesai) AS BIGINT) AS computed
+  FROM course_sessions) WHERE lama_pelatihan IS DISTINCT FROM computed"""

@@ -23,6 +23,7 @@ from civload.operators.cleaning import reject_reason, split_rejects
 from civload.operators.ids import assign_ids, max_id
 from civload.operators.lookups import enrich_agency as join_agency
 from civload.operators.merge import classify_changes, last_per_key, upsert
+from civload.plans import sql_parts as _S
 from civload.plans.records import clean_employee_source, employee_source
 from civload.session import new_work_dir
 from civload.sources.tables import read_table, require_columns, write_snapshot
@@ -328,3 +329,86 @@ def target_only_employees(spark: SparkSession, root: str) -> DataFrame:
     incoming = employee_source(spark, root).select(F.col("nip").alias("kode")).where(F.col("kode").isNotNull())
     stored = read_table(spark, root, "employees")
     return stored.join(incoming, ["kode"], "left_anti").select("id", "kode", "nama", "last_updated")
+
+
+# ---------------------------------------------------------------- DuckDB reference SQL
+# Each constant restates one view over tables registered under their stored names.
+
+_PASSED = ", ".join(PASSED_FIELDS)
+_BAD = _S.bad_date("tmt_cpns")
+
+AGENCY_LOOKUP_SQL = "SELECT id AS instansi_id, kode AS kode_kantor FROM agencies"
+
+ENRICH_AGENCY_SQL = f"""WITH {_S.EMPLOYEE_RECORDS_SQL}
+SELECT r.request_office, r.page, r.pos, r.nip, r.kode_kantor, a.id AS instansi_id
+FROM emp_rec r LEFT JOIN agencies a ON r.kode_kantor = a.kode"""
+
+TENURE_YEARS_SQL = f"""WITH {_S.EMPLOYEE_RECORDS_SQL}
+SELECT request_office, page, pos, nip, tmt_cpns,
+       CASE WHEN {_BAD} THEN NULL ELSE {_S.tenure(_S.ts('tmt_cpns'))} END AS masa_kerja,
+       NOT {_BAD} AS valid
+FROM emp_rec"""
+
+HIRE_DATE_REJECTS_SQL = f"""WITH {_S.EMPLOYEE_RECORDS_SQL}
+SELECT request_office, page, pos, nip, tmt_cpns, 'bad_hire_date' AS reason FROM emp_rec WHERE {_BAD}"""
+
+EMPLOYEE_REJECTS_SQL = f"""WITH {_S.EMPLOYEE_RECORDS_SQL}
+SELECT * FROM (
+  SELECT request_office, page, pos, nip, tmt_cpns,
+         CASE WHEN nip IS NULL OR {_S.blank('nip')} THEN 'missing_nip' WHEN {_BAD} THEN 'bad_hire_date' END AS reason
+  FROM emp_rec) WHERE reason IS NOT NULL"""
+
+PREPARE_EMPLOYEES_SQL = f"""WITH {_S.EMPLOYEE_RECORDS_SQL}
+SELECT c.nip AS kode, {', '.join('c.' + f for f in PASSED_FIELDS)}, a.id AS instansi_id,
+       {_S.tenure(_S.ts('c.tmt_cpns'))} AS masa_kerja, 'ASN' AS status, DATE '{settings.LOAD_DATE}' AS last_updated
+FROM emp_clean c LEFT JOIN agencies a ON c.kode_kantor = a.kode
+WHERE NOT {_S.bad_date('c.tmt_cpns')}"""
+
+EMPLOYEE_LOAD_PREVIEW_SQL = f"""WITH {_S.EMPLOYEE_RECORDS_SQL}
+SELECT c.nip AS kode, c.nama, a.id AS instansi_id,
+       CASE WHEN {_S.bad_date('c.tmt_cpns')} THEN NULL ELSE {_S.tenure(_S.ts('c.tmt_cpns'))} END AS masa_kerja,
+       'ASN' AS status, DATE '{settings.LOAD_DATE}' AS last_updated,
+       CASE WHEN c.nip IS NULL OR {_S.bad_date('c.tmt_cpns')} THEN 'reject'
+            WHEN c.nip IN (SELECT kode FROM employees WHERE kode IS NOT NULL) THEN 'update' ELSE 'insert' END AS action
+FROM emp_clean c LEFT JOIN agencies a ON c.kode_kantor = a.kode"""
+
+EXISTING_EMPLOYEES_SQL = f"""WITH {_S.EMPLOYEE_RECORDS_SQL}
+SELECT request_office, page, pos, nip FROM emp_clean
+WHERE nip IS NOT NULL AND nip IN (SELECT kode FROM employees WHERE kode IS NOT NULL)"""
+
+NEW_EMPLOYEES_SQL = f"""WITH {_S.EMPLOYEE_RECORDS_SQL}
+SELECT request_office, page, pos, nip FROM emp_clean
+WHERE nip IS NOT NULL AND nip NOT IN (SELECT kode FROM employees WHERE kode IS NOT NULL)"""
+
+CLASSIFY_EMPLOYEE_CHANGES_SQL = f"""WITH {_S.EMPLOYEE_RECORDS_SQL}
+SELECT nip, CASE WHEN nip IN (SELECT kode FROM employees WHERE kode IS NOT NULL) THEN 'update' ELSE 'insert' END AS action,
+       count(*) AS n_records
+FROM emp_clean WHERE nip IS NOT NULL GROUP BY nip"""
+
+TARGET_ONLY_EMPLOYEES_SQL = f"""WITH {_S.EMPLOYEE_RECORDS_SQL}
+SELECT id, kode, nama, last_updated FROM employees
+WHERE kode IS NULL OR kode NOT IN (SELECT nip FROM emp_rec WHERE nip IS NOT NULL)"""
+
+EMPLOYEE_FIELD_CHANGES_SQL = f"""WITH {_S.INCOMING_EMPLOYEES_SQL},
+inc AS (SELECT l.*, 'ASN' AS status, (SELECT min(id) FROM agencies a WHERE a.kode = l.kode_kantor) AS instansi_id
+        FROM emp_last l),
+m AS (SELECT {', '.join(f'CASE WHEN e.{c} IS DISTINCT FROM i.{c} THEN 1 ELSE 0 END AS d_{c}' for c in COMPARED_COLUMNS)}
+      FROM employees e JOIN inc i ON e.kode = i.nip)
+SELECT * FROM (
+{' UNION ALL '.join(f"SELECT '{c}' AS column, CAST(coalesce(sum(d_{c}), 0) AS BIGINT) AS n_changed FROM m" for c in COMPARED_COLUMNS)}
+UNION ALL SELECT '_none', CAST(coalesce(sum(CASE WHEN {' + '.join('d_' + c for c in COMPARED_COLUMNS)} = 0 THEN 1 ELSE 0 END), 0) AS BIGINT) FROM m)"""
+
+LOAD_COUNTS_SQL = f"""WITH {_S.INCOMING_EMPLOYEES_SQL},
+req AS (SELECT kode_kantor, page, max(CASE WHEN http_status = 200 THEN 1 ELSE 0 END) AS ok
+        FROM employee_responses GROUP BY kode_kantor, page),
+found AS (SELECT count(*) AS n FROM emp_lists),
+bad AS (SELECT count(*) AS n FROM emp_clean WHERE nip IS NULL OR {_BAD}),
+nips AS (SELECT DISTINCT nip FROM emp_ok)
+SELECT 'requests' AS metric, CAST(count(*) AS BIGINT) AS value FROM req
+UNION ALL SELECT 'failed', CAST(sum(1 - ok) AS BIGINT) FROM req
+UNION ALL SELECT 'found', CAST((SELECT n FROM found) AS BIGINT)
+UNION ALL SELECT 'not_found', CAST(sum(ok) - (SELECT n FROM found) AS BIGINT) FROM req
+UNION ALL SELECT 'records', CAST(count(*) AS BIGINT) FROM emp_rec
+UNION ALL SELECT 'rejected', CAST((SELECT n FROM bad) AS BIGINT)
+UNION ALL SELECT 'inserted', CAST(count(*) AS BIGINT) FROM nips WHERE nip NOT IN (SELECT kode FROM employees WHERE kode IS NOT NULL)
+UNION ALL SELECT 'updated', CAST(count(*) AS BIGINT) FROM nips WHERE nip IN (SELECT kode FROM employees WHERE kode IS NOT NULL)"""

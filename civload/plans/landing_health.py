@@ -73,3 +73,38 @@ def refetch_changes(spark: SparkSession, root: str) -> DataFrame:
     return per.where((F.col("_rows") >= 2) & (F.col("n_versions") >= 2)).select(
         *TRAINING_REQUEST, F.col("n_versions").cast("bigint"), "first_seq", "last_seq",
         "n_records_first", "n_records_last")
+
+
+# ---------------------------------------------------------------- DuckDB reference SQL
+
+def _status_sql(table: str, source: str, list_field: str) -> str:
+    return f"""SELECT '{source}' AS source, response_id,
+       CASE WHEN http_status IS NULL OR http_status <> 200 THEN 'failed'
+            WHEN j IS NULL OR json_type(j) <> 'OBJECT' OR coalesce(json_type(j, '$.status'), '') <> 'OBJECT' THEN 'corrupt'
+            WHEN j->>'$.status.statusCode' = '1' THEN 'found' ELSE 'not_found' END AS outcome,
+       CASE WHEN http_status IS NULL OR http_status <> 200 OR j IS NULL OR json_type(j) <> 'OBJECT'
+                 OR coalesce(json_type(j, '$.status'), '') <> 'OBJECT' THEN NULL
+            ELSE j->>'$.status.statusCode' END AS status_code,
+       CASE WHEN http_status IS NULL OR http_status <> 200 OR j IS NULL OR json_type(j) <> 'OBJECT'
+                 OR coalesce(json_type(j, '$.status'), '') <> 'OBJECT' THEN NULL
+            ELSE CAST(coalesce(json_array_length(j, '$.{list_field}'), 0) AS INTEGER) END AS n_records
+FROM (SELECT DISTINCT ON (response_id) response_id, http_status,
+             CASE WHEN json_valid(body) THEN body::JSON END AS j FROM {table})"""
+
+
+RESPONSE_STATUS_SQL = (_status_sql("employee_responses", "employee", R.EMPLOYEE_LIST) + "\nUNION ALL\n"
+                       + _status_sql("training_responses", "training", R.TRAINING_LIST))
+
+FETCH_RETRY_REPORT_SQL = """SELECT source, http_status, attempts, count(*) AS n_rows, count(error) AS n_with_error FROM (
+  SELECT DISTINCT ON (response_id) 'office' AS source, response_id, http_status, attempts, error FROM office_responses
+  UNION ALL
+  SELECT DISTINCT ON (response_id) 'employee', response_id, http_status, attempts, error FROM employee_responses
+  UNION ALL
+  SELECT DISTINCT ON (response_id) 'training', response_id, http_status, attempts, error FROM training_responses)
+GROUP BY ALL"""
+
+CURRENT_RESPONSES_SQL = """SELECT c.kode_kantor, c.nip, c.response_id, c.seq, c.fetched_at, n.n_rows
+FROM (SELECT * FROM training_responses WHERE http_status = 200
+      QUALIFY row_number() OVER (PARTITION BY kode_kantor, nip ORDER BY seq DESC, response_id DESC) = 1) c
+JOIN (SELECT kode_kantor, nip, count(DISTINCT response_id) AS n_rows FROM training_responses GROUP BY ALL) n
+  ON n.kode_kantor = c.kode_kantor AND n.nip = c.nip"""

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from civload.functions import responses as R
 from civload.functions.text import blank_to_null_columns
+from civload.plans import sql_parts as _S
 from civload.session import new_work_dir
 from civload.sources.landing import (
     EMPLOYEE_REQUEST, OFFICE_REQUEST, TRAINING_REQUEST, current_responses, read_landing,
@@ -150,3 +151,12 @@ def training_records(spark: SparkSession, root: str) -> DataFrame:
 def clean_training_source(spark: SparkSession, root: str) -> DataFrame:
     """Training records with blank text as NULL in every text field."""
     return blank_to_null_columns(training_source(spark, root), R.TRAINING_FIELDS)
+
+
+# ---------------------------------------------------------------- DuckDB reference SQL
+
+EMPLOYEE_RECORDS_SQL = f"""WITH {_S.EMPLOYEE_RECORDS_SQL}
+SELECT request_office, page, pos, seq, {', '.join(R.EMPLOYEE_FIELDS)} FROM emp_rec"""
+
+TRAINING_RECORDS_SQL = f"""WITH {_S.TRAINING_RECORDS_SQL}
+SELECT request_office, request_nip, pos, {', '.join(R.TRAINING_FIELDS)}, jam_pelajaran FROM tr_rec"""

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from civload import settings
 from civload.functions.responses import TRAINING_FIELDS, TRAINING_NUMERIC_FIELDS
 from civload.functions.text import is_blank
+from civload.plans import sql_parts as _S
 from civload.plans.employees import incoming_with_agency, incoming_employees
 from civload.plans.training import normalized_training
 from civload.plans.records import training_source
@@ -163,3 +164,66 @@ def approx_tenure_median(spark: SparkSession, root: str, as_of: str = settings.A
     return emp.groupBy("instansi_id").agg(F.count(F.lit(1)).alias("n_employees"), q.alias("_q")) \
         .select("instansi_id", "n_employees", F.col("_q")[0].cast("bigint").alias("p50"),
                 F.col("_q")[1].cast("bigint").alias("p90"))
+
+
+# ---------------------------------------------------------------- DuckDB reference SQL
+
+_T = _S.TRAINING_RECORDS_SQL
+
+COURSE_PARTICIPATION_SQL = f"""WITH {_T}
+SELECT k AS kursus, CAST(year(s) AS INTEGER) AS year, count(DISTINCT nip) AS n_employees, count(*) AS n_records
+FROM tr_norm WHERE k IS NOT NULL GROUP BY ALL"""
+
+TRAINING_DAYS_PER_EMPLOYEE_SQL = f"""WITH {_T},
+sess AS (SELECT DISTINCT nip, k, s, e, tahun, lokasi FROM tr_norm WHERE nip IS NOT NULL)
+SELECT nip, CAST(year(s) AS INTEGER) AS year, count(*) AS n_sessions,
+       CAST(sum(coalesce(greatest({_S.days('s', 'e')} + 1, 0), 0)) AS BIGINT) AS total_days
+FROM sess GROUP BY ALL"""
+
+EMPLOYEE_TRAINING_HISTORY_SQL = f"""WITH {_T},
+pc AS (SELECT nip, k, min(s) AS first, max(s) AS last, count(*) AS n FROM tr_norm
+       WHERE nip IS NOT NULL AND k IS NOT NULL GROUP BY nip, k)
+SELECT nip, list(k ORDER BY first IS NULL, first, k) AS courses, CAST(sum(n) AS BIGINT) AS n_records,
+       CAST(min(first) AS DATE) AS first_start, CAST(max(last) AS DATE) AS last_start
+FROM pc GROUP BY nip"""
+
+SESSION_CALENDAR_SQL = f"""WITH {_T}
+SELECT CAST(date_trunc('month', s) AS DATE) AS month, lokasi,
+       count(DISTINCT (k, s, e, tahun)) AS n_sessions, count(*) AS n_records
+FROM tr_norm WHERE s IS NOT NULL GROUP BY ALL"""
+
+CERTIFICATE_COVERAGE_SQL = f"""WITH {_T}
+SELECT k AS kursus, count(*) AS n_records,
+       CAST(sum(CASE WHEN keterangan IS NOT NULL AND keterangan <> '-' THEN 1 ELSE 0 END) AS BIGINT) AS n_certified,
+       sum(CASE WHEN keterangan IS NOT NULL AND keterangan <> '-' THEN 1 ELSE 0 END) / count(*) AS share
+FROM tr_norm WHERE k IS NOT NULL GROUP BY k"""
+
+TOP_COURSES_PER_YEAR_SQL = f"""WITH {_T},
+per AS (SELECT tahun, k AS kursus, count(DISTINCT nip) AS n_employees FROM tr_norm
+        WHERE k IS NOT NULL AND tahun IS NOT NULL AND nip IS NOT NULL GROUP BY ALL)
+SELECT tahun, CAST(row_number() OVER (PARTITION BY tahun ORDER BY n_employees DESC, kursus) AS INTEGER) AS rank,
+       kursus, n_employees
+FROM per QUALIFY rank <= 10"""
+
+DUPLICATE_TRAINING_RECORDS_SQL = f"""WITH {_T},
+per AS (SELECT request_office, request_nip, count(*) AS n FROM tr_rec GROUP BY request_office, request_nip, nip,
+        kursus, mulai, selesai, tahun, lama, lokasi, keterangan, kelompok, sektor, jam_pelajaran)
+SELECT request_office AS kode_kantor, request_nip AS nip, CAST(sum(n) AS BIGINT) AS n_records, count(*) AS n_distinct
+FROM per GROUP BY ALL HAVING count(*) < sum(n)"""
+
+AGENCY_HEADCOUNT_SQL = f"""WITH {_S.INCOMING_EMPLOYEES_SQL}
+SELECT a.id AS instansi_id, count(*) AS n_employees, avg(l.masa_kerja) AS mean_masa_kerja,
+       max(l.masa_kerja) AS max_masa_kerja
+FROM emp_last l LEFT JOIN agencies a ON l.kode_kantor = a.kode GROUP BY a.id"""
+
+TENURE_DISTRIBUTION_SQL = f"""WITH {_S.INCOMING_EMPLOYEES_SQL}
+SELECT jenis_kelamin, CAST(floor(masa_kerja / 5) * 5 AS INTEGER) AS band, count(*) AS n_employees
+FROM emp_last GROUP BY ALL"""
+
+AGENCY_TRAINING_COVERAGE_SQL = f"""WITH {_S.INCOMING_EMPLOYEES_SQL}, {_T},
+emp AS (SELECT l.nip, a.id AS instansi_id FROM emp_last l LEFT JOIN agencies a ON l.kode_kantor = a.kode),
+hc AS (SELECT instansi_id, count(*) AS n_employees FROM emp GROUP BY instansi_id),
+yrs AS (SELECT DISTINCT nip, CAST(year(s) AS INTEGER) AS year FROM tr_norm WHERE nip IS NOT NULL AND s IS NOT NULL),
+tr AS (SELECT e.instansi_id, y.year, count(DISTINCT e.nip) AS n_trained FROM emp e JOIN yrs y ON e.nip = y.nip GROUP BY ALL)
+SELECT t.instansi_id, t.year, h.n_employees, t.n_trained, t.n_trained / h.n_employees AS share
+FROM tr t JOIN hc h ON t.instansi_id IS NOT DISTINCT FROM h.instansi_id"""

@@ -24,6 +24,7 @@ from civload.operators.lookups import (
     resolve_employee as join_employee, sessions_with_course as join_course_name,
 )
 from civload.operators.merge import insert_if_absent, update_matched
+from civload.plans import sql_parts as _S
 from civload.plans.records import clean_training_source, training_source
 from civload.session import new_work_dir
 from civload.sources.tables import read_table, require_columns, write_snapshot
@@ -329,3 +330,94 @@ def session_participants(spark: SparkSession, root: str) -> DataFrame:
     return sessions.join(per, ["data_diklat_id"], "left").select(
         "data_diklat_id", F.coalesce("n_participants", F.lit(0)).alias("n_participants"),
         F.coalesce("n_certified", F.lit(0)).alias("n_certified"))
+
+
+# ---------------------------------------------------------------- DuckDB reference SQL
+
+_T = _S.TRAINING_RECORDS_SQL
+_SESSIONS = """tr_sessions AS (
+  SELECT DISTINCT CAST(n.s AS DATE) AS tanggal_mulai, CAST(n.e AS DATE) AS tanggal_selesai, n.tahun,
+         n.lokasi AS tempat, """ + _S.days("n.s", "n.e") + """ AS lama_pelatihan, c.id AS diklat_id
+  FROM tr_norm n JOIN courses c ON n.k = c.kursus)"""
+_NAMED_SESSIONS = """named AS (SELECT s.*, c.kursus FROM course_sessions s JOIN courses c ON c.id = s.diklat_id)"""
+_MATCH = """n.k = m.kursus AND CAST(n.s AS DATE) IS NOT DISTINCT FROM m.tanggal_mulai
+  AND CAST(n.e AS DATE) IS NOT DISTINCT FROM m.tanggal_selesai AND n.tahun IS NOT DISTINCT FROM m.tahun
+  AND n.lokasi IS NOT DISTINCT FROM m.tempat"""
+
+CLEAN_TRAINING_SQL = f"""WITH {_T}
+SELECT {', '.join(_S.nb(f) + ' AS ' + f for f in ['nip', 'kursus', 'mulai', 'selesai', 'tahun', 'lama', 'lokasi', 'keterangan'])},
+       jam_pelajaran
+FROM (SELECT DISTINCT nip, kursus, mulai, selesai, tahun, lama, lokasi, keterangan, kelompok, sektor, jam_pelajaran
+      FROM tr_rec)"""
+
+NULL_BLANK_TRAINING_FIELDS_SQL = f"""WITH {_T}
+SELECT request_office, request_nip, pos, {', '.join(TRAINING_FIELDS)} FROM tr_clean"""
+
+STRIP_COURSE_PREFIX_SQL = f"""WITH {_T}
+SELECT kursus AS raw, {_S.strip('kursus')} AS stripped, count(*) AS n_records
+FROM tr_rec WHERE kursus IS NOT NULL GROUP BY kursus"""
+
+COURSE_CATALOG_SQL = f"""WITH {_T}
+SELECT DISTINCT k AS kursus, '{settings.SOURCE_LABEL}' AS sumber_data FROM tr_norm WHERE k IS NOT NULL"""
+
+COURSE_NAME_VARIANTS_SQL = f"""WITH {_T}
+SELECT {_S.strip('kursus')} AS kursus, list(DISTINCT kursus ORDER BY kursus) AS variants, count(*) AS n_records
+FROM tr_clean WHERE kursus IS NOT NULL GROUP BY 1 HAVING count(DISTINCT kursus) >= 2"""
+
+PARSE_SESSION_DATES_SQL = f"""WITH {_T}
+SELECT raw, {_S.ts('raw')} AS parsed, count(*) AS n_values
+FROM (SELECT mulai AS raw FROM tr_rec UNION ALL SELECT selesai FROM tr_rec) WHERE raw IS NOT NULL GROUP BY raw"""
+
+SESSION_DURATION_SQL = f"""WITH {_T}
+SELECT mulai, selesai, {_S.days(_S.ts('mulai'), _S.ts('selesai'))} AS lama_pelatihan
+FROM (SELECT DISTINCT mulai, selesai FROM tr_rec)"""
+
+NEGATIVE_DURATIONS_SQL = f"""WITH {_T}
+SELECT request_office, request_nip, pos, kursus, mulai, selesai, {_S.days(_S.ts('mulai'), _S.ts('selesai'))} AS days
+FROM tr_rec WHERE {_S.ts('selesai')} < {_S.ts('mulai')}"""
+
+TRAINING_SESSIONS_SQL = f"""WITH {_T}, {_SESSIONS}
+SELECT tanggal_mulai, tanggal_selesai, tahun, tempat, lama_pelatihan, diklat_id FROM tr_sessions"""
+
+RESOLVE_COURSE_SQL = f"""WITH {_T}
+SELECT n.k AS kursus, c.id AS diklat_id, n.n AS n_records
+FROM (SELECT k, count(*) AS n FROM tr_norm WHERE k IS NOT NULL GROUP BY k) n JOIN courses c ON n.k = c.kursus"""
+
+SESSIONS_WITH_COURSE_SQL = """SELECT s.id, s.diklat_id, s.tanggal_mulai, s.tanggal_selesai, s.tahun, s.tempat,
+       s.lama_pelatihan, c.kursus
+FROM course_sessions s LEFT JOIN courses c ON c.id = s.diklat_id"""
+
+MATCH_SESSIONS_SQL = f"""WITH {_T}, {_NAMED_SESSIONS}
+SELECT n.request_office, n.request_nip, n.pos, m.id AS data_diklat_id FROM tr_norm n JOIN named m ON {_MATCH}"""
+
+RESOLVE_EMPLOYEE_SQL = f"""WITH {_T}
+SELECT DISTINCT n.nip, e.id AS pegawai_id
+FROM (SELECT DISTINCT nip FROM tr_clean WHERE nip IS NOT NULL) n JOIN employees e ON e.kode = n.nip"""
+
+CLASSIFY_SESSION_CHANGES_SQL = f"""WITH {_T}, {_SESSIONS},
+keys AS (SELECT DISTINCT diklat_id, tanggal_mulai, tanggal_selesai, tahun, tempat FROM tr_sessions),
+stored AS (SELECT diklat_id, tanggal_mulai, tanggal_selesai, tahun, tempat, min(id) AS stored_id
+           FROM course_sessions GROUP BY ALL)
+SELECT k.diklat_id, k.tanggal_mulai, k.tanggal_selesai, k.tahun, k.tempat,
+       CASE WHEN s.stored_id IS NULL THEN 'insert' ELSE 'update' END AS action, s.stored_id
+FROM keys k LEFT JOIN stored s ON k.diklat_id IS NOT DISTINCT FROM s.diklat_id
+  AND k.tanggal_mulai IS NOT DISTINCT FROM s.tanggal_mulai AND k.tanggal_selesai IS NOT DISTINCT FROM s.tanggal_selesai
+  AND k.tahun IS NOT DISTINCT FROM s.tahun AND k.tempat IS NOT DISTINCT FROM s.tempat"""
+
+INSERT_NEW_COURSES_SQL = f"""WITH {_T}
+SELECT DISTINCT k AS kursus, '{settings.SOURCE_LABEL}' AS sumber_data FROM tr_norm
+WHERE k IS NOT NULL AND k NOT IN (SELECT kursus FROM courses WHERE kursus IS NOT NULL)"""
+
+UPDATE_COURSES_MATCHED_SQL = f"""WITH {_T}
+SELECT id, kursus, CASE WHEN kursus IN (SELECT k FROM tr_norm WHERE k IS NOT NULL) THEN '{settings.SOURCE_LABEL}'
+       ELSE sumber_data END AS sumber_data FROM courses"""
+
+PARTICIPANT_LINKS_SQL = f"""WITH {_T}, {_NAMED_SESSIONS}
+SELECT DISTINCT e.id AS pegawai_id, m.id AS data_diklat_id, DATE '{settings.LOAD_DATE}' AS last_updated,
+       '{settings.PARTICIPANT_STATUS}' AS status, n.keterangan AS sertifikat_kompetensi
+FROM tr_norm n JOIN named m ON {_MATCH} JOIN employees e ON e.kode = n.nip"""
+
+SESSION_PARTICIPANTS_SQL = f"""WITH links AS ({PARTICIPANT_LINKS_SQL})
+SELECT s.id AS data_diklat_id, count(DISTINCT l.pegawai_id) AS n_participants,
+       count(DISTINCT CASE WHEN l.sertifikat_kompetensi IS NOT NULL THEN l.pegawai_id END) AS n_certified
+FROM course_sessions s LEFT JOIN links l ON l.data_diklat_id = s.id GROUP BY s.id"""
