@@ -78,18 +78,19 @@ def _with_load_columns(df: DataFrame, as_of: str, load_date: str) -> DataFrame:
     })
 
 
-def accepted_and_rejected(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
+def accepted_and_rejected(spark: SparkSession, root: str,
+                          current: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
     """Clean employee records split into (accepted, rejected with reject_reason)."""
-    clean = clean_employee_source(spark, root)
+    clean = clean_employee_source(spark, root, current)
     require_columns(clean, ["nip", "tmt_cpns", *DROPPED_FIELDS], "employee records")
     return split_rejects(clean, _reject_rules())
 
 
 def incoming_employees(spark: SparkSession, root: str, as_of: str = settings.AS_OF,
-                       load_date: str = settings.LOAD_DATE) -> DataFrame:
+                       load_date: str = settings.LOAD_DATE, current: DataFrame | None = None) -> DataFrame:
     """The rows the load applies: last accepted record per employee number by (seq, position),
     with status, load date and years of service (no agency yet). Column kode is the nip."""
-    accepted, _ = accepted_and_rejected(spark, root)
+    accepted, _ = accepted_and_rejected(spark, root, current)
     last = last_per_key(accepted.select("nip", "seq", "pos", "request_office", "page", "kode_kantor",
                                         "tmt_cpns", *PASSED_FIELDS),
                         ["nip"], ["seq", "pos", "request_office", "page"])
@@ -97,10 +98,11 @@ def incoming_employees(spark: SparkSession, root: str, as_of: str = settings.AS_
 
 
 def incoming_with_agency(spark: SparkSession, root: str, as_of: str = settings.AS_OF,
-                         load_date: str = settings.LOAD_DATE, all_agencies: bool = False) -> DataFrame:
+                         load_date: str = settings.LOAD_DATE, all_agencies: bool = False,
+                         current: DataFrame | None = None) -> DataFrame:
     """Incoming rows with instansi_id; with ``all_agencies`` a code stored twice gives two rows,
     otherwise the smallest agency id is chosen so every employee gets one row."""
-    inc = incoming_employees(spark, root, as_of, load_date)
+    inc = incoming_employees(spark, root, as_of, load_date, current)
     lookup = agency_lookup(spark, root) if all_agencies else single_agency_lookup(spark, root)
     return join_agency(inc, lookup)
 
@@ -224,6 +226,32 @@ def employee_merge(spark: SparkSession, root: str, employees: DataFrame, as_of:
     return upsert(inc, employees.select(*EMPLOYEE_COLUMNS), ["kode"])
 
 
+def employee_merge_from_responses(spark: SparkSession, root: str, current: DataFrame, base: DataFrame,
+                                  previous: DataFrame | None = None, as_of: str = settings.AS_OF,
+                                  load_date: str = settings.LOAD_DATE) -> DataFrame:
+    """The employees state for given current responses, merged into the stored ``base`` table.
+
+    Stored rows take the winning record of their number; new numbers keep the id they have in
+    ``previous`` (an earlier state of the same continuous load) or get a new one above every
+    id used so far, so ids stay stable from one micro-batch to the next."""
+    inc = incoming_with_agency(spark, root, as_of, load_date, current=current).select(
+        "kode", *PASSED_FIELDS, "status", "last_updated", "instansi_id", "masa_kerja")
+    state, _ = upsert(inc, base.select(*EMPLOYEE_COLUMNS), ["kode"])
+    stored_part = state.join(base.select("id"), ["id"], "left_semi")
+    new_rows = inc.join(base.select("kode").where(F.col("kode").isNotNull()), ["kode"], "left_anti")
+    if previous is None:
+        start = max_id(base)
+        kept = new_rows.limit(0).withColumn("id", F.lit(None).cast("bigint"))
+        fresh = new_rows
+    else:
+        prev_ids = previous.select("kode", "id").join(base.select("id"), ["id"], "left_anti")
+        start = max(max_id(base), max_id(previous))
+        kept = new_rows.join(prev_ids, ["kode"], "inner")
+        fresh = new_rows.join(prev_ids, ["kode"], "left_anti")
+    numbered = assign_ids(fresh, ["kode"], start)
+    return stored_part.unionByName(kept.select(*EMPLOYEE_COLUMNS)).unionByName(numbered.select(*EMPLOYEE_COLUMNS))
+
+
 def employee_sync(spark: SparkSession, root: str, as_of: str = settings.AS_OF,
                   load_date: str = settings.LOAD_DATE, out_dir: str | None = None,
                   employees: DataFrame | None = None) -> DataFrame:

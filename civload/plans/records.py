@@ -97,14 +97,16 @@ def _json_rejects(parsed: DataFrame, keys: list[str]) -> DataFrame:
     return parsed.select(*keys, "response_id", "seq", reason.alias("reason")).where(F.col("reason").isNotNull())
 
 
-def parsed_employee_responses(spark: SparkSession, root: str) -> DataFrame:
-    cur = current_responses(read_landing(spark, root, "employee_responses"), EMPLOYEE_REQUEST)
+def parsed_employee_responses(spark: SparkSession, root: str, current: DataFrame | None = None) -> DataFrame:
+    """Current employee responses (or the given ones) with their parsed envelope."""
+    cur = current if current is not None else \
+        current_responses(read_landing(spark, root, "employee_responses"), EMPLOYEE_REQUEST)
     return _parsed(cur, EMPLOYEE_REQUEST, EMPLOYEE_SCHEMA)
 
 
-def employee_source(spark: SparkSession, root: str) -> DataFrame:
+def employee_source(spark: SparkSession, root: str, current: DataFrame | None = None) -> DataFrame:
     """Flat employee records with request_office, page, response_id, seq, pos and raw fields."""
-    parsed = parsed_employee_responses(spark, root).withColumnRenamed("kode_kantor", "request_office")
+    parsed = parsed_employee_responses(spark, root, current).withColumnRenamed("kode_kantor", "request_office")
     return _records(parsed, ["request_office", "page"], R.EMPLOYEE_LIST)
 
 
@@ -120,9 +122,9 @@ def employee_records(spark: SparkSession, root: str) -> DataFrame:
     return employee_source(spark, root).select("request_office", "page", "pos", "seq", *R.EMPLOYEE_FIELDS)
 
 
-def clean_employee_source(spark: SparkSession, root: str) -> DataFrame:
+def clean_employee_source(spark: SparkSession, root: str, current: DataFrame | None = None) -> DataFrame:
     """Employee records with blank text as NULL in every field (request keys untouched)."""
-    return blank_to_null_columns(employee_source(spark, root), R.EMPLOYEE_FIELDS)
+    return blank_to_null_columns(employee_source(spark, root, current), R.EMPLOYEE_FIELDS)
 
 
 def parsed_training_responses(spark: SparkSession, root: str) -> DataFrame:
