@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from civload.operators.ids import assign_ids, max_id
 
 PRESENT = "_src_present"
+CHANGE = "_change"  # 'insert', 'update' or NULL on merge results, for counting during the write
 
 
 def _key_condition(target: DataFrame, source: DataFrame, keys: Sequence[str], source_prefix: str,
@@ -58,8 +59,9 @@ def upsert(source: DataFrame, target: DataFrame, keys: Sequence[str], id_col: st
 
     Matched target rows (every stored row equal on the keys) keep their id and unsupplied
     columns and take every supplied column. Unmatched source rows are inserted with new ids
-    above the stored maximum, in ``id_order`` (default: the keys). Returns the new state and
-    lazily computed frames of inserted and updated rows.
+    above the stored maximum, in ``id_order`` (default: the keys). Returns the new state, with
+    a ``_change`` column marking inserted and updated rows, and lazily computed frames of
+    inserted and updated rows.
     """
     supplied = [c for c in source.columns if c not in keys and c != id_col]
     src = source.select(*[F.col(k).alias(f"_s_{k}") for k in keys],
@@ -72,6 +74,7 @@ def upsert(source: DataFrame, target: DataFrame, keys: Sequence[str], id_col: st
             out_cols.append(F.when(F.col(PRESENT), F.col(f"_s_{c}")).otherwise(F.col(c)).alias(c))
         else:
             out_cols.append(F.col(c))
+    out_cols.append(F.when(F.col(PRESENT), F.lit("update")).alias(CHANGE))
     updated_state = merged.select(*out_cols)
 
     stored_keys = target.select(*[F.col(k).alias(f"_t_{k}") for k in keys])
@@ -88,14 +91,15 @@ def upsert(source: DataFrame, target: DataFrame, keys: Sequence[str], id_col: st
         F.col(c) if c in inserted.columns else F.lit(None).cast(target.schema[c].dataType).alias(c)
         for c in target.columns
     ])
-    state = updated_state.unionByName(inserted)
+    state = updated_state.unionByName(inserted.withColumn(CHANGE, F.lit("insert")))
     return state, {"inserted": inserted, "updated": merged.where(F.col(PRESENT)).select(*target.columns)}
 
 
 def insert_if_absent(source: DataFrame, target: DataFrame, keys: Sequence[str], id_col: str = "id",
                      id_order: Sequence[str] | None = None) -> tuple[DataFrame, DataFrame, DataFrame]:
     """Add source rows whose key is not stored; stored rows never change.
-    Returns (new state, inserted rows, matched source rows logged as unchanged)."""
+    Returns (new state with a ``_change`` column: 'insert' for added rows, 'unchanged' for
+    stored rows an incoming key matched, NULL otherwise; inserted rows; matched source rows)."""
     new_rows = source.join(target.select(*keys), list(keys), "left_anti")
     matched = source.join(target.select(*keys), list(keys), "left_semi")
     inserted = assign_ids(new_rows, list(id_order or keys), max_id(target, id_col), id_col)
@@ -103,7 +107,10 @@ def insert_if_absent(source: DataFrame, target: DataFrame, keys: Sequence[str],
         F.col(c) if c in inserted.columns else F.lit(None).cast(target.schema[c].dataType).alias(c)
         for c in target.columns
     ])
-    return target.unionByName(inserted), inserted, matched
+    hits = source.select(*keys).distinct().withColumn(PRESENT, F.lit(True))
+    marked = target.join(hits, list(keys), "left").select(
+        *target.columns, F.when(F.col(PRESENT), F.lit("unchanged")).alias(CHANGE))
+    return marked.unionByName(inserted.withColumn(CHANGE, F.lit("insert"))), inserted, matched
 
 
 def update_matched(source: DataFrame, target: DataFrame, target_key: str, source_key: str,

@@ -22,11 +22,11 @@ from civload.functions.text import blank_to_null, is_blank
 from civload.operators.cleaning import reject_reason, split_rejects
 from civload.operators.ids import assign_ids, max_id
 from civload.operators.lookups import enrich_agency as join_agency
-from civload.operators.merge import classify_changes, last_per_key, upsert
+from civload.operators.merge import CHANGE, classify_changes, last_per_key, upsert
 from civload.plans import sql_parts as _S
 from civload.plans.records import clean_employee_source, employee_source
 from civload.session import new_work_dir
-from civload.sources.tables import read_table, require_columns, write_snapshot
+from civload.sources.tables import read_table, require_columns, write_counted, write_snapshot
 
 log = logging.getLogger(__name__)
 
@@ -219,10 +219,10 @@ def assign_employee_ids(spark: SparkSession, root: str) -> DataFrame:
 # ---------------------------------------------------------------- the load
 
 def employee_merge(spark: SparkSession, root: str, employees: DataFrame, as_of: str = settings.AS_OF,
-                   load_date: str = settings.LOAD_DATE) -> tuple[DataFrame, dict]:
-    """The new employees state (lazy) for a given stored table, plus inserted/updated frames."""
-    inc = incoming_with_agency(spark, root, as_of, load_date).select(
-        "kode", *PASSED_FIELDS, "status", "last_updated", "instansi_id", "masa_kerja")
+                   load_date: str = settings.LOAD_DATE, incoming: DataFrame | None = None) -> tuple[DataFrame, dict]:
+    """The new employees state (lazy, with a ``_change`` column) for a given stored table."""
+    inc = incoming if incoming is not None else incoming_with_agency(spark, root, as_of, load_date)
+    inc = inc.select("kode", *PASSED_FIELDS, "status", "last_updated", "instansi_id", "masa_kerja")
     return upsert(inc, employees.select(*EMPLOYEE_COLUMNS), ["kode"])
 
 
@@ -237,7 +237,7 @@ def employee_merge_from_responses(spark: SparkSession, root: str, current: DataF
     inc = incoming_with_agency(spark, root, as_of, load_date, current=current).select(
         "kode", *PASSED_FIELDS, "status", "last_updated", "instansi_id", "masa_kerja")
     state, _ = upsert(inc, base.select(*EMPLOYEE_COLUMNS), ["kode"])
-    stored_part = state.join(base.select("id"), ["id"], "left_semi")
+    stored_part = state.drop(CHANGE).join(base.select("id"), ["id"], "left_semi")
     new_rows = inc.join(base.select("kode").where(F.col("kode").isNotNull()), ["kode"], "left_anti")
     if previous is None:
         start = max_id(base)
@@ -255,23 +255,28 @@ def employee_merge_from_responses(spark: SparkSession, root: str, current: DataF
 def employee_sync(spark: SparkSession, root: str, as_of: str = settings.AS_OF,
                   load_date: str = settings.LOAD_DATE, out_dir: str | None = None,
                   employees: DataFrame | None = None) -> DataFrame:
-    """The whole employee load. Writes the quarantine, the new employees snapshot and a table
-    of inserted/updated/rejected counts under ``out_dir``; returns the new employees table."""
+    """The whole employee load. Writes the quarantine, the incoming rows, the new employees
+    snapshot and a table of inserted/updated/rejected counts under ``out_dir``; returns the new
+    employees table.
+
+    The incoming rows (parsed, cleaned, one per employee number, with agency and tenure) are
+    written once, so the merge and its id assignment read a small table instead of parsing the
+    responses again, and the counts are observed while the snapshots are written."""
     out_dir = out_dir or new_work_dir(spark, "employee_sync")
     stored = employees if employees is not None else read_table(spark, root, "employees")
     _, rejected = accepted_and_rejected(spark, root)
-    rejects = write_snapshot(
+    _, reject_counts = write_counted(
         rejected.select("request_office", "page", "pos", "nip", "tmt_cpns", F.col("reject_reason").alias("reason")),
         f"{out_dir}/rejects")
-    state, parts = employee_merge(spark, root, stored, as_of, load_date)
-    new_state = write_snapshot(state, f"{out_dir}/employees")
+    incoming = write_snapshot(incoming_with_agency(spark, root, as_of, load_date), f"{out_dir}/incoming")
+    state, _ = employee_merge(spark, root, stored, as_of, load_date, incoming=incoming)
+    new_state, changes = write_counted(state, f"{out_dir}/employees", CHANGE, ("insert", "update"))
     counts = spark.createDataFrame(
-        [("inserted", parts["inserted"].count()),
-         ("updated", parts["updated"].select("kode").distinct().count()),
-         ("rejected", rejects.count())],
+        [("inserted", changes["insert"]), ("updated", changes["update"]), ("rejected", reject_counts["rows"])],
         "metric string, value bigint")
     write_snapshot(counts, f"{out_dir}/counts")
-    log.info("employee load: %s", {r.metric: r.value for r in counts.collect()})
+    log.info("employee load: inserted %d, updated %d, rejected %d",
+             changes["insert"], changes["update"], reject_counts["rows"])
     return new_state
 
 

@@ -23,11 +23,11 @@ from civload.operators.lookups import (
     broadcast_if_bounded, match_sessions as join_sessions, resolve_course as join_course,
     resolve_employee as join_employee, sessions_with_course as join_course_name,
 )
-from civload.operators.merge import insert_if_absent, update_matched
+from civload.operators.merge import CHANGE, insert_if_absent, update_matched
 from civload.plans import sql_parts as _S
 from civload.plans.records import clean_training_source, training_source
 from civload.session import new_work_dir
-from civload.sources.tables import read_table, require_columns, write_snapshot
+from civload.sources.tables import read_table, require_columns, write_counted, write_snapshot
 
 log = logging.getLogger(__name__)
 
@@ -75,7 +75,8 @@ def merge_sessions(incoming: DataFrame, stored: DataFrame) -> tuple[DataFrame, D
 
     A stored session equal on the key keeps its id and takes the incoming lama_pelatihan (the
     largest when several incoming rows share its key); other incoming rows are inserted with
-    new ids above the stored maximum. Returns (new state, inserted, updated)."""
+    new ids above the stored maximum. Returns (new state with a ``_change`` column, inserted,
+    updated)."""
     per_key = incoming.groupBy(*SESSION_KEY).agg(F.max("lama_pelatihan").alias("_new_lama"))
     s = per_key.select(*[F.col(k).alias(f"_i_{k}") for k in SESSION_KEY], "_new_lama", F.lit(True).alias("_hit"))
     cond = None
@@ -85,7 +86,8 @@ def merge_sessions(incoming: DataFrame, stored: DataFrame) -> tuple[DataFrame, D
     merged = stored.join(s, cond, "left")
     state_old = merged.select(*[
         F.when(F.col("_hit"), F.col("_new_lama")).otherwise(F.col("lama_pelatihan")).alias(c)
-        if c == "lama_pelatihan" else F.col(c) for c in SESSION_COLUMNS])
+        if c == "lama_pelatihan" else F.col(c) for c in SESSION_COLUMNS],
+        F.when(F.col("_hit"), F.lit("update")).alias(CHANGE))
     updated = merged.where(F.col("_hit")).select(*SESSION_COLUMNS)
     st = stored.select(*[F.col(k).alias(f"_t_{k}") for k in SESSION_KEY])
     ncond = None
@@ -94,7 +96,7 @@ def merge_sessions(incoming: DataFrame, stored: DataFrame) -> tuple[DataFrame, D
         ncond = term if ncond is None else ncond & term
     new_rows = incoming.join(st, ncond, "left_anti")
     inserted = assign_ids(new_rows, [*SESSION_KEY, "lama_pelatihan"], max_id(stored)).select(*SESSION_COLUMNS)
-    return state_old.unionByName(inserted), inserted, updated
+    return state_old.unionByName(inserted.withColumn(CHANGE, F.lit("insert"))), inserted, updated
 
 
 # ---------------------------------------------------------------- record-level views
@@ -231,11 +233,15 @@ def course_merge(spark: SparkSession, root: str, label: str = settings.SOURCE_LA
 def course_sync(spark: SparkSession, root: str, label: str = settings.SOURCE_LABEL,
                 out_dir: str | None = None) -> DataFrame:
     """Add unseen course names to the catalog; write the new snapshot and return it."""
+    return _course_sync(spark, root, label, out_dir)[0]
+
+
+def _course_sync(spark: SparkSession, root: str, label: str, out_dir: str | None) -> tuple[DataFrame, dict]:
     out_dir = out_dir or new_work_dir(spark, "course_sync")
-    state, inserted, matched = course_merge(spark, root, label)
-    result = write_snapshot(state, f"{out_dir}/courses")
-    log.info("courses: %d names already stored, unchanged", matched.count())
-    return result
+    state, _, _ = course_merge(spark, root, label)
+    result, counts = write_counted(state, f"{out_dir}/courses", CHANGE, ("insert", "unchanged"))
+    log.info("courses: %d added, %d names already stored and left unchanged", counts["insert"], counts["unchanged"])
+    return result, counts
 
 
 def training_sync(spark: SparkSession, root: str, label: str = settings.SOURCE_LABEL,
@@ -243,17 +249,17 @@ def training_sync(spark: SparkSession, root: str, label: str = settings.SOURCE_L
     """The whole training load: merge new courses first, then upsert sessions against the new
     catalog. Writes both snapshots and a count table; returns the new sessions table."""
     out_dir = out_dir or new_work_dir(spark, "training_sync")
-    courses = course_sync(spark, root, label, out_dir=out_dir)
-    stored_courses = read_table(spark, root, "courses")
+    courses, course_counts = _course_sync(spark, root, label, out_dir)
     stored = read_table(spark, root, "course_sessions").select(*SESSION_COLUMNS)
-    incoming = incoming_sessions(normalized_training(spark, root), courses)
-    state, inserted, updated = merge_sessions(incoming, stored)
-    sessions = write_snapshot(state, f"{out_dir}/course_sessions")
+    incoming = write_snapshot(incoming_sessions(normalized_training(spark, root), courses),
+                              f"{out_dir}/incoming_sessions")
+    state, _, _ = merge_sessions(incoming, stored)
+    sessions, session_counts = write_counted(state, f"{out_dir}/course_sessions", CHANGE, ("insert", "update"))
     counts = spark.createDataFrame([
-        ("courses", "inserted", courses.count() - stored_courses.count()),
+        ("courses", "inserted", course_counts["insert"]),
         ("courses", "updated", 0),
-        ("course_sessions", "inserted", inserted.count()),
-        ("course_sessions", "updated", updated.count()),
+        ("course_sessions", "inserted", session_counts["insert"]),
+        ("course_sessions", "updated", session_counts["update"]),
     ], "table_name string, metric string, value bigint")
     write_snapshot(counts, f"{out_dir}/counts")
     return sessions
@@ -266,7 +272,7 @@ def upsert_sessions_before_courses(spark: SparkSession, root: str, out_dir: str
     stored = read_table(spark, root, "course_sessions").select(*SESSION_COLUMNS)
     incoming = incoming_sessions(normalized_training(spark, root), read_table(spark, root, "courses"))
     state, _, _ = merge_sessions(incoming, stored)
-    return write_snapshot(state, f"{out_dir}/course_sessions")
+    return write_snapshot(state.drop(CHANGE), f"{out_dir}/course_sessions")
 
 
 def upsert_sessions_by_course(spark: SparkSession, root: str) -> DataFrame:

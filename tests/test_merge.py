@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from civload.operators.cleaning import split_rejects
 from civload.operators.ids import assign_ids
 from civload.operators.lookups import match_sessions, resolve_employee
-from civload.operators.merge import classify_changes, insert_if_absent, last_per_key, upsert
+from civload.operators.merge import CHANGE, classify_changes, insert_if_absent, last_per_key, upsert
 from civload.plans.training import SESSION_COLUMNS, merge_sessions
 
 TARGET_DDL = "id bigint, kode string, nama string, extra string"
@@ -27,9 +27,9 @@ def test_upsert_is_idempotent(spark):
     target = spark.createDataFrame([(1, "a", "old", "k")], TARGET_DDL)
     source = spark.createDataFrame([("a", "v"), ("b", "w")], "kode string, nama string")
     first, _ = upsert(source, target, ["kode"])
-    first = spark.createDataFrame(first.collect(), TARGET_DDL)
+    first = spark.createDataFrame(first.drop(CHANGE).collect(), TARGET_DDL)
     second, parts = upsert(source, first, ["kode"])
-    assert sorted(first.collect()) == sorted(second.collect())
+    assert sorted(first.collect()) == sorted(second.drop(CHANGE).collect())
     assert parts["inserted"].count() == 0
 
 
@@ -60,7 +60,8 @@ def test_insert_if_absent_keeps_stored_rows(spark):
     tgt = spark.createDataFrame([(3, "Safety", None), (9, "Safety", "seed")], "id bigint, kursus string, sumber_data string")
     src = spark.createDataFrame([("Safety", "L"), ("Audit", "L")], "kursus string, sumber_data string")
     state, inserted, matched = insert_if_absent(src, tgt, ["kursus"])
-    assert sorted(tuple(r) for r in state.collect()) == [(3, "Safety", None), (9, "Safety", "seed"), (10, "Audit", "L")]
+    assert sorted(tuple(r) for r in state.collect()) == [
+        (3, "Safety", None, "unchanged"), (9, "Safety", "seed", "unchanged"), (10, "Audit", "L", "insert")]
     assert matched.count() == 1
 
 
