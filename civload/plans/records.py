@@ -25,12 +25,16 @@ TRAINING_SCHEMA = R.json_envelope_schema(
     R.TRAINING_LIST, R.record_struct(R.TRAINING_FIELDS, R.TRAINING_NUMERIC_FIELDS))
 OFFICE_SCHEMA = R.soap_envelope_schema()
 
+# Landing columns the parsers need; the rest (fetch time, attempts, error) is never read.
+PARSE_COLUMNS = ["response_id", "seq", "http_status", "body"]
+
 
 # ---------------------------------------------------------------- offices (SOAP)
 
 def parsed_office_responses(spark: SparkSession, root: str) -> DataFrame:
     """Current office response per unit with its parsed envelope."""
-    cur = current_responses(read_landing(spark, root, "office_responses"), OFFICE_REQUEST)
+    landing = read_landing(spark, root, "office_responses").select(*PARSE_COLUMNS, *OFFICE_REQUEST)
+    cur = current_responses(landing, OFFICE_REQUEST)
     return cur.select(
         F.col("kode_unit").alias("request_unit"), "response_id", "seq", "body",
         R.parse_soap_response(F.col("body"), OFFICE_SCHEMA).alias("env"),
@@ -99,8 +103,8 @@ def _json_rejects(parsed: DataFrame, keys: list[str]) -> DataFrame:
 
 def parsed_employee_responses(spark: SparkSession, root: str, current: DataFrame | None = None) -> DataFrame:
     """Current employee responses (or the given ones) with their parsed envelope."""
-    cur = current if current is not None else \
-        current_responses(read_landing(spark, root, "employee_responses"), EMPLOYEE_REQUEST)
+    cur = current if current is not None else current_responses(
+        read_landing(spark, root, "employee_responses").select(*PARSE_COLUMNS, *EMPLOYEE_REQUEST), EMPLOYEE_REQUEST)
     return _parsed(cur, EMPLOYEE_REQUEST, EMPLOYEE_SCHEMA)
 
 
@@ -128,7 +132,8 @@ def clean_employee_source(spark: SparkSession, root: str, current: DataFrame | N
 
 
 def parsed_training_responses(spark: SparkSession, root: str) -> DataFrame:
-    cur = current_responses(read_landing(spark, root, "training_responses"), TRAINING_REQUEST)
+    cur = current_responses(read_landing(spark, root, "training_responses").select(*PARSE_COLUMNS, *TRAINING_REQUEST),
+                            TRAINING_REQUEST)
     return _parsed(cur.withColumnRenamed("kode_kantor", "request_office").withColumnRenamed("nip", "request_nip"),
                    ["request_office", "request_nip"], TRAINING_SCHEMA)
 
