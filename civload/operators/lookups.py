@@ -33,8 +33,10 @@ def join_condition(left: DataFrame, right: DataFrame, pairs: Sequence[tuple[str,
 
 def enrich_agency(employees: DataFrame, agencies: DataFrame, code_col: str = "kode_kantor") -> DataFrame:
     """Left join of records to the agency lookup (instansi_id, kode_kantor) by office code.
-    Records without an agency keep NULL; a code stored under two agencies gives two rows."""
-    lookup = agencies.select("instansi_id", F.col("kode_kantor").alias("_agency_code"))
+    Records without an agency keep NULL; a code stored under two agencies gives two rows.
+    The lookup is broadcast when its row count is within bounds, so the head office's many
+    records never meet in one shuffle partition; otherwise adaptive execution splits the skew."""
+    lookup = broadcast_if_bounded(agencies.select("instansi_id", F.col("kode_kantor").alias("_agency_code")))
     return employees.join(lookup, employees[code_col] == lookup["_agency_code"], "left").drop("_agency_code")
 
 
