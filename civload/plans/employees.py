@@ -86,17 +86,25 @@ def accepted_and_rejected(spark: SparkSession, root: str,
     return split_rejects(clean, _reject_rules())
 
 
-def incoming_employees(spark: SparkSession, root: str, as_of: str = settings.AS_OF,
-                       load_date: str = settings.LOAD_DATE, current: DataFrame | None = None) -> DataFrame:
-    """The rows the load applies: last accepted record per employee number by (seq, position),
-    with status, load date and years of service (no agency yet). Column kode is the nip."""
-    accepted, _ = accepted_and_rejected(spark, root, current)
+def incoming_from_clean(clean: DataFrame, as_of: str = settings.AS_OF,
+                        load_date: str = settings.LOAD_DATE) -> DataFrame:
+    """Last accepted record per employee number of clean records, with load columns."""
+    accepted, _ = split_rejects(clean, _reject_rules())
     last = last_per_key(accepted.select("nip", "seq", "pos", "request_office", "page", "kode_kantor",
                                         "tmt_cpns", *PASSED_FIELDS),
                         ["nip"], ["seq", "pos", "request_office", "page"])
     return _with_load_columns(last, as_of, load_date).withColumnRenamed("nip", "kode")
 
 
+def incoming_employees(spark: SparkSession, root: str, as_of: str = settings.AS_OF,
+                       load_date: str = settings.LOAD_DATE, current: DataFrame | None = None) -> DataFrame:
+    """The rows the load applies: last accepted record per employee number by (seq, position),
+    with status, load date and years of service (no agency yet). Column kode is the nip."""
+    clean = clean_employee_source(spark, root, current)
+    require_columns(clean, ["nip", "tmt_cpns", *DROPPED_FIELDS], "employee records")
+    return incoming_from_clean(clean, as_of, load_date)
+
+
 def incoming_with_agency(spark: SparkSession, root: str, as_of: str = settings.AS_OF,
                          load_date: str = settings.LOAD_DATE, all_agencies: bool = False,
                          current: DataFrame | None = None) -> DataFrame:
@@ -226,30 +234,30 @@ def employee_merge(spark: SparkSession, root: str, employees: DataFrame, as_of:
     return upsert(inc, employees.select(*EMPLOYEE_COLUMNS), ["kode"])
 
 
-def employee_merge_from_responses(spark: SparkSession, root: str, current: DataFrame, base: DataFrame,
-                                  previous: DataFrame | None = None, as_of: str = settings.AS_OF,
-                                  load_date: str = settings.LOAD_DATE) -> DataFrame:
-    """The employees state for given current responses, merged into the stored ``base`` table.
-
-    Stored rows take the winning record of their number; new numbers keep the id they have in
-    ``previous`` (an earlier state of the same continuous load) or get a new one above every
-    id used so far, so ids stay stable from one micro-batch to the next."""
-    inc = incoming_with_agency(spark, root, as_of, load_date, current=current).select(
-        "kode", *PASSED_FIELDS, "status", "last_updated", "instansi_id", "masa_kerja")
-    state, _ = upsert(inc, base.select(*EMPLOYEE_COLUMNS), ["kode"])
-    stored_part = state.drop(CHANGE).join(base.select("id"), ["id"], "left_semi")
-    new_rows = inc.join(base.select("kode").where(F.col("kode").isNotNull()), ["kode"], "left_anti")
-    if previous is None:
-        start = max_id(base)
-        kept = new_rows.limit(0).withColumn("id", F.lit(None).cast("bigint"))
-        fresh = new_rows
-    else:
-        prev_ids = previous.select("kode", "id").join(base.select("id"), ["id"], "left_anti")
-        start = max(max_id(base), max_id(previous))
-        kept = new_rows.join(prev_ids, ["kode"], "inner")
-        fresh = new_rows.join(prev_ids, ["kode"], "left_anti")
-    numbered = assign_ids(fresh, ["kode"], start)
-    return stored_part.unionByName(kept.select(*EMPLOYEE_COLUMNS)).unionByName(numbered.select(*EMPLOYEE_COLUMNS))
+def merge_affected(winners: DataFrame, affected: DataFrame, base: DataFrame, previous: DataFrame,
+                   id_mark: int) -> DataFrame:
+    """Recompute the rows of the ``affected`` employee numbers in a continuous load.
+
+    ``previous`` is the state after the last batch (initially ``base``, the stored table),
+    ``winners`` the current winning rows of the affected numbers (kode plus supplied columns).
+    Stored rows of an affected number take its winner, or go back to their stored values when
+    it has none any more; numbers new to the stored table keep the id they got earlier, or get
+    a new id above ``id_mark``; a new number without a winner disappears. Rows of other
+    numbers are carried over unchanged."""
+    supplied = [c for c in EMPLOYEE_COLUMNS if c not in ("id", "kode")]
+    a = affected.select(F.col("kode")).distinct()
+    carried = previous.join(a, ["kode"], "left_anti")
+    base_affected = base.join(a, ["kode"], "left_semi")
+    w = winners.select(F.col("kode").alias("_w_kode"), *[F.col(c).alias(f"_w_{c}") for c in supplied],
+                       F.lit(True).alias("_w"))
+    stored = base_affected.join(w, base_affected["kode"] == w["_w_kode"], "left").select(
+        "id", "kode", *[F.when(F.col("_w"), F.col(f"_w_{c}")).otherwise(F.col(c)).alias(c) for c in supplied])
+    new = winners.join(base.select("kode").where(F.col("kode").isNotNull()), ["kode"], "left_anti")
+    earlier = previous.join(base.select("id"), ["id"], "left_anti").select("kode", "id")
+    kept = new.join(earlier, ["kode"], "inner")
+    fresh = assign_ids(new.join(earlier, ["kode"], "left_anti"), ["kode"], id_mark)
+    return carried.select(*EMPLOYEE_COLUMNS).unionByName(stored.select(*EMPLOYEE_COLUMNS)) \
+        .unionByName(kept.select(*EMPLOYEE_COLUMNS)).unionByName(fresh.select(*EMPLOYEE_COLUMNS))
 
 
 def employee_sync(spark: SparkSession, root: str, as_of: str = settings.AS_OF,
