@@ -166,6 +166,49 @@ def approx_tenure_median(spark: SparkSession, root: str, as_of: str = settings.A
                 F.col("_q")[1].cast("bigint").alias("p90"))
 
 
+def training_hours_per_agency(spark: SparkSession, root: str, as_of: str = settings.AS_OF) -> DataFrame:
+    """Training volume per agency and start year: records, records carrying lesson hours
+    (jam_pelajaran), and their total. Records join the incoming employees by number; an office
+    stored under two agencies counts for the smaller id, no agency is its own group."""
+    emp = incoming_with_agency(spark, root, as_of).select(F.col("kode").alias("nip"), "instansi_id")
+    recs = normalized_training(spark, root).where(F.col("nip").isNotNull()) \
+        .select("nip", F.year("start").alias("year"), "jam_pelajaran")
+    joined = recs.join(emp, ["nip"], "inner")
+    return joined.groupBy("instansi_id", F.col("year").cast("int").alias("year")).agg(
+        F.count(F.lit(1)).alias("n_records"),
+        F.count("jam_pelajaran").alias("n_with_hours"),
+        F.coalesce(F.sum("jam_pelajaran"), F.lit(0)).cast("bigint").alias("total_hours"))
+
+
+def employee_office_moves(spark: SparkSession, root: str) -> DataFrame:
+    """Employees whose own office code changed between successful employee fetches, in fetch
+    order: first and last office, number of distinct offices, and the seq of the last change.
+    Uses every HTTP 200 landing row (copies once), not only current responses."""
+    from civload.plans.records import EMPLOYEE_SCHEMA, _records
+    from civload.functions.responses import EMPLOYEE_LIST, parse_json_response
+    from civload.sources.landing import distinct_landing_rows
+    from civload.sources.tables import read_table
+    from civload.functions.text import blank_to_null
+    rows = distinct_landing_rows(read_table(spark, root, "employee_responses")
+                                 .where(F.col("http_status") == 200)
+                                 .select("response_id", "kode_kantor", "page", "seq", "body"))
+    parsed = rows.select(F.col("kode_kantor").alias("request_office"), "page", "response_id", "seq", "body",
+                         parse_json_response(F.col("body"), EMPLOYEE_SCHEMA).alias("env"))
+    recs = _records(parsed, ["request_office", "page"], EMPLOYEE_LIST).select(
+        blank_to_null(F.col("nip")).alias("nip"), blank_to_null(F.col("kode_kantor")).alias("office"), "seq", "pos")
+    recs = recs.where(F.col("nip").isNotNull() & F.col("office").isNotNull())
+    # One row per (nip, seq): the office an employee had in one fetch.
+    per_fetch = recs.groupBy("nip", "seq").agg(F.max_by("office", F.col("pos")).alias("office"))
+    changes = per_fetch.withColumn("_prev", F.lag("office").over(Window.partitionBy("nip").orderBy("seq"))) \
+        .withColumn("_moved", F.col("_prev").isNotNull() & (F.col("_prev") != F.col("office")))
+    out = changes.groupBy("nip").agg(
+        F.min_by("office", "seq").alias("first_office"),
+        F.max_by("office", "seq").alias("last_office"),
+        F.count_distinct("office").alias("n_offices"),
+        F.max(F.when(F.col("_moved"), F.col("seq"))).alias("last_move_seq"))
+    return out.where(F.col("last_move_seq").isNotNull())
+
+
 # ---------------------------------------------------------------- DuckDB reference SQL
 
 _T = _S.TRAINING_RECORDS_SQL
@@ -227,3 +270,25 @@ yrs AS (SELECT DISTINCT nip, CAST(year(s) AS INTEGER) AS year FROM tr_norm WHERE
 tr AS (SELECT e.instansi_id, y.year, count(DISTINCT e.nip) AS n_trained FROM emp e JOIN yrs y ON e.nip = y.nip GROUP BY ALL)
 SELECT t.instansi_id, t.year, h.n_employees, t.n_trained, t.n_trained / h.n_employees AS share
 FROM tr t JOIN hc h ON t.instansi_id IS NOT DISTINCT FROM h.instansi_id"""
+
+TRAINING_HOURS_PER_AGENCY_SQL = f"""WITH {_S.INCOMING_EMPLOYEES_SQL}, {_T},
+emp AS (SELECT l.nip, (SELECT min(id) FROM agencies a WHERE a.kode = l.kode_kantor) AS instansi_id FROM emp_last l)
+SELECT e.instansi_id, CAST(year(n.s) AS INTEGER) AS year, count(*) AS n_records,
+       count(n.jam_pelajaran) AS n_with_hours, CAST(coalesce(sum(n.jam_pelajaran), 0) AS BIGINT) AS total_hours
+FROM tr_norm n JOIN emp e ON e.nip = n.nip WHERE n.nip IS NOT NULL GROUP BY ALL"""
+
+EMPLOYEE_OFFICE_MOVES_SQL = f"""WITH ok AS (
+  SELECT DISTINCT ON (response_id) response_id, kode_kantor AS request_office, page, seq,
+         CASE WHEN json_valid(body) THEN body::JSON END AS j
+  FROM employee_responses WHERE http_status = 200),
+lists AS (SELECT seq, CAST(j->'$.dataPegawaiPerKantor' AS JSON[]) AS l FROM ok
+  WHERE json_type(j) = 'OBJECT' AND json_type(j, '$.status') = 'OBJECT' AND j->>'$.status.statusCode' = '1'),
+items AS (SELECT seq, CAST(generate_subscripts(l, 1) - 1 AS INTEGER) AS pos, unnest(l) AS r FROM lists),
+recs AS (SELECT {_S.nb("r->>'nip'")} AS nip, {_S.nb("r->>'kode_kantor'")} AS office, seq, pos FROM items),
+per_fetch AS (SELECT nip, seq, arg_max(office, pos) AS office FROM recs
+  WHERE nip IS NOT NULL AND office IS NOT NULL GROUP BY nip, seq),
+ch AS (SELECT *, lag(office) OVER (PARTITION BY nip ORDER BY seq) AS prev FROM per_fetch)
+SELECT nip, arg_min(office, seq) AS first_office, arg_max(office, seq) AS last_office,
+       count(DISTINCT office) AS n_offices,
+       max(CASE WHEN prev IS NOT NULL AND prev <> office THEN seq END) AS last_move_seq
+FROM ch GROUP BY nip HAVING max(CASE WHEN prev IS NOT NULL AND prev <> office THEN seq END) IS NOT NULL"""
