@@ -39,7 +39,7 @@ def record_struct(text_fields: list[str], numeric_fields: list[str] = ()) -> Str
     )
 
 
-def json_envelope_schema(list_field: str, record: StructType) -> StructType:
+def json_envelope_schema(list_field: str, record) -> StructType:
     """{status: {statusCode, message}, <list_field>: [record]} plus a corrupt-record field."""
     return StructType([
         StructField("status", StructType([

@@ -103,14 +103,21 @@ def approx_participants_per_course(spark: SparkSession, root: str, rsd: float =
 
 def record_field_presence(spark: SparkSession, root: str) -> DataFrame:
     """For every field name seen in any training record: records without it, with JSON null,
-    with blank text and filled."""
-    from civload.plans.records import parsed_training_responses
-    from civload.functions.responses import TRAINING_LIST, envelope_is_found
-    parsed = parsed_training_responses(spark, root)
-    as_maps = F.from_json(F.col("body"), f"struct<{TRAINING_LIST}: array<map<string,string>>>")
-    lists = parsed.select(F.when(envelope_is_found(F.col("body"), F.col("env")),
-                                 as_maps[TRAINING_LIST]).alias("recs"))
-    records = lists.select(F.explode("recs").alias("rec"))
+    with blank text and filled. Bodies are parsed once, with the records as maps so unknown
+    field names are seen too."""
+    from pyspark.sql.types import ArrayType, MapType, StringType
+    from civload.functions.responses import (
+        TRAINING_LIST, envelope_is_found, json_envelope_schema, parse_json_response,
+    )
+    from civload.sources.landing import TRAINING_REQUEST, current_responses
+    from civload.sources.tables import read_table
+    landing = read_table(spark, root, "training_responses").select(
+        *TRAINING_REQUEST, "response_id", "seq", "http_status", "body")
+    cur = current_responses(landing, TRAINING_REQUEST)
+    schema = json_envelope_schema(TRAINING_LIST, MapType(StringType(), StringType()))
+    parsed = cur.select("body", parse_json_response(F.col("body"), schema).alias("env"))
+    found_list = F.when(envelope_is_found(F.col("body"), F.col("env")), F.col("env")[TRAINING_LIST])
+    records = parsed.select(F.explode(found_list).alias("rec"))
     n_records = records.count()  # one scalar reaches the driver
     entries = records.select(F.explode("rec").alias("field", "value"))
     per_field = entries.groupBy("field").agg(
@@ -292,3 +299,13 @@ SELECT nip, arg_min(office, seq) AS first_office, arg_max(office, seq) AS last_o
        count(DISTINCT office) AS n_offices,
        max(CASE WHEN prev IS NOT NULL AND prev <> office THEN seq END) AS last_move_seq
 FROM ch GROUP BY nip HAVING max(CASE WHEN prev IS NOT NULL AND prev <> office THEN seq END) IS NOT NULL"""
+
+RECORD_FIELD_PRESENCE_SQL = f"""WITH {_T},
+kv AS (SELECT f AS field, json_type(r, '$."' || f || '"') AS ty, json_extract_string(r, '$."' || f || '"') AS v
+       FROM (SELECT r, unnest(json_keys(r)) AS f FROM tr_items)),
+n AS (SELECT count(*) AS n FROM tr_items)
+SELECT field, CAST((SELECT n FROM n) - count(*) AS BIGINT) AS n_absent,
+       CAST(sum(CASE WHEN ty = 'NULL' THEN 1 ELSE 0 END) AS BIGINT) AS n_null,
+       CAST(sum(CASE WHEN ty <> 'NULL' AND {_S.blank('v')} THEN 1 ELSE 0 END) AS BIGINT) AS n_blank,
+       CAST(sum(CASE WHEN ty <> 'NULL' AND NOT {_S.blank('v')} THEN 1 ELSE 0 END) AS BIGINT) AS n_filled
+FROM kv GROUP BY field"""
