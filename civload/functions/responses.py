@@ -100,3 +100,10 @@ def explode_records(df: DataFrame, list_col: Column, keep: list[str]) -> DataFra
     """One row per list element with its 0-based position; empty and NULL lists give no rows."""
     return df.select(*[F.col(k) for k in keep], F.posexplode(list_col).alias("pos", "_rec")) \
         .select(*keep, F.col("pos").cast("int").alias("pos"), "_rec.*")
+
+
+def rows_where(df: DataFrame, cond: Column, cols: list[str]) -> DataFrame:
+    """The given columns of rows satisfying ``cond``, produced by a generator instead of a
+    filter. A filter on an expression of the parsed envelope would be pushed below the
+    projection that parses the body and parse it a second time; a generator is not."""
+    return df.select(F.inline(F.when(cond, F.array(F.struct(*[F.col(c) for c in cols])))))

@@ -60,10 +60,12 @@ def refetch_changes(spark: SparkSession, root: str) -> DataFrame:
     """Training requests answered (HTTP 200) more than once with differing bodies."""
     ok = distinct_landing_rows(read_table(spark, root, "training_responses").where(F.col("http_status") == 200)
                                .select(*TRAINING_REQUEST, "response_id", "seq", "body"))
-    env = R.parse_json_response(F.col("body"), TRAINING_SCHEMA)
+    parsed = ok.select(*TRAINING_REQUEST, "seq", "response_id", "body",
+                       R.parse_json_response(F.col("body"), TRAINING_SCHEMA).alias("env"))
+    env = F.col("env")
     size = F.when(R.envelope_is_corrupt(F.col("body"), env), 0).otherwise(F.coalesce(F.size(env[R.TRAINING_LIST]), F.lit(0)))
-    rows = ok.select(*TRAINING_REQUEST, "seq", "response_id", "body",
-                     F.when(size < 0, 0).otherwise(size).cast("int").alias("_n"))
+    rows = parsed.select(*TRAINING_REQUEST, "seq", "response_id", "body",
+                         F.when(size < 0, 0).otherwise(size).cast("int").alias("_n"))
     per = rows.groupBy(*TRAINING_REQUEST).agg(
         F.count(F.lit(1)).alias("_rows"),
         F.count_distinct("body").alias("n_versions"),
@@ -108,3 +110,14 @@ FROM (SELECT * FROM training_responses WHERE http_status = 200
       QUALIFY row_number() OVER (PARTITION BY kode_kantor, nip ORDER BY seq DESC, response_id DESC) = 1) c
 JOIN (SELECT kode_kantor, nip, count(DISTINCT response_id) AS n_rows FROM training_responses GROUP BY ALL) n
   ON n.kode_kantor = c.kode_kantor AND n.nip = c.nip"""
+
+REFETCH_CHANGES_SQL = """WITH ok AS (
+  SELECT DISTINCT ON (response_id) kode_kantor, nip, response_id, seq, body,
+         CASE WHEN json_valid(body) THEN body::JSON END AS j
+  FROM training_responses WHERE http_status = 200),
+sized AS (SELECT *, CASE WHEN j IS NULL OR json_type(j) <> 'OBJECT' OR coalesce(json_type(j, '$.status'), '') <> 'OBJECT'
+                         THEN 0 ELSE CAST(coalesce(json_array_length(j, '$.diklatPerPegawaiPerKantor'), 0) AS INTEGER) END AS n
+          FROM ok)
+SELECT kode_kantor, nip, count(DISTINCT body) AS n_versions, min(seq) AS first_seq, max(seq) AS last_seq,
+       arg_min(n, (seq, response_id)) AS n_records_first, arg_max(n, (seq, response_id)) AS n_records_last
+FROM sized GROUP BY kode_kantor, nip HAVING count(*) >= 2 AND count(DISTINCT body) >= 2"""

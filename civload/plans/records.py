@@ -60,8 +60,8 @@ def office_rejects(spark: SparkSession, root: str) -> DataFrame:
         .when(env.isNull() | env[R.CORRUPT_FIELD].isNotNull(), "not_xml")
         .when(env["Body"].isNull(), "not_soap_envelope")
     )
-    return parsed.select("request_unit", "response_id", "seq", reason.alias("reason")) \
-        .where(F.col("reason").isNotNull())
+    tagged = parsed.select("request_unit", "response_id", "seq", reason.alias("reason"))
+    return R.rows_where(tagged, F.col("reason").isNotNull(), ["request_unit", "response_id", "seq", "reason"])
 
 
 def office_directory(spark: SparkSession, root: str) -> DataFrame:
@@ -98,7 +98,8 @@ def _json_rejects(parsed: DataFrame, keys: list[str]) -> DataFrame:
         .when(env.isNull() | env[R.CORRUPT_FIELD].isNotNull(), "not_json")
         .when(env["status"].isNull(), "no_status")
     )
-    return parsed.select(*keys, "response_id", "seq", reason.alias("reason")).where(F.col("reason").isNotNull())
+    tagged = parsed.select(*keys, "response_id", "seq", reason.alias("reason"))
+    return R.rows_where(tagged, F.col("reason").isNotNull(), [*keys, "response_id", "seq", "reason"])
 
 
 def parsed_employee_responses(spark: SparkSession, root: str, current: DataFrame | None = None) -> DataFrame:
