@@ -48,3 +48,33 @@ def test_results_do_not_depend_on_partition_count(spark, sf001):
         assert results[0] == results[1]
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", before)
+
+
+def _python_parse(text: str):
+    import datetime as dt
+    import re
+    if not re.fullmatch(r"[0-9]{4}-[0-9]{2}-[0-9]{2}( [0-9]{2}:[0-9]{2}:[0-9]{2})?", text):
+        return None
+    fmt = "%Y-%m-%d %H:%M:%S" if " " in text else "%Y-%m-%d"
+    try:
+        value = dt.datetime.strptime(text, fmt)
+    except ValueError:
+        return None
+    return value if 1678 <= value.year <= 2261 else None
+
+
+DIGITS = st.text(alphabet="0123456789", min_size=2, max_size=2)
+DATE_TEXT = st.builds(
+    lambda y, m, d, t: f"{y:04d}-{m}-{d}" + (f" {t[0]}:{t[1]}:{t[2]}" if t else ""),
+    st.integers(0, 9999), st.sampled_from(["00", "01", "02", "09", "12", "13"]),
+    st.sampled_from(["00", "01", "28", "29", "30", "31", "32"]),
+    st.one_of(st.none(), st.tuples(st.sampled_from(["00", "09", "23", "24"]), DIGITS, DIGITS)))
+
+
+@settings(max_examples=10, deadline=None)
+@given(st.lists(DATE_TEXT, min_size=1, max_size=60))
+def test_lenient_parse_matches_python(spark, values):
+    from civload.functions.dates import parse_timestamp_lenient
+    df = spark.createDataFrame([(v,) for v in values], "v string")
+    got = [r[0] for r in df.select(parse_timestamp_lenient(F.col("v"))).collect()]
+    assert got == [_python_parse(v) for v in values]
