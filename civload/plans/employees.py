@@ -267,16 +267,24 @@ def employee_sync(spark: SparkSession, root: str, as_of: str = settings.AS_OF,
     snapshot and a table of inserted/updated/rejected counts under ``out_dir``; returns the new
     employees table.
 
-    The incoming rows (parsed, cleaned, one per employee number, with agency and tenure) are
-    written once, so the merge and its id assignment read a small table instead of parsing the
-    responses again, and the counts are observed while the snapshots are written."""
+    The responses are parsed once into a records table; the quarantine and the incoming rows
+    (one per employee number, with agency and tenure) are derived from it, the merge and its id
+    assignment read the small incoming table, and the counts are observed while the snapshots
+    are written."""
     out_dir = out_dir or new_work_dir(spark, "employee_sync")
     stored = employees if employees is not None else read_table(spark, root, "employees")
-    _, rejected = accepted_and_rejected(spark, root)
+    clean = clean_employee_source(spark, root)
+    require_columns(clean, ["nip", "tmt_cpns", *DROPPED_FIELDS], "employee records")
+    # Parse the responses once; the quarantine and the incoming rows both read this table.
+    clean = write_snapshot(clean.select("request_office", "page", "response_id", "seq", "pos", *EMPLOYEE_FIELDS),
+                           f"{out_dir}/records")
+    _, rejected = split_rejects(clean, _reject_rules())
     _, reject_counts = write_counted(
         rejected.select("request_office", "page", "pos", "nip", "tmt_cpns", F.col("reject_reason").alias("reason")),
         f"{out_dir}/rejects")
-    incoming = write_snapshot(incoming_with_agency(spark, root, as_of, load_date), f"{out_dir}/incoming")
+    incoming = write_snapshot(
+        join_agency(incoming_from_clean(clean, as_of, load_date), single_agency_lookup(spark, root)),
+        f"{out_dir}/incoming")
     state, _ = employee_merge(spark, root, stored, as_of, load_date, incoming=incoming)
     new_state, changes = write_counted(state, f"{out_dir}/employees", CHANGE, ("insert", "update"))
     counts = spark.createDataFrame(

@@ -224,10 +224,14 @@ def insert_new_courses(spark: SparkSession, root: str, label: str = settings.SOU
 
 # ---------------------------------------------------------------- the loads
 
-def course_merge(spark: SparkSession, root: str, label: str = settings.SOURCE_LABEL):
-    """(new catalog state, inserted rows, matched names) without writing anything."""
+def course_merge(spark: SparkSession, root: str, label: str = settings.SOURCE_LABEL,
+                 names: DataFrame | None = None):
+    """(new catalog state, inserted rows, matched names) without writing anything; ``names``
+    (distinct stripped names) defaults to those of the current records."""
     courses = read_table(spark, root, "courses").select(*COURSE_COLUMNS)
-    return insert_if_absent(course_catalog(spark, root, label), courses, ["kursus"])
+    catalog = (names if names is not None else course_names(spark, root)) \
+        .select("kursus", F.lit(label).alias("sumber_data"))
+    return insert_if_absent(catalog, courses, ["kursus"])
 
 
 def course_sync(spark: SparkSession, root: str, label: str = settings.SOURCE_LABEL,
@@ -236,9 +240,10 @@ def course_sync(spark: SparkSession, root: str, label: str = settings.SOURCE_LAB
     return _course_sync(spark, root, label, out_dir)[0]
 
 
-def _course_sync(spark: SparkSession, root: str, label: str, out_dir: str | None) -> tuple[DataFrame, dict]:
+def _course_sync(spark: SparkSession, root: str, label: str, out_dir: str | None,
+                 names: DataFrame | None = None) -> tuple[DataFrame, dict]:
     out_dir = out_dir or new_work_dir(spark, "course_sync")
-    state, _, _ = course_merge(spark, root, label)
+    state, _, _ = course_merge(spark, root, label, names)
     result, counts = write_counted(state, f"{out_dir}/courses", CHANGE, ("insert", "unchanged"))
     log.info("courses: %d added, %d names already stored and left unchanged", counts["insert"], counts["unchanged"])
     return result, counts
@@ -249,10 +254,14 @@ def training_sync(spark: SparkSession, root: str, label: str = settings.SOURCE_L
     """The whole training load: merge new courses first, then upsert sessions against the new
     catalog. Writes both snapshots and a count table; returns the new sessions table."""
     out_dir = out_dir or new_work_dir(spark, "training_sync")
-    courses, course_counts = _course_sync(spark, root, label, out_dir)
+    # Parse the responses once: the course names and the sessions both come from this table.
+    recs = write_snapshot(
+        normalized_training(spark, root).where(F.col("kursus").isNotNull()).select(
+            "kursus", "tanggal_mulai", "tanggal_selesai", "tahun", "lokasi", "lama_pelatihan").distinct(),
+        f"{out_dir}/session_records")
+    courses, course_counts = _course_sync(spark, root, label, out_dir, names=recs.select("kursus").distinct())
     stored = read_table(spark, root, "course_sessions").select(*SESSION_COLUMNS)
-    incoming = write_snapshot(incoming_sessions(normalized_training(spark, root), courses),
-                              f"{out_dir}/incoming_sessions")
+    incoming = write_snapshot(incoming_sessions(recs, courses), f"{out_dir}/incoming_sessions")
     state, _, _ = merge_sessions(incoming, stored)
     sessions, session_counts = write_counted(state, f"{out_dir}/course_sessions", CHANGE, ("insert", "update"))
     counts = spark.createDataFrame([
