@@ -16,10 +16,13 @@ MIN_YEAR = 1678
 MAX_YEAR = 2261
 
 
-def parse_timestamp_lenient(c: Column) -> Column:
+def parse_timestamp_lenient(c: Column, date_formats: tuple[str, ...] = ()) -> Column:
     """Parse yyyy-MM-dd[ HH:mm:ss] to TIMESTAMP_NTZ; anything else, impossible dates and
-    years outside 1678-2261 give NULL, never an error."""
+    years outside 1678-2261 give NULL, never an error. ``date_formats`` adds explicit
+    date-only patterns tried in order after ISO, e.g. ('dd/MM/yyyy',)."""
     ts = F.when(c.rlike(ISO_DATE_PATTERN), c.try_cast("timestamp_ntz"))
+    if date_formats:
+        ts = F.coalesce(ts, *[F.try_to_date(c, fmt).cast("timestamp_ntz") for fmt in date_formats])
     return F.when(F.year(ts).between(MIN_YEAR, MAX_YEAR), ts)
 
 

@@ -107,3 +107,13 @@ def rows_where(df: DataFrame, cond: Column, cols: list[str]) -> DataFrame:
     filter. A filter on an expression of the parsed envelope would be pushed below the
     projection that parses the body and parse it a second time; a generator is not."""
     return df.select(F.inline(F.when(cond, F.array(F.struct(*[F.col(c) for c in cols])))))
+
+
+def status_filter(df: DataFrame, body_col: str = "body", env_col: str = "env") -> DataFrame:
+    """Parsed responses whose status.statusCode is '1' (text or number); others are not found."""
+    return rows_where(df, envelope_is_found(F.col(body_col), F.col(env_col)), df.columns)
+
+
+def extract_field(df: DataFrame, record_col: str, name: str, alias: str | None = None) -> DataFrame:
+    """One field of each record, duplicates kept; a missing field gives NULL."""
+    return df.select(F.col(record_col).getField(name).alias(alias or name))

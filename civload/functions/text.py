@@ -59,3 +59,25 @@ def request_url(base: str, first: Column, *pairs: tuple[str, Column]) -> Column:
     for name, value in pairs:
         parts += [F.lit(f"&{name}="), form_encode(value)]
     return F.concat(*parts)
+
+
+def normalize_id(c: Column) -> Column:
+    """An id that went through float formatting ('10.0') back to an integer; only a decimal
+    suffix of zeros is removed, so '10.0' is 10 and '100' stays 100. Other text gives NULL."""
+    return F.regexp_replace(c.cast("string"), r"\.0+$", "").try_cast("bigint")
+
+
+def cast_string(df: DataFrame, cols: Iterable[str]) -> DataFrame:
+    """Bring join keys to text (NULL stays NULL, never the text 'None')."""
+    targets = set(cols)
+    return df.select(*[F.col(f"`{c}`").cast("string").alias(c) if c in targets else F.col(f"`{c}`")
+                       for c in df.columns])
+
+
+def cast_integer(c: Column) -> Column:
+    """Truncate toward zero to BIGINT; NULL and NaN give NULL instead of an error."""
+    return F.when(~F.isnan(c.cast("double")), c.cast("double")).try_cast("bigint")
+
+
+def fill_null(c: Column, value) -> Column:
+    return F.coalesce(c, F.lit(value))

@@ -125,3 +125,19 @@ def update_matched(source: DataFrame, target: DataFrame, target_key: str, source
         F.when(F.col(PRESENT), F.col(f"_s_{c}")).otherwise(F.col(c)).alias(c) if c in columns else F.col(c)
         for c in target.columns
     ])
+
+
+def upsert_by_parent_key(source: DataFrame, target: DataFrame, key: str, order_by: Sequence[str],
+                         columns: Sequence[str], id_col: str = "id", id_order: Sequence[str] | None = None) -> DataFrame:
+    """Merge keyed on a parent key alone: when the target holds any row of a key, every such row
+    takes ``columns`` of the last source row of that key (greatest ``order_by``) and keeps its id;
+    otherwise every source row of the key is inserted with a new id. Other target rows stay."""
+    last = source.groupBy(key).agg(F.max_by(F.struct(*columns), F.struct(*order_by)).alias("_last"))
+    lk = last.select(F.col(key).alias("_k"), "_last")
+    merged = target.join(lk, target[key] == lk["_k"], "left")
+    updated = merged.select(*[
+        F.when(F.col("_k").isNotNull(), F.col(f"_last.{c}")).otherwise(F.col(c)).alias(c) if c in columns
+        else F.col(c) for c in target.columns])
+    new_rows = source.join(target.select(key).distinct(), [key], "left_anti").select(key, *columns)
+    inserted = assign_ids(new_rows, list(id_order or [key, *columns]), max_id(target, id_col), id_col)
+    return updated.unionByName(inserted.select(*target.columns))

@@ -461,3 +461,22 @@ UNION ALL SELECT 'records', CAST(count(*) AS BIGINT) FROM emp_rec
 UNION ALL SELECT 'rejected', CAST((SELECT n FROM bad) AS BIGINT)
 UNION ALL SELECT 'inserted', CAST(count(*) AS BIGINT) FROM nips WHERE nip NOT IN (SELECT kode FROM employees WHERE kode IS NOT NULL)
 UNION ALL SELECT 'updated', CAST(count(*) AS BIGINT) FROM nips WHERE nip IN (SELECT kode FROM employees WHERE kode IS NOT NULL)"""
+
+ASSIGN_EMPLOYEE_IDS_SQL = f"""WITH {_S.EMPLOYEE_RECORDS_SQL},
+new AS (SELECT DISTINCT nip FROM emp_clean WHERE nip IS NOT NULL AND NOT {_BAD}
+        AND nip NOT IN (SELECT kode FROM employees WHERE kode IS NOT NULL))
+SELECT nip, (SELECT coalesce(max(id), 0) FROM employees) + row_number() OVER (ORDER BY nip) AS id FROM new"""
+
+_SUPPLIED = [*PASSED_FIELDS, "status", "last_updated", "instansi_id", "masa_kerja"]
+
+EMPLOYEE_SYNC_SQL = f"""WITH {_S.INCOMING_EMPLOYEES_SQL},
+inc AS (SELECT l.nip AS kode, {', '.join('l.' + f for f in PASSED_FIELDS)}, 'ASN' AS status,
+               DATE '{settings.LOAD_DATE}' AS last_updated,
+               (SELECT min(id) FROM agencies a WHERE a.kode = l.kode_kantor) AS instansi_id, l.masa_kerja
+        FROM emp_last l),
+upd AS (SELECT e.id, e.kode, {', '.join(f'CASE WHEN i.kode IS NOT NULL THEN i.{c} ELSE e.{c} END AS {c}' for c in _SUPPLIED)}
+        FROM employees e LEFT JOIN inc i ON e.kode = i.kode),
+new AS (SELECT (SELECT coalesce(max(id), 0) FROM employees) + row_number() OVER (ORDER BY kode) AS id, *
+        FROM inc WHERE kode NOT IN (SELECT kode FROM employees WHERE kode IS NOT NULL))
+SELECT {', '.join(EMPLOYEE_COLUMNS)} FROM upd
+UNION ALL SELECT {', '.join(EMPLOYEE_COLUMNS)} FROM new"""

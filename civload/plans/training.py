@@ -23,7 +23,7 @@ from civload.operators.lookups import (
     broadcast_if_bounded, match_sessions as join_sessions, resolve_course as join_course,
     resolve_employee as join_employee, sessions_with_course as join_course_name,
 )
-from civload.operators.merge import CHANGE, insert_if_absent, update_matched
+from civload.operators.merge import CHANGE, insert_if_absent, update_matched, upsert_by_parent_key
 from civload.plans import sql_parts as _S
 from civload.plans.records import clean_training_source, training_source
 from civload.session import new_work_dir
@@ -290,23 +290,12 @@ def upsert_sessions_by_course(spark: SparkSession, root: str) -> DataFrame:
     of the records giving it); otherwise every incoming session of it is inserted."""
     recs = normalized_training(spark, root).where(F.col("kursus").isNotNull())
     resolved = join_course(recs, read_table(spark, root, "courses"))
-    order = F.struct("seq", "response_id", "pos")
+    values = ["tanggal_mulai", "tanggal_selesai", "tahun", "tempat", "lama_pelatihan"]
     sess = resolved.groupBy("tanggal_mulai", "tanggal_selesai", "tahun", F.col("lokasi").alias("tempat"),
-                            "lama_pelatihan", "diklat_id").agg(F.min(order).alias("_first"))
-    last = sess.groupBy("diklat_id").agg(
-        F.max_by(F.struct("tanggal_mulai", "tanggal_selesai", "tahun", "tempat", "lama_pelatihan"),
-                 F.col("_first")).alias("_last"))
+                            "lama_pelatihan", "diklat_id").agg(F.min(F.struct("seq", "response_id", "pos")).alias("_first"))
     stored = read_table(spark, root, "course_sessions").select(*SESSION_COLUMNS)
-    l = last.select(F.col("diklat_id").alias("_d"), "_last")
-    merged = stored.join(l, stored["diklat_id"] == l["_d"], "left")
-    updated = merged.select(
-        "id", "diklat_id",
-        *[F.when(F.col("_d").isNotNull(), F.col(f"_last.{c}")).otherwise(F.col(c)).alias(c)
-          for c in ["tanggal_mulai", "tanggal_selesai", "tahun", "tempat", "lama_pelatihan"]])
-    stored_courses = stored.select(F.col("diklat_id")).distinct()
-    new_rows = sess.drop("_first").join(stored_courses, ["diklat_id"], "left_anti")
-    inserted = assign_ids(new_rows, [*SESSION_KEY, "lama_pelatihan"], max_id(stored)).select(*SESSION_COLUMNS)
-    return updated.select(*SESSION_COLUMNS).unionByName(inserted)
+    return upsert_by_parent_key(sess, stored, "diklat_id", ["_first"], values,
+                                id_order=[*SESSION_KEY, "lama_pelatihan"]).select(*SESSION_COLUMNS)
 
 
 def update_courses_matched(spark: SparkSession, root: str, label: str = settings.SOURCE_LABEL) -> DataFrame:
@@ -436,3 +425,57 @@ SESSION_PARTICIPANTS_SQL = f"""WITH links AS ({PARTICIPANT_LINKS_SQL})
 SELECT s.id AS data_diklat_id, count(DISTINCT l.pegawai_id) AS n_participants,
        count(DISTINCT CASE WHEN l.sertifikat_kompetensi IS NOT NULL THEN l.pegawai_id END) AS n_certified
 FROM course_sessions s LEFT JOIN links l ON l.data_diklat_id = s.id GROUP BY s.id"""
+
+_NEW_COURSES = f"""new_courses AS (
+  SELECT (SELECT coalesce(max(id), 0) FROM courses) + row_number() OVER (ORDER BY k) AS id, k AS kursus,
+         '{settings.SOURCE_LABEL}' AS sumber_data
+  FROM (SELECT DISTINCT k FROM tr_norm WHERE k IS NOT NULL) WHERE k NOT IN (SELECT kursus FROM courses)),
+all_courses AS (SELECT id, kursus, sumber_data FROM courses UNION ALL SELECT * FROM new_courses)"""
+
+COURSE_SYNC_SQL = f"""WITH {_T}, {_NEW_COURSES}
+SELECT id, kursus, sumber_data FROM all_courses"""
+
+
+def _session_merge_sql(catalog: str) -> str:
+    key_eq = " AND ".join(f"s.{k} IS NOT DISTINCT FROM i.{k}" for k in SESSION_KEY)
+    return f"""incoming AS (
+  SELECT DISTINCT CAST(n.s AS DATE) AS tanggal_mulai, CAST(n.e AS DATE) AS tanggal_selesai, n.tahun,
+         n.lokasi AS tempat, {_S.days("n.s", "n.e")} AS lama_pelatihan, c.id AS diklat_id
+  FROM tr_norm n JOIN {catalog} c ON n.k = c.kursus),
+per_key AS (SELECT diklat_id, tanggal_mulai, tanggal_selesai, tahun, tempat, max(lama_pelatihan) AS lama
+            FROM incoming GROUP BY ALL),
+upd AS (SELECT s.id, s.diklat_id, s.tanggal_mulai, s.tanggal_selesai, s.tahun, s.tempat,
+               CASE WHEN i.diklat_id IS NOT NULL THEN i.lama ELSE s.lama_pelatihan END AS lama_pelatihan
+        FROM course_sessions s LEFT JOIN per_key i ON {key_eq}),
+new AS (SELECT i.* FROM incoming i WHERE NOT EXISTS (SELECT 1 FROM course_sessions s WHERE {key_eq})),
+numbered AS (SELECT (SELECT coalesce(max(id), 0) FROM course_sessions) + row_number() OVER (
+               ORDER BY diklat_id NULLS FIRST, tanggal_mulai NULLS FIRST, tanggal_selesai NULLS FIRST,
+                        tahun NULLS FIRST, tempat NULLS FIRST, lama_pelatihan NULLS FIRST) AS id, * FROM new)
+SELECT id, diklat_id, tanggal_mulai, tanggal_selesai, tahun, tempat, lama_pelatihan FROM upd
+UNION ALL SELECT id, diklat_id, tanggal_mulai, tanggal_selesai, tahun, tempat, lama_pelatihan FROM numbered"""
+
+
+TRAINING_SYNC_SQL = f"""WITH {_T}, {_NEW_COURSES}, {_session_merge_sql("all_courses")}"""
+
+UPSERT_SESSIONS_BEFORE_COURSES_SQL = f"""WITH {_T}, {_session_merge_sql("courses")}"""
+
+UPSERT_SESSIONS_BY_COURSE_SQL = f"""WITH {_T},
+incoming AS (
+  SELECT CAST(n.s AS DATE) AS tanggal_mulai, CAST(n.e AS DATE) AS tanggal_selesai, n.tahun, n.lokasi AS tempat,
+         {_S.days("n.s", "n.e")} AS lama_pelatihan, c.id AS diklat_id, min((n.seq, n.response_id, n.pos)) AS first
+  FROM tr_norm n JOIN courses c ON n.k = c.kursus GROUP BY ALL),
+last AS (SELECT diklat_id, arg_max((tanggal_mulai, tanggal_selesai, tahun, tempat, lama_pelatihan), first) AS v
+         FROM incoming GROUP BY diklat_id),
+upd AS (SELECT s.id, s.diklat_id,
+               CASE WHEN l.diklat_id IS NOT NULL THEN l.v[1] ELSE s.tanggal_mulai END AS tanggal_mulai,
+               CASE WHEN l.diklat_id IS NOT NULL THEN l.v[2] ELSE s.tanggal_selesai END AS tanggal_selesai,
+               CASE WHEN l.diklat_id IS NOT NULL THEN l.v[3] ELSE s.tahun END AS tahun,
+               CASE WHEN l.diklat_id IS NOT NULL THEN l.v[4] ELSE s.tempat END AS tempat,
+               CASE WHEN l.diklat_id IS NOT NULL THEN l.v[5] ELSE s.lama_pelatihan END AS lama_pelatihan
+        FROM course_sessions s LEFT JOIN last l ON l.diklat_id = s.diklat_id),
+new AS (SELECT * FROM incoming WHERE diklat_id NOT IN (SELECT diklat_id FROM course_sessions)),
+numbered AS (SELECT (SELECT coalesce(max(id), 0) FROM course_sessions) + row_number() OVER (
+               ORDER BY diklat_id NULLS FIRST, tanggal_mulai NULLS FIRST, tanggal_selesai NULLS FIRST,
+                        tahun NULLS FIRST, tempat NULLS FIRST, lama_pelatihan NULLS FIRST) AS id, * FROM new)
+SELECT id, diklat_id, tanggal_mulai, tanggal_selesai, tahun, tempat, lama_pelatihan FROM upd
+UNION ALL SELECT id, diklat_id, tanggal_mulai, tanggal_selesai, tahun, tempat, lama_pelatihan FROM numbered"""

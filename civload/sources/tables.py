@@ -49,3 +49,12 @@ def write_counted(df: DataFrame, path: str, label_col: str | None = None,
         observed = observed.drop(label_col)
     result = write_snapshot(observed, path)
     return result, {k: int(v or 0) for k, v in obs.get.items()}
+
+
+def records_to_table(spark: SparkSession, path: str, schema=None) -> DataFrame:
+    """JSON-lines records as a table: with a schema, absent keys are NULL; without one, the
+    columns are the union of all keys seen."""
+    reader = spark.read.option("mode", "PERMISSIVE")
+    if schema is not None:
+        reader = reader.schema(schema)
+    return reader.json(path)

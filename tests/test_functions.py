@@ -10,7 +10,9 @@ from pyspark.sql import functions as F
 from civload.functions.dates import (
     as_of_literal, duration_days, parse_timestamp_lenient, parse_timestamp_strict, tenure_years,
 )
-from civload.functions.text import blank_to_null, blank_to_null_columns, request_url, strip_leading_digits
+from civload.functions.text import (
+    blank_to_null, blank_to_null_columns, cast_integer, normalize_id, request_url, strip_leading_digits,
+)
 
 
 def _one_col(spark, values, ddl="v string"):
@@ -69,3 +71,21 @@ def test_request_url_form_encoding(spark):
     df = spark.createDataFrame([("00 1", "a/b&cé*._-")], "k string, n string")
     url = df.select(request_url("https://x.invalid/q?k=", F.col("k"), ("nip", F.col("n")))).first()[0]
     assert url == "https://x.invalid/q?k=00+1&nip=a%2Fb%26c%C3%A9*._-"
+
+
+def test_normalize_id_removes_only_a_decimal_suffix(spark):
+    got = _one_col(spark, ["10.0", "100", "7.0", "7.5", "abc", None]).select(normalize_id(F.col("v"))).collect()
+    assert [r[0] for r in got] == [10, 100, 7, None, None, None]
+
+
+def test_cast_integer_truncates_and_keeps_null(spark):
+    df = spark.createDataFrame([(2.7,), (-2.7,), (float("nan"),), (None,)], "v double")
+    assert [r[0] for r in df.select(cast_integer(F.col("v"))).collect()] == [2, -2, None, None]
+
+
+def test_extra_date_formats_are_explicit(spark):
+    df = _one_col(spark, ["12/11/2015", "2015-11-12", "31/02/2015"])
+    plain = [r[0] for r in df.select(parse_timestamp_lenient(F.col("v"))).collect()]
+    extra = [r[0] for r in df.select(parse_timestamp_lenient(F.col("v"), ("dd/MM/yyyy",))).collect()]
+    assert plain == [None, dt.datetime(2015, 11, 12), None]
+    assert extra == [dt.datetime(2015, 11, 12), dt.datetime(2015, 11, 12), None]
