@@ -57,3 +57,35 @@ def test_pacing_spaces_requests_within_a_partition(spark):
     start = time.monotonic()
     fetch_by_key(keys, ["k"], lambda: Scripted(script), FetchPolicy(min_interval=0.2), partitions=1).collect()
     assert time.monotonic() - start >= 0.8
+
+
+def test_soap_and_rest_requests_are_escaped(spark):
+    from civload.sources.services import office_requests, training_requests
+    # Made-up unit code with markup characters.
+    units = spark.createDataFrame([("<1&2>",)], "kode_unit string")
+    body = office_requests(units, "http://ws.example.invalid/").first().soap_body
+    assert "<kode_unit>&lt;1&amp;2&gt;</kode_unit>" in body and "<ws:get_list_data_kantor>" in body
+    pairs = spark.createDataFrame([("0001", "19 9")], "kode_kantor string, nip string")
+    assert training_requests(pairs, "https://x.invalid/d?k=").first().url == "https://x.invalid/d?k=0001&nip=19+9"
+
+
+def test_fetch_chain_lands_offices_then_employees(spark, tmp_path):
+    from civload.sources.services import fetch_roster
+    from civload.sources.tables import read_table
+    office_body = ('<?xml version="1.0"?><S:Envelope xmlns:S="http://schemas.xmlsoap.org/soap/envelope/"><S:Body>'
+                   '<ns2:get_list_data_kantorResponse xmlns:ns2="http://ws.example.invalid/"><return><kode_unit>01'
+                   '</kode_unit><nama_kantor>A</nama_kantor><kode_kantor>0101</kode_kantor></return>'
+                   '</ns2:get_list_data_kantorResponse></S:Body></S:Envelope>')
+
+    def offices():
+        return lambda request, attempt, timeout: (200, office_body)
+
+    def employees():
+        return lambda request, attempt, timeout: (200, '{"status": {"statusCode": "1"}, "dataPegawaiPerKantor": '
+                                                       '[{"nip": "1", "kode_kantor": "0101"}]}')
+
+    units = spark.createDataFrame([("01",)], "kode_unit string")
+    landed = fetch_roster(spark, units, offices, employees, str(tmp_path), "http://ws.example.invalid/",
+                          "https://x.invalid/p?k=", FetchPolicy(min_interval=0.0))
+    assert [r.kode_kantor for r in landed.collect()] == ["0101"]
+    assert read_table(spark, str(tmp_path), "office_responses").count() == 1
