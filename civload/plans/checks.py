@@ -6,7 +6,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from civload.functions.dates import duration_days
 from civload.sources.tables import read_table
 
 SESSION_KEY = ["diklat_id", "tanggal_mulai", "tanggal_selesai", "tahun", "tempat"]

@@ -105,7 +105,7 @@ def record_field_presence(spark: SparkSession, root: str) -> DataFrame:
     """For every field name seen in any training record: records without it, with JSON null,
     with blank text and filled. Bodies are parsed once, with the records as maps so unknown
     field names are seen too."""
-    from pyspark.sql.types import ArrayType, MapType, StringType
+    from pyspark.sql.types import MapType, StringType
     from civload.functions.responses import (
         TRAINING_LIST, envelope_is_found, json_envelope_schema, parse_json_response,
     )

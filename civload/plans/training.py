@@ -11,16 +11,16 @@ from __future__ import annotations
 
 import logging
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from civload import settings
 from civload.functions.dates import duration_days, parse_timestamp_lenient
 from civload.functions.responses import TRAINING_FIELDS, TRAINING_NUMERIC_FIELDS
-from civload.functions.text import blank_to_null, blank_to_null_columns, strip_leading_digits
+from civload.functions.text import blank_to_null_columns, strip_leading_digits
 from civload.operators.ids import assign_ids, max_id
 from civload.operators.lookups import (
-    broadcast_if_bounded, match_sessions as join_sessions, resolve_course as join_course,
+    match_sessions as join_sessions, resolve_course as join_course,
     resolve_employee as join_employee, sessions_with_course as join_course_name,
 )
 from civload.operators.merge import CHANGE, insert_if_absent, update_matched, upsert_by_parent_key
