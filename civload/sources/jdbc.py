@@ -10,6 +10,7 @@ unique index would not do for composite session keys.
 from __future__ import annotations
 
 import re
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
@@ -41,12 +42,12 @@ def merge_statement(target: str, staging: str, columns: Sequence[str], keys: Seq
 def jdbc_apply(changes: DataFrame, url: str, table: str, keys: Sequence[str], properties: dict[str, str],
                staging_table: str | None = None, null_safe_keys: bool = False, update: bool = True,
                num_partitions: int = 8, batch_size: int = 10_000) -> None:
-    """Write ``changes`` to a staging table and merge it into ``table`` in one transaction.
-    ``properties`` carries the JDBC user, password and driver; the staging table is replaced
-    on each call and dropped afterwards."""
-    staging = _ident(staging_table or f"{table}_staging")
+    """Write ``changes`` to a new staging table and merge it into ``table`` in one transaction.
+    ``properties`` carries the JDBC user, password and driver. The staging table gets a fresh
+    name per call (writing fails if it exists) and is dropped once merged."""
+    staging = _ident(staging_table or f"{table}_staging_{uuid.uuid4().hex[:12]}")
     statement = merge_statement(table, staging, changes.columns, keys, null_safe_keys, update)
-    (changes.repartition(num_partitions).write.mode("overwrite")
+    (changes.repartition(num_partitions).write.mode("errorifexists")
      .option("batchsize", batch_size).option("isolationLevel", "READ_COMMITTED")
      .jdbc(url, staging, properties=properties))
     jvm = changes.sparkSession._jvm
