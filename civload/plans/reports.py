@@ -216,6 +216,25 @@ def employee_office_moves(spark: SparkSession, root: str) -> DataFrame:
     return out.where(F.col("last_move_seq").isNotNull())
 
 
+def training_coverage_by_rank(spark: SparkSession, root: str, as_of: str = settings.AS_OF,
+                              years: int = 3) -> DataFrame:
+    """Per rank (golongan) of the incoming employees: headcount, employees with a training
+    record starting in the ``years`` years before ``as_of``, and their share; NULL rank is its
+    own group. Training records join by the record's employee number."""
+    from civload.functions.dates import as_of_literal
+    emp = incoming_employees(spark, root, as_of).select(F.col("kode").alias("nip"), "golongan")
+    end = as_of_literal(as_of)
+    start = F.add_months(end, -12 * years).cast("timestamp_ntz")
+    recent = normalized_training(spark, root).where(
+        F.col("nip").isNotNull() & (F.col("start") >= start) & (F.col("start") < end)) \
+        .select("nip").distinct().withColumn("_trained", F.lit(1))
+    joined = emp.join(recent, ["nip"], "left")
+    return joined.groupBy("golongan").agg(
+        F.count(F.lit(1)).alias("n_employees"),
+        F.coalesce(F.sum("_trained"), F.lit(0)).cast("bigint").alias("n_trained")) \
+        .select("golongan", "n_employees", "n_trained", (F.col("n_trained") / F.col("n_employees")).alias("share"))
+
+
 # ---------------------------------------------------------------- DuckDB reference SQL
 
 _T = _S.TRAINING_RECORDS_SQL
@@ -309,3 +328,9 @@ SELECT field, CAST((SELECT n FROM n) - count(*) AS BIGINT) AS n_absent,
        CAST(sum(CASE WHEN ty <> 'NULL' AND {_S.blank('v')} THEN 1 ELSE 0 END) AS BIGINT) AS n_blank,
        CAST(sum(CASE WHEN ty <> 'NULL' AND NOT {_S.blank('v')} THEN 1 ELSE 0 END) AS BIGINT) AS n_filled
 FROM kv GROUP BY field"""
+
+TRAINING_COVERAGE_BY_RANK_SQL = f"""WITH {_S.INCOMING_EMPLOYEES_SQL}, {_T},
+recent AS (SELECT DISTINCT nip FROM tr_norm WHERE nip IS NOT NULL
+           AND s >= TIMESTAMP '{settings.AS_OF}' - INTERVAL 3 YEAR AND s < TIMESTAMP '{settings.AS_OF}')
+SELECT l.golongan, count(*) AS n_employees, count(r.nip) AS n_trained, count(r.nip) / count(*) AS share
+FROM emp_last l LEFT JOIN recent r ON r.nip = l.nip GROUP BY l.golongan"""
