@@ -60,11 +60,14 @@ SESSION_MATCH = [("kursus", "kursus"), ("tanggal_mulai", "tanggal_mulai"),
 def match_sessions(records: DataFrame, sessions_named: DataFrame) -> DataFrame:
     """Inner join of records (kursus, tanggal_mulai, tanggal_selesai, tahun, lokasi) to stored
     sessions with course names; adds data_diklat_id. The course name must be equal (a session
-    whose course is missing never matches); dates, year and place treat NULL as equal to NULL."""
-    s = sessions_named.select(
+    whose course is missing never matches); dates, year and place treat NULL as equal to NULL.
+    The stored sessions are broadcast when their row count is within bounds, so a session with
+    very many participants never gathers in one shuffle partition; above it the join shuffles
+    and adaptive execution splits skewed partitions."""
+    s = broadcast_if_bounded(sessions_named.select(
         F.col("id").alias("data_diklat_id"),
         *[F.col(c).alias(f"_s_{c}") for _, c in SESSION_MATCH],
-    )
+    ))
     cond = None
     for lk, rk in SESSION_MATCH:
         term = records[lk] == s[f"_s_{rk}"] if lk == "kursus" else records[lk].eqNullSafe(s[f"_s_{rk}"])
