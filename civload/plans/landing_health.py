@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from civload.functions import responses as R
-from civload.plans.records import EMPLOYEE_SCHEMA, TRAINING_SCHEMA
+from civload.plans.records import EMPLOYEE_SCHEMA, TRAINING_COUNT_SCHEMA
 from civload.sources.landing import TRAINING_REQUEST, current_responses, distinct_landing_rows
 from civload.sources.tables import read_table
 
@@ -31,7 +31,7 @@ def _status_rows(spark: SparkSession, root: str, table: str, source: str, schema
 def response_status(spark: SparkSession, root: str) -> DataFrame:
     """Every distinct landing row of the REST tables as found, not_found, corrupt or failed."""
     return _status_rows(spark, root, "employee_responses", "employee", EMPLOYEE_SCHEMA, R.EMPLOYEE_LIST) \
-        .unionByName(_status_rows(spark, root, "training_responses", "training", TRAINING_SCHEMA, R.TRAINING_LIST))
+        .unionByName(_status_rows(spark, root, "training_responses", "training", TRAINING_COUNT_SCHEMA, R.TRAINING_LIST))
 
 
 def fetch_retry_report(spark: SparkSession, root: str) -> DataFrame:
@@ -61,7 +61,7 @@ def refetch_changes(spark: SparkSession, root: str) -> DataFrame:
     ok = distinct_landing_rows(read_table(spark, root, "training_responses").where(F.col("http_status") == 200)
                                .select(*TRAINING_REQUEST, "response_id", "seq", "body"))
     parsed = ok.select(*TRAINING_REQUEST, "seq", "response_id", "body",
-                       R.parse_json_response(F.col("body"), TRAINING_SCHEMA).alias("env"))
+                       R.parse_json_response(F.col("body"), TRAINING_COUNT_SCHEMA).alias("env"))
     env = F.col("env")
     size = F.when(R.envelope_is_corrupt(F.col("body"), env), 0).otherwise(F.coalesce(F.size(env[R.TRAINING_LIST]), F.lit(0)))
     rows = parsed.select(*TRAINING_REQUEST, "seq", "response_id", "body",

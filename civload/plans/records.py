@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from civload.functions import responses as R
 from civload.functions.text import blank_to_null_columns
@@ -21,8 +22,25 @@ from civload.sources.landing import (
 from civload.sources.tables import write_snapshot
 
 EMPLOYEE_SCHEMA = R.json_envelope_schema(R.EMPLOYEE_LIST, R.record_struct(R.EMPLOYEE_FIELDS))
-TRAINING_SCHEMA = R.json_envelope_schema(
-    R.TRAINING_LIST, R.record_struct(R.TRAINING_FIELDS, R.TRAINING_NUMERIC_FIELDS))
+
+
+def training_schema(fields: list[str] = R.TRAINING_FIELDS) -> StructType:
+    """Training envelope schema reading only the given text fields of each record.
+
+    The JSON reader skips undeclared fields without building values, so a job that uses two
+    fields parses far less per body. Dropping text fields never changes which bodies are
+    rejected or found: a text field takes any JSON value, while the numeric field, whose
+    wrong type marks a body corrupt, is always read."""
+    unknown = sorted(set(fields) - set(R.TRAINING_FIELDS))
+    if unknown:
+        raise ValueError(f"not training record fields: {unknown}")
+    keep = [f for f in R.TRAINING_FIELDS if f in set(fields)]
+    return R.json_envelope_schema(R.TRAINING_LIST, R.record_struct(keep, R.TRAINING_NUMERIC_FIELDS))
+
+
+TRAINING_SCHEMA = training_schema()
+# For jobs that only count records or read the status.
+TRAINING_COUNT_SCHEMA = training_schema([])
 OFFICE_SCHEMA = R.soap_envelope_schema()
 
 # Landing columns the parsers need; the rest (fetch time, attempts, error) is never read.
@@ -132,20 +150,24 @@ def clean_employee_source(spark: SparkSession, root: str, current: DataFrame | N
     return blank_to_null_columns(employee_source(spark, root, current), R.EMPLOYEE_FIELDS)
 
 
-def parsed_training_responses(spark: SparkSession, root: str) -> DataFrame:
+def parsed_training_responses(spark: SparkSession, root: str,
+                              fields: list[str] = R.TRAINING_FIELDS) -> DataFrame:
+    """Current training responses with their envelope parsed for the given record fields."""
     cur = current_responses(read_landing(spark, root, "training_responses").select(*PARSE_COLUMNS, *TRAINING_REQUEST),
                             TRAINING_REQUEST)
     return _parsed(cur.withColumnRenamed("kode_kantor", "request_office").withColumnRenamed("nip", "request_nip"),
-                   ["request_office", "request_nip"], TRAINING_SCHEMA)
+                   ["request_office", "request_nip"], training_schema(fields))
 
 
-def training_source(spark: SparkSession, root: str) -> DataFrame:
-    """Flat training records with request_office, request_nip, response_id, seq, pos and raw fields."""
-    return _records(parsed_training_responses(spark, root), ["request_office", "request_nip"], R.TRAINING_LIST)
+def training_source(spark: SparkSession, root: str, fields: list[str] = R.TRAINING_FIELDS) -> DataFrame:
+    """Flat training records with request_office, request_nip, response_id, seq, pos, the given
+    text fields (all by default) and jam_pelajaran."""
+    return _records(parsed_training_responses(spark, root, fields), ["request_office", "request_nip"],
+                    R.TRAINING_LIST)
 
 
 def training_rejected_bodies(spark: SparkSession, root: str) -> DataFrame:
-    return _json_rejects(parsed_training_responses(spark, root), ["request_office", "request_nip"])
+    return _json_rejects(parsed_training_responses(spark, root, []), ["request_office", "request_nip"])
 
 
 def training_records(spark: SparkSession, root: str) -> DataFrame:
@@ -156,9 +178,10 @@ def training_records(spark: SparkSession, root: str) -> DataFrame:
         "request_office", "request_nip", "pos", *R.TRAINING_FIELDS, *R.TRAINING_NUMERIC_FIELDS)
 
 
-def clean_training_source(spark: SparkSession, root: str) -> DataFrame:
-    """Training records with blank text as NULL in every text field."""
-    return blank_to_null_columns(training_source(spark, root), R.TRAINING_FIELDS)
+def clean_training_source(spark: SparkSession, root: str, fields: list[str] = R.TRAINING_FIELDS) -> DataFrame:
+    """Training records with blank text as NULL in every text field read."""
+    src = training_source(spark, root, fields)
+    return blank_to_null_columns(src, [f for f in R.TRAINING_FIELDS if f in src.columns])
 
 
 # ---------------------------------------------------------------- DuckDB reference SQL

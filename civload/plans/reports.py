@@ -24,14 +24,14 @@ NO_CERTIFICATE = "-"
 
 def course_participation(spark: SparkSession, root: str) -> DataFrame:
     """Distinct employees and records per stripped course name and start year."""
-    recs = normalized_training(spark, root).where(F.col("kursus").isNotNull())
+    recs = normalized_training(spark, root, ["nip"]).where(F.col("kursus").isNotNull())
     return recs.groupBy("kursus", F.year("start").alias("year")).agg(
         F.count_distinct("nip").alias("n_employees"), F.count(F.lit(1)).alias("n_records"))
 
 
 def training_days_per_employee(spark: SparkSession, root: str) -> DataFrame:
     """Distinct sessions and their total days (end - start + 1, at least 0) per employee and year."""
-    recs = normalized_training(spark, root).where(F.col("nip").isNotNull())
+    recs = normalized_training(spark, root, ["nip", "tahun", "lokasi"]).where(F.col("nip").isNotNull())
     sessions = recs.select("nip", "kursus", "start", "end", "tahun", "lokasi", "lama_pelatihan").distinct()
     days = F.coalesce(F.greatest(F.col("lama_pelatihan") + 1, F.lit(0)), F.lit(0))
     return sessions.groupBy("nip", F.year("start").alias("year")).agg(
@@ -41,7 +41,7 @@ def training_days_per_employee(spark: SparkSession, root: str) -> DataFrame:
 def employee_training_history(spark: SparkSession, root: str) -> DataFrame:
     """Per employee: distinct courses ordered by their earliest start (no start last, ties by
     name), record count, and first and last start dates."""
-    recs = normalized_training(spark, root).where(F.col("nip").isNotNull() & F.col("kursus").isNotNull())
+    recs = normalized_training(spark, root, ["nip"]).where(F.col("nip").isNotNull() & F.col("kursus").isNotNull())
     per_course = recs.groupBy("nip", "kursus").agg(
         F.min("start").alias("first"), F.max("start").alias("last"), F.count(F.lit(1)).alias("n"))
     ordered = F.array_sort(F.collect_list(F.struct(
@@ -56,7 +56,7 @@ def employee_training_history(spark: SparkSession, root: str) -> DataFrame:
 
 def session_calendar(spark: SparkSession, root: str) -> DataFrame:
     """Per month of start and place: distinct sessions and records."""
-    recs = normalized_training(spark, root).where(F.col("start").isNotNull())
+    recs = normalized_training(spark, root, ["tahun", "lokasi"]).where(F.col("start").isNotNull())
     return recs.groupBy(F.trunc("start", "month").alias("month"), "lokasi").agg(
         F.count_distinct(F.struct("kursus", "start", "end", "tahun")).alias("n_sessions"),
         F.count(F.lit(1)).alias("n_records"))
@@ -64,7 +64,7 @@ def session_calendar(spark: SparkSession, root: str) -> DataFrame:
 
 def certificate_coverage(spark: SparkSession, root: str) -> DataFrame:
     """Share of records with a certificate remark (not blank, not '-') per stripped course name."""
-    recs = normalized_training(spark, root).where(F.col("kursus").isNotNull())
+    recs = normalized_training(spark, root, ["keterangan"]).where(F.col("kursus").isNotNull())
     k = F.col("keterangan")
     certified = k.isNotNull() & (k != F.lit(NO_CERTIFICATE))
     agg = recs.groupBy("kursus").agg(F.count(F.lit(1)).alias("n_records"),
@@ -76,7 +76,7 @@ def certificate_coverage(spark: SparkSession, root: str) -> DataFrame:
 def top_courses_per_year(spark: SparkSession, root: str, top: int = 10) -> DataFrame:
     """The ``top`` courses with most distinct participants per source year text (rank 1-based,
     ties by name in code-point order)."""
-    recs = normalized_training(spark, root).where(
+    recs = normalized_training(spark, root, ["nip", "tahun"]).where(
         F.col("kursus").isNotNull() & F.col("tahun").isNotNull() & F.col("nip").isNotNull())
     per = recs.groupBy("tahun", "kursus").agg(F.count_distinct("nip").alias("n_employees"))
     w = Window.partitionBy("tahun").orderBy(F.col("n_employees").desc(), F.col("kursus"))
@@ -97,7 +97,7 @@ def duplicate_training_records(spark: SparkSession, root: str) -> DataFrame:
 
 def approx_participants_per_course(spark: SparkSession, root: str, rsd: float = 0.01) -> DataFrame:
     """HyperLogLog++ estimate of distinct participants per stripped course name."""
-    recs = normalized_training(spark, root).where(F.col("kursus").isNotNull() & F.col("nip").isNotNull())
+    recs = normalized_training(spark, root, ["nip"]).where(F.col("kursus").isNotNull() & F.col("nip").isNotNull())
     return recs.groupBy("kursus").agg(F.approx_count_distinct("nip", rsd).cast("double").alias("n_employees"))
 
 
@@ -132,7 +132,7 @@ def record_field_presence(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _training_years(spark: SparkSession, root: str) -> DataFrame:
-    recs = normalized_training(spark, root).where(F.col("nip").isNotNull() & F.col("start").isNotNull())
+    recs = normalized_training(spark, root, ["nip"]).where(F.col("nip").isNotNull() & F.col("start").isNotNull())
     return recs.select("nip", F.year("start").alias("year")).distinct()
 
 
@@ -178,7 +178,7 @@ def training_hours_per_agency(spark: SparkSession, root: str, as_of: str = setti
     (jam_pelajaran), and their total. Records join the incoming employees by number; an office
     stored under two agencies counts for the smaller id, no agency is its own group."""
     emp = incoming_with_agency(spark, root, as_of).select(F.col("kode").alias("nip"), "instansi_id")
-    recs = normalized_training(spark, root).where(F.col("nip").isNotNull()) \
+    recs = normalized_training(spark, root, ["nip"]).where(F.col("nip").isNotNull()) \
         .select("nip", F.year("start").alias("year"), "jam_pelajaran")
     joined = recs.join(emp, ["nip"], "inner")
     return joined.groupBy("instansi_id", F.col("year").cast("int").alias("year")).agg(
@@ -225,7 +225,7 @@ def training_coverage_by_rank(spark: SparkSession, root: str, as_of: str = setti
     emp = incoming_employees(spark, root, as_of).select(F.col("kode").alias("nip"), "golongan")
     end = as_of_literal(as_of)
     start = F.add_months(end, -12 * years).cast("timestamp_ntz")
-    recent = normalized_training(spark, root).where(
+    recent = normalized_training(spark, root, ["nip"]).where(
         F.col("nip").isNotNull() & (F.col("start") >= start) & (F.col("start") < end)) \
         .select("nip").distinct().withColumn("_trained", F.lit(1))
     joined = emp.join(recent, ["nip"], "left")

@@ -33,15 +33,19 @@ log = logging.getLogger(__name__)
 
 SESSION_KEY = ["diklat_id", "tanggal_mulai", "tanggal_selesai", "tahun", "tempat"]
 SESSION_COLUMNS = ["id", *SESSION_KEY, "lama_pelatihan"]
+# Record fields normalized_training always reads, and those a session row is built from.
+NORMALIZED_FIELDS = ["kursus", "mulai", "selesai"]
+SESSION_FIELDS = ["kursus", "mulai", "selesai", "tahun", "lokasi"]
 COURSE_COLUMNS = ["id", "kursus", "sumber_data"]
 
 
 # ---------------------------------------------------------------- building blocks
 
-def normalized_training(spark: SparkSession, root: str) -> DataFrame:
+def normalized_training(spark: SparkSession, root: str, fields: list[str] = TRAINING_FIELDS) -> DataFrame:
     """Clean records with the course name stripped (raw kept as kursus_raw), parsed start and
-    end timestamps, their dates, and the floored day count lama_pelatihan."""
-    recs = clean_training_source(spark, root)
+    end timestamps, their dates, and the floored day count lama_pelatihan. Only the given text
+    fields are parsed, besides the course name and the two dates this always needs."""
+    recs = clean_training_source(spark, root, [*NORMALIZED_FIELDS, *fields])
     start = parse_timestamp_lenient(F.col("mulai"))
     end = parse_timestamp_lenient(F.col("selesai"))
     return recs.withColumns({
@@ -58,7 +62,7 @@ def normalized_training(spark: SparkSession, root: str) -> DataFrame:
 
 def course_names(spark: SparkSession, root: str) -> DataFrame:
     """Distinct stripped non-NULL course names of the current records (strip, then dedup)."""
-    return normalized_training(spark, root).select("kursus").where(F.col("kursus").isNotNull()).distinct()
+    return normalized_training(spark, root, ["kursus"]).select("kursus").where(F.col("kursus").isNotNull()).distinct()
 
 
 def incoming_sessions(records: DataFrame, courses: DataFrame) -> DataFrame:
@@ -120,7 +124,7 @@ def null_blank_training_fields(spark: SparkSession, root: str) -> DataFrame:
 
 def strip_course_prefix(spark: SparkSession, root: str) -> DataFrame:
     """Each distinct raw course name (blank included) and its name without leading digits."""
-    recs = training_source(spark, root).where(F.col("kursus").isNotNull())
+    recs = training_source(spark, root, ["kursus"]).where(F.col("kursus").isNotNull())
     return recs.groupBy(F.col("kursus").alias("raw")).agg(F.count(F.lit(1)).alias("n_records")) \
         .select("raw", strip_leading_digits(F.col("raw")).alias("stripped"), "n_records")
 
@@ -132,7 +136,7 @@ def course_catalog(spark: SparkSession, root: str, label: str = settings.SOURCE_
 
 def course_name_variants(spark: SparkSession, root: str) -> DataFrame:
     """Stripped names reached from two or more raw spellings, with the spellings and record count."""
-    recs = clean_training_source(spark, root).where(F.col("kursus").isNotNull())
+    recs = clean_training_source(spark, root, ["kursus"]).where(F.col("kursus").isNotNull())
     per_raw = recs.groupBy(F.col("kursus").alias("raw")).agg(F.count(F.lit(1)).alias("n"))
     per_name = per_raw.groupBy(strip_leading_digits(F.col("raw")).alias("kursus")).agg(
         F.array_sort(F.collect_list("raw")).alias("variants"), F.sum("n").alias("n_records"))
@@ -141,7 +145,7 @@ def course_name_variants(spark: SparkSession, root: str) -> DataFrame:
 
 def parse_session_dates(spark: SparkSession, root: str) -> DataFrame:
     """Each distinct raw start or end text with its lenient parse and its occurrence count."""
-    recs = training_source(spark, root)
+    recs = training_source(spark, root, ["mulai", "selesai"])
     values = recs.select(F.explode(F.array("mulai", "selesai")).alias("raw")).where(F.col("raw").isNotNull())
     return values.groupBy("raw").agg(F.count(F.lit(1)).alias("n_values")) \
         .select("raw", parse_timestamp_lenient(F.col("raw")).alias("parsed"), "n_values")
@@ -149,14 +153,14 @@ def parse_session_dates(spark: SparkSession, root: str) -> DataFrame:
 
 def session_duration(spark: SparkSession, root: str) -> DataFrame:
     """Whole-day duration of each distinct (start text, end text) pair."""
-    pairs = training_source(spark, root).select("mulai", "selesai").distinct()
+    pairs = training_source(spark, root, ["mulai", "selesai"]).select("mulai", "selesai").distinct()
     return pairs.select("mulai", "selesai", duration_days(parse_timestamp_lenient(F.col("mulai")),
                                                           parse_timestamp_lenient(F.col("selesai"))).alias("lama_pelatihan"))
 
 
 def negative_durations(spark: SparkSession, root: str) -> DataFrame:
     """Current records whose parsed end comes before their parsed start, with the (negative) days."""
-    recs = training_source(spark, root)
+    recs = training_source(spark, root, ["kursus", "mulai", "selesai"])
     start, end = parse_timestamp_lenient(F.col("mulai")), parse_timestamp_lenient(F.col("selesai"))
     return recs.select("request_office", "request_nip", "pos", "kursus", "mulai", "selesai",
                        start.alias("_s"), end.alias("_e")) \
@@ -167,13 +171,13 @@ def negative_durations(spark: SparkSession, root: str) -> DataFrame:
 
 def training_sessions(spark: SparkSession, root: str) -> DataFrame:
     """Distinct session rows of the current records resolved against the stored catalog."""
-    return incoming_sessions(normalized_training(spark, root), read_table(spark, root, "courses")) \
+    return incoming_sessions(normalized_training(spark, root, SESSION_FIELDS), read_table(spark, root, "courses")) \
         .select("tanggal_mulai", "tanggal_selesai", "tahun", "tempat", "lama_pelatihan", "diklat_id")
 
 
 def resolve_course(spark: SparkSession, root: str) -> DataFrame:
     """Each stripped course name with every stored id of that exact name and its record count."""
-    recs = normalized_training(spark, root).where(F.col("kursus").isNotNull())
+    recs = normalized_training(spark, root, ["kursus"]).where(F.col("kursus").isNotNull())
     per_name = recs.groupBy("kursus").agg(F.count(F.lit(1)).alias("n_records"))
     return join_course(per_name, read_table(spark, root, "courses")).select("kursus", "diklat_id", "n_records")
 
@@ -191,14 +195,14 @@ def _named_sessions(spark: SparkSession, root: str) -> DataFrame:
 
 def match_sessions(spark: SparkSession, root: str) -> DataFrame:
     """The stored session of each current record by course, dates, year and place."""
-    recs = normalized_training(spark, root)
+    recs = normalized_training(spark, root, SESSION_FIELDS)
     return join_sessions(recs, _named_sessions(spark, root)).select(
         "request_office", "request_nip", "pos", "data_diklat_id")
 
 
 def resolve_employee(spark: SparkSession, root: str) -> DataFrame:
     """Each distinct employee number of the current records with every stored id of it."""
-    nips = clean_training_source(spark, root).select("nip").where(F.col("nip").isNotNull()).distinct()
+    nips = clean_training_source(spark, root, ["nip"]).select("nip").where(F.col("nip").isNotNull()).distinct()
     return join_employee(nips, read_table(spark, root, "employees")).select("nip", "pegawai_id")
 
 
@@ -256,7 +260,7 @@ def training_sync(spark: SparkSession, root: str, label: str = settings.SOURCE_L
     out_dir = out_dir or new_work_dir(spark, "training_sync")
     # Parse the responses once: the course names and the sessions both come from this table.
     recs = write_snapshot(
-        normalized_training(spark, root).where(F.col("kursus").isNotNull()).select(
+        normalized_training(spark, root, SESSION_FIELDS).where(F.col("kursus").isNotNull()).select(
             "kursus", "tanggal_mulai", "tanggal_selesai", "tahun", "lokasi", "lama_pelatihan").distinct(),
         f"{out_dir}/session_records")
     courses, course_counts = _course_sync(spark, root, label, out_dir, names=recs.select("kursus").distinct())
@@ -279,7 +283,7 @@ def upsert_sessions_before_courses(spark: SparkSession, root: str, out_dir: str
     names wait for a later run; the catalog is not changed. Writes the sessions snapshot."""
     out_dir = out_dir or new_work_dir(spark, "sessions_before_courses")
     stored = read_table(spark, root, "course_sessions").select(*SESSION_COLUMNS)
-    incoming = incoming_sessions(normalized_training(spark, root), read_table(spark, root, "courses"))
+    incoming = incoming_sessions(normalized_training(spark, root, SESSION_FIELDS), read_table(spark, root, "courses"))
     state, _, _ = merge_sessions(incoming, stored)
     return write_snapshot(state.drop(CHANGE), f"{out_dir}/course_sessions")
 
@@ -288,7 +292,7 @@ def upsert_sessions_by_course(spark: SparkSession, root: str) -> DataFrame:
     """The session merge keyed on course id alone: if a course has stored sessions, all of them
     take the values of its last incoming session (by the smallest (seq, response_id, position)
     of the records giving it); otherwise every incoming session of it is inserted."""
-    recs = normalized_training(spark, root).where(F.col("kursus").isNotNull())
+    recs = normalized_training(spark, root, SESSION_FIELDS).where(F.col("kursus").isNotNull())
     resolved = join_course(recs, read_table(spark, root, "courses"))
     values = ["tanggal_mulai", "tanggal_selesai", "tahun", "tempat", "lama_pelatihan"]
     sess = resolved.groupBy("tanggal_mulai", "tanggal_selesai", "tahun", F.col("lokasi").alias("tempat"),
@@ -307,7 +311,7 @@ def update_courses_matched(spark: SparkSession, root: str, label: str = settings
 
 def participant_links(spark: SparkSession, root: str, load_date: str = settings.LOAD_DATE) -> DataFrame:
     """Distinct (pegawai_id, data_diklat_id, last_updated, status, sertifikat_kompetensi)."""
-    recs = normalized_training(spark, root)
+    recs = normalized_training(spark, root, [*SESSION_FIELDS, "nip", "keterangan"])
     matched = join_sessions(recs, _named_sessions(spark, root))
     emp = read_table(spark, root, "employees").select(F.col("id").alias("pegawai_id"), F.col("kode").alias("_k")) \
         .where(F.col("_k").isNotNull())

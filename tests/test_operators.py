@@ -7,10 +7,12 @@ import json
 import pytest
 from pyspark.sql import functions as F
 
-from civload.functions.responses import extract_field, parse_json_response, status_filter
+from civload.functions.responses import (
+    TRAINING_LIST, envelope_is_corrupt, envelope_is_found, extract_field, parse_json_response, status_filter,
+)
 from civload.operators.cleaning import add_constant, drop_columns, filter_not_null, nan_to_null
 from civload.operators.merge import upsert_by_parent_key
-from civload.plans.records import TRAINING_SCHEMA
+from civload.plans.records import TRAINING_COUNT_SCHEMA, TRAINING_SCHEMA, training_schema
 from civload.sources.tables import records_to_table
 
 
@@ -52,3 +54,36 @@ def test_column_operators(spark):
     assert filter_not_null(df, ["s"]).count() == 1
     with pytest.raises(ValueError):
         drop_columns(df, ["kelompok"])
+
+
+def test_narrow_training_schema_keeps_outcomes(spark):
+    # Made-up bodies: text fields holding objects, numbers and lists, a wrong-typed hour count,
+    # a record that is not an object, truncated JSON and a body without a status.
+    bodies = [
+        '{"status": {"statusCode": "1"}, "diklatPerPegawaiPerKantor": [{"nip": "7", "kursus": "1 A", "jam_pelajaran": 4}]}',
+        '{"status": {"statusCode": "1"}, "diklatPerPegawaiPerKantor": [{"nip": {"x": 1}, "kursus": [1, 2], "tahun": 2020}]}',
+        '{"status": {"statusCode": "1"}, "diklatPerPegawaiPerKantor": [{"nip": "8", "jam_pelajaran": "many"}]}',
+        '{"status": {"statusCode": "1"}, "diklatPerPegawaiPerKantor": ["not a record", {"nip": "9"}]}',
+        '{"status": {"statusCode": "1"}, "diklatPerPegawaiPerKantor": [{"nip": "9", "lokasi": "X"',
+        '{"diklatPerPegawaiPerKantor": [{"nip": "10"}]}',
+        '{"status": {"statusCode": "0"}, "diklatPerPegawaiPerKantor": [{"lokasi": "  "}]}',
+        None,
+    ]
+    df = spark.createDataFrame([(i, b) for i, b in enumerate(bodies)], "i int, body string")
+
+    def outcomes(schema, fields):
+        env = parse_json_response(F.col("body"), schema)
+        parsed = df.select("i", "body", env.alias("env"))
+        body, e = F.col("body"), F.col("env")
+        recs = F.when(envelope_is_found(body, e), e[TRAINING_LIST])
+        rows = parsed.select("i", envelope_is_corrupt(body, e).alias("corrupt"),
+                             envelope_is_found(body, e).alias("found"), F.size(recs).alias("n"),
+                             F.transform(recs, lambda r: F.struct(*[r[f] for f in fields])).alias("recs"))
+        return sorted(tuple(r) for r in rows.collect())
+
+    fields = ["nip", "jam_pelajaran"]
+    full = outcomes(TRAINING_SCHEMA, fields)
+    assert outcomes(training_schema(["nip"]), fields) == full
+    assert [row[:4] for row in outcomes(TRAINING_COUNT_SCHEMA, ["jam_pelajaran"])] == [row[:4] for row in full]
+    with pytest.raises(ValueError):
+        training_schema(["no_such_field"])
