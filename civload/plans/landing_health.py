@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from civload.functions import responses as R
-from civload.plans.records import EMPLOYEE_SCHEMA, TRAINING_COUNT_SCHEMA
+from civload.plans.records import EMPLOYEE_COUNT_SCHEMA, TRAINING_COUNT_SCHEMA
 from civload.sources.landing import TRAINING_REQUEST, current_responses, distinct_landing_rows
 from civload.sources.tables import read_table
 
@@ -30,7 +30,7 @@ def _status_rows(spark: SparkSession, root: str, table: str, source: str, schema
 
 def response_status(spark: SparkSession, root: str) -> DataFrame:
     """Every distinct landing row of the REST tables as found, not_found, corrupt or failed."""
-    return _status_rows(spark, root, "employee_responses", "employee", EMPLOYEE_SCHEMA, R.EMPLOYEE_LIST) \
+    return _status_rows(spark, root, "employee_responses", "employee", EMPLOYEE_COUNT_SCHEMA, R.EMPLOYEE_LIST) \
         .unionByName(_status_rows(spark, root, "training_responses", "training", TRAINING_COUNT_SCHEMA, R.TRAINING_LIST))
 
 

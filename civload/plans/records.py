@@ -21,7 +21,22 @@ from civload.sources.landing import (
 )
 from civload.sources.tables import write_snapshot
 
-EMPLOYEE_SCHEMA = R.json_envelope_schema(R.EMPLOYEE_LIST, R.record_struct(R.EMPLOYEE_FIELDS))
+
+
+def employee_schema(fields: list[str] = R.EMPLOYEE_FIELDS) -> StructType:
+    """Employee envelope schema reading only the given record fields (at least one). Every
+    employee field is text, which takes any JSON value, so the choice of fields never changes
+    which bodies are rejected or found."""
+    unknown = sorted(set(fields) - set(R.EMPLOYEE_FIELDS))
+    if unknown or not fields:
+        raise ValueError(f"need known employee record fields, got: {sorted(fields)}")
+    keep = [f for f in R.EMPLOYEE_FIELDS if f in set(fields)]
+    return R.json_envelope_schema(R.EMPLOYEE_LIST, R.record_struct(keep))
+
+
+EMPLOYEE_SCHEMA = employee_schema()
+# For jobs that only count records or read the status.
+EMPLOYEE_COUNT_SCHEMA = employee_schema(["nip"])
 
 
 def training_schema(fields: list[str] = R.TRAINING_FIELDS) -> StructType:

@@ -191,7 +191,7 @@ def employee_office_moves(spark: SparkSession, root: str) -> DataFrame:
     """Employees whose own office code changed between successful employee fetches, in fetch
     order: first and last office, number of distinct offices, and the seq of the last change.
     Uses every HTTP 200 landing row (copies once), not only current responses."""
-    from civload.plans.records import EMPLOYEE_SCHEMA, _records
+    from civload.plans.records import _records, employee_schema
     from civload.functions.responses import EMPLOYEE_LIST, parse_json_response
     from civload.sources.landing import distinct_landing_rows
     from civload.sources.tables import read_table
@@ -200,7 +200,7 @@ def employee_office_moves(spark: SparkSession, root: str) -> DataFrame:
                                  .where(F.col("http_status") == 200)
                                  .select("response_id", "kode_kantor", "page", "seq", "body"))
     parsed = rows.select(F.col("kode_kantor").alias("request_office"), "page", "response_id", "seq", "body",
-                         parse_json_response(F.col("body"), EMPLOYEE_SCHEMA).alias("env"))
+                         parse_json_response(F.col("body"), employee_schema(["nip", "kode_kantor"])).alias("env"))
     recs = _records(parsed, ["request_office", "page"], EMPLOYEE_LIST).select(
         blank_to_null(F.col("nip")).alias("nip"), blank_to_null(F.col("kode_kantor")).alias("office"), "seq", "pos")
     recs = recs.where(F.col("nip").isNotNull() & F.col("office").isNotNull())

@@ -12,7 +12,9 @@ from civload.functions.responses import (
 )
 from civload.operators.cleaning import add_constant, drop_columns, filter_not_null, nan_to_null
 from civload.operators.merge import upsert_by_parent_key
-from civload.plans.records import TRAINING_COUNT_SCHEMA, TRAINING_SCHEMA, training_schema
+from civload.plans.records import (
+    EMPLOYEE_COUNT_SCHEMA, EMPLOYEE_SCHEMA, TRAINING_COUNT_SCHEMA, TRAINING_SCHEMA, employee_schema, training_schema,
+)
 from civload.sources.tables import records_to_table
 
 
@@ -87,3 +89,32 @@ def test_narrow_training_schema_keeps_outcomes(spark):
     assert [row[:4] for row in outcomes(TRAINING_COUNT_SCHEMA, ["jam_pelajaran"])] == [row[:4] for row in full]
     with pytest.raises(ValueError):
         training_schema(["no_such_field"])
+
+
+def test_narrow_employee_schema_keeps_outcomes(spark):
+    # Made-up bodies: a record field holding an object, a record that is not an object, an
+    # unclosed body and a body without a status.
+    bodies = [
+        '{"status": {"statusCode": "1"}, "dataPegawaiPerKantor": [{"nip": "1", "kode_kantor": "K1", "nama": "A"}]}',
+        '{"status": {"statusCode": "1"}, "dataPegawaiPerKantor": [{"nip": "2", "nama": {"first": "B"}}]}',
+        '{"status": {"statusCode": "1"}, "dataPegawaiPerKantor": [7, {"nip": "3"}]}',
+        '{"status": {"statusCode": "1"}, "dataPegawaiPerKantor": [{"nip": "4"',
+        '{"dataPegawaiPerKantor": []}',
+        None,
+    ]
+    df = spark.createDataFrame([(i, b) for i, b in enumerate(bodies)], "i int, body string")
+
+    def outcomes(schema):
+        env = parse_json_response(F.col("body"), schema)
+        body, e = F.col("body"), F.col("env")
+        recs = F.when(envelope_is_found(body, e), e["dataPegawaiPerKantor"])
+        rows = df.select("i", "body", env.alias("env")).select(
+            "i", envelope_is_corrupt(body, e).alias("corrupt"), envelope_is_found(body, e).alias("found"),
+            F.transform(recs, lambda r: r["nip"]).alias("nips"))
+        return sorted(tuple(r) for r in rows.collect())
+
+    full = outcomes(EMPLOYEE_SCHEMA)
+    assert outcomes(EMPLOYEE_COUNT_SCHEMA) == full
+    assert outcomes(employee_schema(["nip", "kode_kantor"])) == full
+    with pytest.raises(ValueError):
+        employee_schema([])
