@@ -29,7 +29,7 @@ from civload.sources.tables import read_table
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 # Unicode white space, as the split pattern's \s has it.
-_SPACE = r"\t-\r \x85\xa0  -     　"
+_SPACE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 _LONG_SPACE = re.compile(f"[{_SPACE}]{{4096,}}")
 _MATCH_END = re.compile(f"(?<=[^{_SPACE}])(?=[{_SPACE}])")
 CHUNK_CHARS = 65_536
