@@ -25,10 +25,10 @@ def scramble(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(31))
 
 
-_BYTE_VALUES = scramble(np.arange(1, 257, dtype=np.uint64))
+BYTE_VALUES = scramble(np.arange(1, 257, dtype=np.uint64))
 _LOWER = np.arange(256)
 _LOWER[65:91] += 32
-LOWER_VALUES = _BYTE_VALUES[_LOWER]
+LOWER_VALUES = BYTE_VALUES[_LOWER]
 
 # Words end at the six ASCII white-space characters.
 SPACED = np.ones(256, bool)
@@ -39,7 +39,7 @@ LETTERS = np.array([chr(b).isalnum() if b < 128 else True for b in range(256)])
 _powers: dict[int, tuple[np.ndarray, np.ndarray]] = {}
 
 
-def _power_tables(n: int) -> tuple[np.ndarray, np.ndarray]:
+def power_tables(n: int) -> tuple[np.ndarray, np.ndarray]:
     """Powers of an odd factor and of its inverse modulo 2**64, at least ``n`` of each."""
     size = 1 << max(20, (n - 1).bit_length())
     if size not in _powers:
@@ -102,9 +102,9 @@ def find_words(data: np.ndarray, offsets: np.ndarray, kind: np.ndarray = SPACED,
     if len(cuts):
         starts = np.sort(np.concatenate([starts, cuts]))
         ends = np.sort(np.concatenate([ends, cuts]))
-    power, inverse = _power_tables(len(data) + 1)
+    power, inverse = power_tables(len(data) + 1)
     total = np.zeros(len(data) + 1, np.uint64)
-    np.cumsum((LOWER_VALUES if lower else _BYTE_VALUES)[data] * power[:len(data)], out=total[1:])
+    np.cumsum((LOWER_VALUES if lower else BYTE_VALUES)[data] * power[:len(data)], out=total[1:])
     hashes = scramble((total[ends] - total[starts]) * inverse[starts])
     return Words(data, offsets, hashes, starts, ends, np.searchsorted(starts, offsets))
 
