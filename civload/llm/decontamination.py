@@ -222,5 +222,5 @@ def documents_with_test_passages(spark: SparkSession, root: str) -> DataFrame:
 
 def drop_contaminated(docs: DataFrame, items: DataFrame) -> DataFrame:
     """Documents without a passage of any item; the columns stay as they are."""
-    found = find_test_passages(docs, items).select(F.col("doc_id").alias("_found")).distinct()
-    return docs.join(found, docs["doc_id"] == found["_found"], "left_anti")
+    found = find_test_passages(docs, items).select(F.col("doc_id").alias("found")).distinct()
+    return docs.join(found, docs["doc_id"] == found["found"], "left_anti")

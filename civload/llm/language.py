@@ -194,5 +194,4 @@ def document_languages(spark: SparkSession, root: str) -> DataFrame:
 def keep_identified(docs: DataFrame) -> DataFrame:
     """Drop documents without an identifiable language; the columns stay as they are."""
     net = fit(docs)
-    judged = docs.withColumn("_language", predict(net, F.col("text")))
-    return judged.filter(F.col("_language.lang_pred") != UNKNOWN).drop("_language")
+    return docs.filter(predict(net, F.col("text"))["lang_pred"] != UNKNOWN)

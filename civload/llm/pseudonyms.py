@@ -213,14 +213,16 @@ def pseudonymise(df: DataFrame, key: str, text_col: str = "text", count_col: str
     between = F.split(text, ANY_VALUE, -1)
     changed = F.when(text.rlike("[0-9@]"), _let(found, lambda values: F.when(F.size(values) > 0, F.struct(
         values.alias("old"), F.transform(values, lambda v: pseudonym(v, key)).alias("new")))))
-    work = df.withColumn("_changed", changed)
-    joined = F.array_join(F.zip_with(between, F.col("_changed.new"), lambda gap, new: F.concat(
+    work = "changed"
+    while work in df.columns:
+        work += "_"
+    joined = F.array_join(F.zip_with(between, F.col(work)["new"], lambda gap, new: F.concat(
         gap, F.coalesce(new, F.lit("")))), "")
-    out = work.withColumn(text_col, F.when(F.col("_changed").isNotNull(), joined).otherwise(text))
+    out = df.withColumn(work, changed).withColumn(text_col, F.when(F.col(work).isNotNull(), joined).otherwise(text))
     if count_col:
         out = out.withColumn(count_col, F.coalesce(F.size(F.filter(F.zip_with(
-            "_changed.old", "_changed.new", lambda old, new: old != new), lambda x: x)), F.lit(0)))
-    return out.drop("_changed")
+            F.col(work)["old"], F.col(work)["new"], lambda old, new: old != new), lambda x: x)), F.lit(0)))
+    return out.drop(work)
 
 
 def document_pseudonyms(spark: SparkSession, root: str, key: str = EXAMPLE_KEY) -> DataFrame:

@@ -241,5 +241,5 @@ def document_classes(spark: SparkSession, root: str) -> DataFrame:
 
 def keep_one_of_each(docs: DataFrame) -> DataFrame:
     """Keep the document with the smallest id of each class of near duplicates, all columns as they are."""
-    kept = near_duplicates(docs).filter("doc_id is null or doc_id = component_id").select(F.col("doc_id").alias("_kept"))
-    return docs.join(kept.distinct(), docs["doc_id"].eqNullSafe(F.col("_kept")), "left_semi")
+    kept = near_duplicates(docs).filter("doc_id is null or doc_id = component_id").select(F.col("doc_id").alias("kept"))
+    return docs.join(kept.distinct(), docs["doc_id"].eqNullSafe(kept["kept"]), "left_semi")
