@@ -25,6 +25,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from civload.llm.filters import without_ids
 from civload.llm.words import LETTERS, Words, find_words, ngrams, text_slices
 from civload.sources.tables import read_table
 
@@ -222,5 +223,5 @@ def documents_with_test_passages(spark: SparkSession, root: str) -> DataFrame:
 
 def drop_contaminated(docs: DataFrame, items: DataFrame) -> DataFrame:
     """Documents without a passage of any item; the columns stay as they are."""
-    found = find_test_passages(docs, items).select(F.col("doc_id").alias("found")).distinct()
-    return docs.join(found, docs["doc_id"] == found["found"], "left_anti")
+    found = find_test_passages(docs, items).select(F.col("doc_id").alias("found")).distinct().checkpoint()
+    return without_ids(docs, "doc_id", found)

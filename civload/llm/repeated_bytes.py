@@ -20,37 +20,11 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from civload.llm.segments import Unit, compare_by_key, hot_runs, joined_spans, merge_runs, repeated_segments
+from civload.llm.segments import Unit, attach_runs, compare_by_key, hot_runs, joined_spans, repeated_segments
+from civload.llm.suffixes import suffix_order
 from civload.sources.tables import read_table
 
 
-def _dense_ranks(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """(stable sorting order, rank of each key from 0; equal keys have equal ranks)."""
-    order = np.argsort(keys, kind="stable")
-    said = keys[order]
-    ranks = np.empty(len(keys), np.uint64)
-    ranks[order] = np.cumsum(np.append(False, said[1:] != said[:-1])[:len(keys)], dtype=np.uint64)
-    return order, ranks
-
-
-def suffix_order(data: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
-    """Suffixes sorted by their first ``length`` bytes (8 or more), equal ones by position, and their
-    ranks; suffixes with equal ranks share ``length`` bytes. Zeros follow the end of ``data``."""
-    padded = np.concatenate([data, np.zeros(length, np.uint8)])
-    packed = np.zeros(len(data), np.uint64)
-    for k in range(8):
-        packed = (packed << np.uint64(8)) | padded[k:k + len(data)]
-    order, ranks = _dense_ranks(packed)
-    done = 8
-    while done < length:
-        step = min(done, length - done)
-        later = np.zeros(len(ranks), np.uint64)
-        later[:-step] = ranks[step:] + np.uint64(1)
-        order, ranks = _dense_ranks((ranks << np.uint64(32)) | later)
-        done += step
-    return order, ranks
-
-
 def previous_factors(order: np.ndarray, ranks: np.ndarray, valid: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """For each position: whether an earlier valid one, and whether a later one, shares the factor.
 
@@ -115,7 +89,7 @@ def remove_repeated_bytes(docs: DataFrame, length: int = 200, keep: str = "first
     if keep not in ("first", "none") or length < 16:
         raise ValueError("keep is 'first' or 'none', and length 16 or more")
     texts = docs.select(F.col(id_col).alias("doc"), F.col(text_col).alias("text"))
-    unit = Unit(words=False, length=length, gram=length * 3 // 8)
+    unit = Unit(words=False, length=length, gram=max(8, length // 6))
     segments, hot = repeated_segments(texts, unit)
     runs = compare_by_key(segments, lambda table: _compare(table, length, keep == "first"))
     if keep == "none":
@@ -141,7 +115,7 @@ def remove_repeated_bytes(docs: DataFrame, length: int = 200, keep: str = "first
                  pa.array(spans, pa.list_(pa.struct([("start", pa.int32()), ("end", pa.int32())])))],
                 [id_col, "kept", "n_bytes", "spans"])
 
-    return texts.join(merge_runs(runs), "doc", "left").mapInArrow(cut, schema)
+    return attach_runs(texts, runs).mapInArrow(cut, schema)
 
 
 def documents_without_repeats(spark: SparkSession, root: str) -> DataFrame:

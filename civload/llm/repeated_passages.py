@@ -20,7 +20,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from civload.llm.segments import Unit, compare_by_key, hot_runs, joined_spans, merge_runs, repeated_segments
+from civload.llm.segments import Unit, attach_runs, compare_by_key, hot_runs, joined_spans, repeated_segments
+from civload.llm.suffixes import suffix_order
 from civload.llm.words import find_words, scramble
 from civload.sources.tables import read_table
 
@@ -54,7 +55,7 @@ class PassageIndex:
 
     def __init__(self, symbols: np.ndarray, docs: np.ndarray):
         """``symbols`` are numbered from 1, with 0 between segments and at the end."""
-        order = self._suffixes(symbols)
+        order, _ = suffix_order(symbols)
         self.before = WaveletMatrix(symbols[order - 1])
         count = np.bincount(symbols)
         self.first = np.cumsum(count) - count
@@ -66,25 +67,6 @@ class PassageIndex:
             half = 1 << (len(self.low) - 1)
             self.low.append(np.minimum(self.low[-1][:-half], self.low[-1][half:]))
 
-    @staticmethod
-    def _suffixes(symbols: np.ndarray) -> np.ndarray:
-        """Suffix array by prefix doubling; the end of the text sorts first."""
-        ranks, step = symbols.astype(np.uint64), 0
-        while True:
-            later = np.zeros(len(ranks), np.uint64)
-            if step:
-                later[:-step] = ranks[step:] + np.uint64(1)
-            keys = (ranks << np.uint64(32)) | later
-            order = np.argsort(keys)
-            said = keys[order]
-            new = np.append(False, said[1:] != said[:-1])
-            ranks[order] = np.cumsum(new, dtype=np.uint64)
-            if new[1:].all():
-                return order
-            step = max(1, step * 2)
-            if step >= len(ranks):
-                return order
-
     def _smallest(self, low: np.ndarray, high: np.ndarray) -> np.ndarray:
         """Smallest document over the suffixes from ``low`` up to ``high`` (not empty)."""
         level = np.frexp((high - low).astype(np.float64))[1] - 1
@@ -125,12 +107,13 @@ def _compare(table: pa.Table, length: int) -> pa.Table:
     pieces = raw.to_pylist()
     sizes = np.array([len(p) for p in pieces])
     words = find_words(np.frombuffer(b"".join(pieces), np.uint8), np.append(0, np.cumsum(sizes)))
-    counts = np.diff(words.first)
+    hashes, first = words.hashes, words.first
+    counts = np.diff(first)
 
     # Segments with equal words are indexed once, for the smallest document that has them.
-    place = np.arange(len(words.hashes)) - np.repeat(words.first[:-1], counts)
-    total = np.append(np.uint64(0), np.cumsum(scramble(words.hashes + place.astype(np.uint64)), dtype=np.uint64))
-    same = total[words.first[1:]] - total[words.first[:-1]]
+    place = np.arange(len(hashes)) - np.repeat(first[:-1], counts)
+    total = np.append(np.uint64(0), np.cumsum(scramble(hashes + place.astype(np.uint64)), dtype=np.uint64))
+    same = total[first[1:]] - total[first[:-1]]
     order = np.lexsort((numbers, same))
     lead = np.append(True, same[order[1:]] != same[order[:-1]])
     group = np.empty(len(order), np.int64)
@@ -141,8 +124,8 @@ def _compare(table: pa.Table, length: int) -> pa.Table:
     run_row, run_start, run_size = whole, start[whole].astype(np.int64), counts[whole]
 
     if len(chosen) > 1:
-        every = np.concatenate([np.arange(words.first[k], words.first[k + 1] + 1) for k in chosen])
-        _, ids = np.unique(words.hashes, return_inverse=True)
+        every = np.concatenate([np.arange(first[k], first[k + 1] + 1) for k in chosen])
+        _, ids = np.unique(hashes, return_inverse=True)
         ends = np.cumsum(counts[chosen] + 1) - 1  # where the separators are
         symbols = np.append(ids, 0)[every] + 1
         symbols[ends] = 0
@@ -178,7 +161,7 @@ def remove_repeated_passages(docs: DataFrame, length: int = 50, id_col: str = "d
     id. Null texts have no words. Ids are unique integers, not null.
     """
     texts = docs.select(F.col(id_col).alias("doc"), F.col(text_col).alias("text"))
-    segments, hot = repeated_segments(texts, Unit(words=True, length=length, gram=max(1, length * 3 // 8)))
+    segments, hot = repeated_segments(texts, Unit(words=True, length=length, gram=max(1, length // 6)))
     runs = compare_by_key(segments, lambda table: _compare(table, length)).union(hot_runs(hot, "low < doc", length))
     schema = f"{id_col} {texts.schema[0].dataType.simpleString()}, kept string, n_words bigint, spans array<struct<start:int,end:int>>"
 
@@ -197,7 +180,7 @@ def remove_repeated_passages(docs: DataFrame, length: int = 50, id_col: str = "d
                  pa.array(spans, pa.list_(pa.struct([("start", pa.int32()), ("end", pa.int32())])))],
                 [id_col, "kept", "n_words", "spans"])
 
-    return texts.join(merge_runs(runs), "doc", "left").mapInArrow(cut, schema)
+    return attach_runs(texts, runs).mapInArrow(cut, schema)
 
 
 def documents_without_passages(spark: SparkSession, root: str) -> DataFrame:

@@ -5,8 +5,8 @@ grams inside a window the smallest is its key: equal windows have equal keys, an
 mostly share theirs, so a text falls into segments of windows with one key. A first pass counts the
 places of each key; the second sends only segments whose key occurs more than once, grouped by key.
 
-Keys that repeat are passed to the second pass as a bit filter of at most ``FILTER_BITS``. Where a very
-large corpus fills it, more segments travel than need to; results stay the same. Keys with more than
+Keys that repeat are passed to the second pass as a bit filter of bounded size. Where a very large corpus
+fills it, more segments travel than need to; results stay the same. Keys with more than
 ``HOT_SEGMENTS`` segments would overfill a task: their windows are compared one by one through hashes
 in a plain aggregation (``hot_windows``). There are at most ``HOT_KEYS`` such keys, as the bound rises
 with the corpus.
@@ -22,12 +22,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from civload.llm.words import BYTE_VALUES, find_words, power_tables, text_slices
+from civload.llm.filters import bit_filter, in_filter, split_by_ids
+from civload.llm.words import BYTE_VALUES, find_words, power_tables, scramble, text_slices
 
-FILTER_BITS = 1 << 28
 HOT_SEGMENTS = 20_000
 HOT_KEYS = 1 << 16
-CHUNK_BYTES = 4 << 20
+CHUNK_BYTES = 1 << 20
 
 SEGMENT = "key bigint, doc {id}, start int, piece binary"
 
@@ -79,7 +79,7 @@ def cut_segments(values: np.ndarray, first: np.ndarray, unit: Unit) -> tuple[np.
     moved[1:] |= inside[1:] != inside[:-1]
     moved[first[:-1][first[:-1] < windows]] = True
     at = np.flatnonzero(moved)
-    keys = grams[smallest[at] & np.uint64(0xFFFFFFFF)]
+    keys = scramble(grams[smallest[at] & np.uint64(0xFFFFFFFF)])  # the smallest hashes lie close together
     # A run of places with one key, as in periodic text, is one segment.
     new = np.ones(len(at), bool)
     new[1:] = (keys[1:] != keys[:-1]) | (inside[at[1:]] != inside[at[:-1]])
@@ -114,24 +114,6 @@ def _scan(docs: DataFrame, schema: str, unit: Unit, rows: Callable) -> DataFrame
     return docs.mapInArrow(work, schema)
 
 
-def _bit_filter(keys: DataFrame, count: int) -> np.ndarray:
-    """Bit array (as bytes) with a bit set for the leading bits of each key."""
-    bits = min(FILTER_BITS, 1 << max(10, (16 * count).bit_length()))
-    shift = 64 - (bits.bit_length() - 1)
-    place = F.shiftrightunsigned("key", shift)
-    words = keys.groupBy(F.shiftrightunsigned(place, 6).alias("w")).agg(
-        F.bit_or(F.expr("shiftleft(1L, cast(shiftrightunsigned(key, " + str(shift) + ") & 63 as int))")).alias("b"))
-    table = np.zeros(bits // 64, np.int64)
-    rows = words.toArrow()
-    table[rows["w"].to_numpy()] = rows["b"].to_numpy()
-    return table
-
-
-def _in_filter(table: np.ndarray, key: np.ndarray) -> np.ndarray:
-    place = (key >> np.uint64(64 - (len(table) * 64 - 1).bit_length())).astype(np.int64)
-    return (table[place >> 6] >> (place & 63)) & 1 == 1
-
-
 def repeated_segments(docs: DataFrame, unit: Unit) -> tuple[DataFrame, DataFrame]:
     """Segments whose key occurs again, of (id, text) rows: (segments to compare by key, hot windows).
 
@@ -149,12 +131,12 @@ def repeated_segments(docs: DataFrame, unit: Unit) -> tuple[DataFrame, DataFrame
     many, total = counted.agg(F.count(F.lit(1)), F.sum("segments")).first()
     limit = max(HOT_SEGMENTS, (total or 0) // HOT_KEYS)
     hot = np.array([r[0] for r in counted.filter(F.col("segments") > limit).select("key").collect()], np.int64)
-    shared = spark.sparkContext.broadcast((_bit_filter(counted, many), np.sort(hot.view(np.uint64))))
+    shared = spark.sparkContext.broadcast((bit_filter(counted, many), np.sort(hot.view(np.uint64))))
 
     def chosen(key: np.ndarray, hot_ones: bool) -> np.ndarray:
         table, hot = shared.value
         is_hot = np.isin(key, hot)
-        return np.flatnonzero(is_hot if hot_ones else _in_filter(table, key) & ~is_hot)
+        return np.flatnonzero(is_hot if hot_ones else in_filter(table, key) & ~is_hot)
 
     def pieces(ids, data, values, begin, end, first, owner, start, count, key, places):
         at = chosen(key, False)
@@ -221,9 +203,12 @@ def hot_runs(windows: DataFrame, repeated: str, length: int) -> DataFrame:
     return windows.join(seen, "window").filter(repeated).select("doc", "start", F.lit(length).alias("size"))
 
 
-def merge_runs(runs: DataFrame) -> DataFrame:
-    """(``doc``, ``runs``): the runs of each text, sorted."""
-    return runs.groupBy("doc").agg(F.sort_array(F.collect_list(F.struct("start", "size"))).alias("runs"))
+def attach_runs(texts: DataFrame, runs: DataFrame) -> DataFrame:
+    """Add to (``doc``, ``text``) the sorted ``runs`` of each text, null without any. Only texts that may
+    have runs are shuffled."""
+    merged = runs.groupBy("doc").agg(F.sort_array(F.collect_list(F.struct("start", "size"))).alias("runs")).checkpoint()
+    maybe, sure = split_by_ids(texts, "doc", merged.select("doc"))
+    return maybe.join(merged, "doc", "left").union(sure.withColumn("runs", F.lit(None).cast(merged.schema["runs"].dataType)))
 
 
 def joined_spans(runs: list[dict] | None) -> list[tuple[int, int]]:

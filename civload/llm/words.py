@@ -116,3 +116,13 @@ def ngrams(hashes: np.ndarray, n: int) -> np.ndarray:
     for k in range(n):
         said = said * np.uint64(_FACTOR) + hashes[k:k + count]
     return scramble(said)
+
+
+def word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """(hashes of the words of all texts, first word of each text and the end), slice by slice."""
+    hashes, counts = [np.zeros(0, np.uint64)], [np.zeros(1, np.int64)]
+    for _, data, offsets in text_slices(texts):
+        words = find_words(data, offsets)
+        hashes.append(words.hashes)
+        counts.append(np.diff(words.first))
+    return np.concatenate(hashes), np.cumsum(np.concatenate(counts))
