@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, LongType, StringType, StructField, StructType
+from pyspark.sql.types import ArrayType, StringType, StructField, StructType
 
 CORRUPT_FIELD = "_corrupt_record"
 
@@ -32,11 +32,15 @@ OFFICE_ITEM_ELEMENT = "return"
 FOUND_STATUS = "1"
 
 
-def record_struct(text_fields: list[str], numeric_fields: list[str] = ()) -> StructType:
-    return StructType(
-        [StructField(n, StringType()) for n in text_fields]
-        + [StructField(n, LongType()) for n in numeric_fields]
-    )
+def record_struct(fields: list[str]) -> StructType:
+    """Record fields, all read as text: text takes any JSON value, so one odd value never makes the
+    reader give up a whole body."""
+    return StructType([StructField(n, StringType()) for n in fields])
+
+
+def whole_number(value: Column) -> Column:
+    """Text of a whole number as a number; other text ('', '4.5', 'many') is NULL."""
+    return value.try_cast("bigint")
 
 
 def json_envelope_schema(list_field: str, record) -> StructType:
@@ -53,8 +57,11 @@ def json_envelope_schema(list_field: str, record) -> StructType:
 
 def parse_json_response(body: Column, schema: StructType) -> Column:
     """JSON text to the typed envelope. A number in statusCode is read as its text, so 1 gives '1'.
-    Bodies that are not a JSON object of this shape keep their text in the corrupt-record field."""
-    return F.from_json(body, schema, {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT_FIELD})
+    Bodies that are not a JSON object of this shape keep their text in the corrupt-record field; text
+    after the object, such as an error page, gives NULL, as the reader itself would not notice it."""
+    ends_as_object = F.rtrim(body, F.lit(" \t\r\n")).endswith("}")
+    return F.when(ends_as_object, F.from_json(body, schema, {
+        "mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT_FIELD, "allowSingleQuotes": "false"}))
 
 
 def envelope_is_corrupt(body: Column, envelope: Column) -> Column:

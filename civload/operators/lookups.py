@@ -1,8 +1,8 @@
 """Lookups against stored tables: foreign-key resolution and key membership.
 
-Dimension tables whose size is bounded (the course catalog does not grow) are broadcast after
-a row-count check; everything else is a shuffle join left to adaptive execution, which also
-splits skewed partitions such as the head office's or the most common course's.
+Spark chooses each join by the size in bytes of its sides: small lookups such as the course catalog
+are broadcast, larger ones shuffled, and adaptive execution splits skewed partitions such as the head
+office's or the most common course's.
 """
 
 from __future__ import annotations
@@ -12,15 +12,6 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Largest lookup broadcast to every task; above it the join shuffles.
-BROADCAST_MAX_ROWS = 1_000_000
-
-
-def broadcast_if_bounded(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """Broadcast hint only after checking the row count; larger tables stay shuffle joins."""
-    n = df.count()
-    return F.broadcast(df) if n <= max_rows else df
-
 
 def join_condition(left: DataFrame, right: DataFrame, pairs: Sequence[tuple[str, str]],
                    null_safe: bool = False) -> Column:
@@ -33,23 +24,21 @@ def join_condition(left: DataFrame, right: DataFrame, pairs: Sequence[tuple[str,
 
 def enrich_agency(employees: DataFrame, agencies: DataFrame, code_col: str = "kode_kantor") -> DataFrame:
     """Left join of records to the agency lookup (instansi_id, kode_kantor) by office code.
-    Records without an agency keep NULL; a code stored under two agencies gives two rows.
-    The lookup is broadcast when its row count is within bounds, so the head office's many
-    records never meet in one shuffle partition; otherwise adaptive execution splits the skew."""
-    lookup = broadcast_if_bounded(agencies.select("instansi_id", F.col("kode_kantor").alias("_agency_code")))
+    Records without an agency keep NULL; a code stored under two agencies gives two rows."""
+    lookup = agencies.select("instansi_id", F.col("kode_kantor").alias("_agency_code"))
     return employees.join(lookup, employees[code_col] == lookup["_agency_code"], "left").drop("_agency_code")
 
 
 def resolve_course(df: DataFrame, courses: DataFrame, name_col: str = "kursus") -> DataFrame:
     """Inner join of course names to the catalog (id -> diklat_id); unknown names drop, a name
     stored twice gives both ids."""
-    cat = broadcast_if_bounded(courses.select(F.col("id").alias("diklat_id"), F.col("kursus").alias("_course_name")))
+    cat = courses.select(F.col("id").alias("diklat_id"), F.col("kursus").alias("_course_name"))
     return df.join(cat, df[name_col] == cat["_course_name"], "inner").drop("_course_name")
 
 
 def sessions_with_course(sessions: DataFrame, courses: DataFrame) -> DataFrame:
     """Stored sessions plus the course name of their diklat_id (NULL when no course has it)."""
-    cat = broadcast_if_bounded(courses.select(F.col("id").alias("_course_id"), "kursus"))
+    cat = courses.select(F.col("id").alias("_course_id"), "kursus")
     return sessions.join(cat, sessions["diklat_id"] == cat["_course_id"], "left").drop("_course_id")
 
 
@@ -60,14 +49,11 @@ SESSION_MATCH = [("kursus", "kursus"), ("tanggal_mulai", "tanggal_mulai"),
 def match_sessions(records: DataFrame, sessions_named: DataFrame) -> DataFrame:
     """Inner join of records (kursus, tanggal_mulai, tanggal_selesai, tahun, lokasi) to stored
     sessions with course names; adds data_diklat_id. The course name must be equal (a session
-    whose course is missing never matches); dates, year and place treat NULL as equal to NULL.
-    The stored sessions are broadcast when their row count is within bounds, so a session with
-    very many participants never gathers in one shuffle partition; above it the join shuffles
-    and adaptive execution splits skewed partitions."""
-    s = broadcast_if_bounded(sessions_named.select(
+    whose course is missing never matches); dates, year and place treat NULL as equal to NULL."""
+    s = sessions_named.select(
         F.col("id").alias("data_diklat_id"),
         *[F.col(c).alias(f"_s_{c}") for _, c in SESSION_MATCH],
-    ))
+    )
     cond = None
     for lk, rk in SESSION_MATCH:
         term = records[lk] == s[f"_s_{rk}"] if lk == "kursus" else records[lk].eqNullSafe(s[f"_s_{rk}"])

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from civload import settings
 from civload.functions.dates import as_of_literal, is_bad_date_text, parse_timestamp_lenient, tenure_years
-from civload.functions.responses import EMPLOYEE_FIELDS
+from civload.functions.responses import EMPLOYEE_FIELDS, EMPLOYEE_LIST
 from civload.functions.text import blank_to_null, is_blank
 from civload.operators.cleaning import reject_reason, split_rejects
 from civload.operators.ids import assign_ids, max_id
@@ -26,7 +26,8 @@ from civload.operators.merge import CHANGE, classify_changes, last_per_key, upse
 from civload.plans import sql_parts as _S
 from civload.plans.records import clean_employee_source, employee_source
 from civload.session import new_work_dir
-from civload.sources.tables import read_table, require_columns, write_counted, write_snapshot
+from civload.sources.landing import require_record_fields
+from civload.sources.tables import read_table, write_counted, write_snapshot
 
 log = logging.getLogger(__name__)
 
@@ -81,9 +82,7 @@ def _with_load_columns(df: DataFrame, as_of: str, load_date: str) -> DataFrame:
 def accepted_and_rejected(spark: SparkSession, root: str,
                           current: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
     """Clean employee records split into (accepted, rejected with reject_reason)."""
-    clean = clean_employee_source(spark, root, current)
-    require_columns(clean, ["nip", "tmt_cpns", *DROPPED_FIELDS], "employee records")
-    return split_rejects(clean, _reject_rules())
+    return split_rejects(clean_employee_source(spark, root, current), _reject_rules())
 
 
 def incoming_from_clean(clean: DataFrame, as_of: str = settings.AS_OF,
@@ -100,9 +99,7 @@ def incoming_employees(spark: SparkSession, root: str, as_of: str = settings.AS_
                        load_date: str = settings.LOAD_DATE, current: DataFrame | None = None) -> DataFrame:
     """The rows the load applies: last accepted record per employee number by (seq, position),
     with status, load date and years of service (no agency yet). Column kode is the nip."""
-    clean = clean_employee_source(spark, root, current)
-    require_columns(clean, ["nip", "tmt_cpns", *DROPPED_FIELDS], "employee records")
-    return incoming_from_clean(clean, as_of, load_date)
+    return incoming_from_clean(clean_employee_source(spark, root, current), as_of, load_date)
 
 
 def incoming_with_agency(spark: SparkSession, root: str, as_of: str = settings.AS_OF,
@@ -158,11 +155,13 @@ def reject_employee_rows(spark: SparkSession, root: str) -> DataFrame:
 
 
 def prepare_employees(spark: SparkSession, root: str, as_of: str = settings.AS_OF,
-                      load_date: str = settings.LOAD_DATE) -> DataFrame:
+                      load_date: str = settings.LOAD_DATE, out_dir: str | None = None) -> DataFrame:
     """Current employee records shaped for the target, one row per record and matching agency,
-    without deduplication; records with an invalid hire date are left out (quarantined)."""
+    without deduplication; records with an invalid hire date go to a quarantine table instead,
+    ``rejects`` under ``out_dir``."""
+    require_record_fields(read_table(spark, root, "employee_responses"), EMPLOYEE_LIST, DROPPED_FIELDS)
     clean = clean_employee_source(spark, root)
-    require_columns(clean, DROPPED_FIELDS, "employee records")
+    write_snapshot(hire_date_rejects(spark, root), f"{out_dir or new_work_dir(spark, 'prepare_employees')}/rejects")
     bad = F.col("tmt_cpns").isNotNull() & parse_timestamp_lenient(F.col("tmt_cpns")).isNull()
     kept = _with_load_columns(clean.where(~bad), as_of, load_date)
     enriched = join_agency(kept, agency_lookup(spark, root))
@@ -273,8 +272,8 @@ def employee_sync(spark: SparkSession, root: str, as_of: str = settings.AS_OF,
     are written."""
     out_dir = out_dir or new_work_dir(spark, "employee_sync")
     stored = employees if employees is not None else read_table(spark, root, "employees")
+    require_record_fields(read_table(spark, root, "employee_responses"), EMPLOYEE_LIST, ["nip", *DROPPED_FIELDS])
     clean = clean_employee_source(spark, root)
-    require_columns(clean, ["nip", "tmt_cpns", *DROPPED_FIELDS], "employee records")
     # Parse the responses once; the quarantine and the incoming rows both read this table.
     clean = write_snapshot(clean.select("request_office", "page", "response_id", "seq", "pos", *EMPLOYEE_FIELDS),
                            f"{out_dir}/records")
@@ -324,7 +323,7 @@ def load_counts(spark: SparkSession, root: str) -> DataFrame:
     per_request = landing.groupBy("kode_kantor", "page").agg(
         F.max(F.when(F.col("http_status") == 200, 1).otherwise(0)).alias("answered"))
     parsed = parsed_employee_responses(spark, root)
-    found = parsed.select(envelope_is_found(F.col("body"), F.col("env")).alias("found"))
+    found = parsed.select(envelope_is_found(F.col("answer"), F.col("env")).alias("found"))
     request_counts = per_request.agg(
         F.count(F.lit(1)).alias("requests"),
         F.sum(1 - F.col("answered")).alias("failed"))

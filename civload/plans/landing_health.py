@@ -12,8 +12,7 @@ from civload.sources.tables import read_table
 
 
 def _status_rows(spark: SparkSession, root: str, table: str, source: str, schema, list_field: str) -> DataFrame:
-    rows = distinct_landing_rows(read_table(spark, root, table).select("response_id", "http_status", "body"))
-    parsed = rows.select("response_id", "http_status", "body",
+    parsed = read_table(spark, root, table).select("response_id", "http_status", "body",
                          R.parse_json_response(F.col("body"), schema).alias("env"))
     env, body, status = F.col("env"), F.col("body"), F.col("http_status")
     failed = status.isNull() | (status != 200)
@@ -23,9 +22,11 @@ def _status_rows(spark: SparkSession, root: str, table: str, source: str, schema
                .when(code == F.lit(R.FOUND_STATUS), "found").otherwise("not_found"))
     size = F.coalesce(F.size(env[list_field]), F.lit(0))
     n = F.when(failed | corrupt, F.lit(None).cast("int")).otherwise(F.when(size < 0, 0).otherwise(size))
-    return parsed.select(F.lit(source).alias("source"), "response_id", outcome.alias("outcome"),
-                         F.when(failed | corrupt, F.lit(None).cast("string")).otherwise(code).alias("status_code"),
-                         n.cast("int").alias("n_records"))
+    # Copies of a landing row go once the bodies are reduced to their outcome.
+    return distinct_landing_rows(parsed.select(
+        F.lit(source).alias("source"), "response_id", outcome.alias("outcome"),
+        F.when(failed | corrupt, F.lit(None).cast("string")).otherwise(code).alias("status_code"),
+        n.cast("int").alias("n_records")))
 
 
 def response_status(spark: SparkSession, root: str) -> DataFrame:
@@ -58,17 +59,16 @@ def current_training_responses(spark: SparkSession, root: str) -> DataFrame:
 
 def refetch_changes(spark: SparkSession, root: str) -> DataFrame:
     """Training requests answered (HTTP 200) more than once with differing bodies."""
-    ok = distinct_landing_rows(read_table(spark, root, "training_responses").where(F.col("http_status") == 200)
-                               .select(*TRAINING_REQUEST, "response_id", "seq", "body"))
+    ok = read_table(spark, root, "training_responses").where(F.col("http_status") == 200)
     parsed = ok.select(*TRAINING_REQUEST, "seq", "response_id", "body",
                        R.parse_json_response(F.col("body"), TRAINING_COUNT_SCHEMA).alias("env"))
     env = F.col("env")
     size = F.when(R.envelope_is_corrupt(F.col("body"), env), 0).otherwise(F.coalesce(F.size(env[R.TRAINING_LIST]), F.lit(0)))
-    rows = parsed.select(*TRAINING_REQUEST, "seq", "response_id", "body",
-                         F.when(size < 0, 0).otherwise(size).cast("int").alias("_n"))
+    rows = distinct_landing_rows(parsed.select(*TRAINING_REQUEST, "seq", "response_id", F.sha2("body", 256).alias("version"),
+                                               F.when(size < 0, 0).otherwise(size).cast("int").alias("_n")))
     per = rows.groupBy(*TRAINING_REQUEST).agg(
         F.count(F.lit(1)).alias("_rows"),
-        F.count_distinct("body").alias("n_versions"),
+        F.count_distinct("version").alias("n_versions"),
         F.min("seq").alias("first_seq"), F.max("seq").alias("last_seq"),
         F.min_by("_n", F.struct("seq", "response_id")).alias("n_records_first"),
         F.max_by("_n", F.struct("seq", "response_id")).alias("n_records_last"))

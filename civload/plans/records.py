@@ -8,7 +8,7 @@ a reject table with a reason instead of failing the run.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -43,14 +43,13 @@ def training_schema(fields: list[str] = R.TRAINING_FIELDS) -> StructType:
     """Training envelope schema reading only the given text fields of each record.
 
     The JSON reader skips undeclared fields without building values, so a job that uses two
-    fields parses far less per body. Dropping text fields never changes which bodies are
-    rejected or found: a text field takes any JSON value, while the numeric field, whose
-    wrong type marks a body corrupt, is always read."""
+    fields parses far less per body. The choice of fields never changes which bodies are
+    rejected or found, as text takes any JSON value. The hour count is always read."""
     unknown = sorted(set(fields) - set(R.TRAINING_FIELDS))
     if unknown:
         raise ValueError(f"not training record fields: {unknown}")
     keep = [f for f in R.TRAINING_FIELDS if f in set(fields)]
-    return R.json_envelope_schema(R.TRAINING_LIST, R.record_struct(keep, R.TRAINING_NUMERIC_FIELDS))
+    return R.json_envelope_schema(R.TRAINING_LIST, R.record_struct([*keep, *R.TRAINING_NUMERIC_FIELDS]))
 
 
 TRAINING_SCHEMA = training_schema()
@@ -62,16 +61,20 @@ OFFICE_SCHEMA = R.soap_envelope_schema()
 PARSE_COLUMNS = ["response_id", "seq", "http_status", "body"]
 
 
+def _parsed(landing: DataFrame, keys: list[str], envelope: Column) -> DataFrame:
+    """Landing rows with their parsed envelope instead of the body, so that choosing the current
+    response shuffles only what was parsed. ``answer`` is NULL where there was no body."""
+    return landing.select(*keys, "response_id", "seq", "http_status",
+                          F.when(F.col("body").isNotNull(), F.lit("")).alias("answer"), envelope.alias("env"))
+
+
 # ---------------------------------------------------------------- offices (SOAP)
 
 def parsed_office_responses(spark: SparkSession, root: str) -> DataFrame:
     """Current office response per unit with its parsed envelope."""
     landing = read_landing(spark, root, "office_responses").select(*PARSE_COLUMNS, *OFFICE_REQUEST)
-    cur = current_responses(landing, OFFICE_REQUEST)
-    return cur.select(
-        F.col("kode_unit").alias("request_unit"), "response_id", "seq", "body",
-        R.parse_soap_response(F.col("body"), OFFICE_SCHEMA).alias("env"),
-    )
+    parsed = _parsed(landing, OFFICE_REQUEST, R.parse_soap_response(F.col("body"), OFFICE_SCHEMA))
+    return current_responses(parsed, OFFICE_REQUEST).withColumnRenamed("kode_unit", "request_unit")
 
 
 def _office_items_col():
@@ -89,7 +92,7 @@ def office_rejects(spark: SparkSession, root: str) -> DataFrame:
     parsed = parsed_office_responses(spark, root)
     env = F.col("env")
     reason = (
-        F.when(F.col("body").isNull(), "empty_body")
+        F.when(F.col("answer").isNull(), "empty_body")
         .when(env.isNull() | env[R.CORRUPT_FIELD].isNotNull(), "not_xml")
         .when(env["Body"].isNull(), "not_soap_envelope")
     )
@@ -112,20 +115,16 @@ def listed_offices(spark: SparkSession, root: str) -> DataFrame:
 
 # ---------------------------------------------------------------- JSON record lists
 
-def _parsed(cur: DataFrame, keys: list[str], schema) -> DataFrame:
-    return cur.select(*keys, "response_id", "seq", "body",
-                      R.parse_json_response(F.col("body"), schema).alias("env"))
-
-
 def _records(parsed: DataFrame, keys: list[str], list_field: str) -> DataFrame:
-    body, env = F.col("body"), F.col("env")
+    body, env = F.col("answer"), F.col("env")
     found_list = F.when(R.envelope_is_found(body, env), env[list_field])
     return parsed.select(*keys, "response_id", "seq", F.posexplode(found_list).alias("pos", "_rec")) \
-        .select(*keys, "response_id", "seq", F.col("pos").cast("int").alias("pos"), "_rec.*")
+        .select(*keys, "response_id", "seq", F.col("pos").cast("int").alias("pos"), "_rec.*") \
+        .withColumns({f: R.whole_number(F.col(f)) for f in R.TRAINING_NUMERIC_FIELDS if list_field == R.TRAINING_LIST})
 
 
 def _json_rejects(parsed: DataFrame, keys: list[str]) -> DataFrame:
-    body, env = F.col("body"), F.col("env")
+    body, env = F.col("answer"), F.col("env")
     reason = (
         F.when(body.isNull(), "empty_body")
         .when(env.isNull() | env[R.CORRUPT_FIELD].isNotNull(), "not_json")
@@ -137,9 +136,11 @@ def _json_rejects(parsed: DataFrame, keys: list[str]) -> DataFrame:
 
 def parsed_employee_responses(spark: SparkSession, root: str, current: DataFrame | None = None) -> DataFrame:
     """Current employee responses (or the given ones) with their parsed envelope."""
-    cur = current if current is not None else current_responses(
-        read_landing(spark, root, "employee_responses").select(*PARSE_COLUMNS, *EMPLOYEE_REQUEST), EMPLOYEE_REQUEST)
-    return _parsed(cur, EMPLOYEE_REQUEST, EMPLOYEE_SCHEMA)
+    envelope = R.parse_json_response(F.col("body"), EMPLOYEE_SCHEMA)
+    if current is not None:
+        return _parsed(current.withColumn("http_status", F.lit(200)), EMPLOYEE_REQUEST, envelope)
+    landing = read_landing(spark, root, "employee_responses").select(*PARSE_COLUMNS, *EMPLOYEE_REQUEST)
+    return current_responses(_parsed(landing, EMPLOYEE_REQUEST, envelope), EMPLOYEE_REQUEST)
 
 
 def employee_source(spark: SparkSession, root: str, current: DataFrame | None = None) -> DataFrame:
@@ -168,10 +169,10 @@ def clean_employee_source(spark: SparkSession, root: str, current: DataFrame | N
 def parsed_training_responses(spark: SparkSession, root: str,
                               fields: list[str] = R.TRAINING_FIELDS) -> DataFrame:
     """Current training responses with their envelope parsed for the given record fields."""
-    cur = current_responses(read_landing(spark, root, "training_responses").select(*PARSE_COLUMNS, *TRAINING_REQUEST),
-                            TRAINING_REQUEST)
-    return _parsed(cur.withColumnRenamed("kode_kantor", "request_office").withColumnRenamed("nip", "request_nip"),
-                   ["request_office", "request_nip"], training_schema(fields))
+    landing = read_landing(spark, root, "training_responses").select(*PARSE_COLUMNS, *TRAINING_REQUEST)
+    parsed = _parsed(landing, TRAINING_REQUEST, R.parse_json_response(F.col("body"), training_schema(fields)))
+    return current_responses(parsed, TRAINING_REQUEST) \
+        .withColumnRenamed("kode_kantor", "request_office").withColumnRenamed("nip", "request_nip")
 
 
 def training_source(spark: SparkSession, root: str, fields: list[str] = R.TRAINING_FIELDS) -> DataFrame:

@@ -9,14 +9,20 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import MapType, StringType
 
 from civload import settings
-from civload.functions.responses import TRAINING_FIELDS, TRAINING_NUMERIC_FIELDS
-from civload.functions.text import is_blank
+from civload.functions.responses import (
+    EMPLOYEE_LIST, TRAINING_FIELDS, TRAINING_LIST, TRAINING_NUMERIC_FIELDS, envelope_is_found, json_envelope_schema,
+    parse_json_response,
+)
+from civload.functions.text import blank_to_null, is_blank
 from civload.plans import sql_parts as _S
 from civload.plans.employees import incoming_with_agency, incoming_employees
 from civload.plans.training import normalized_training
-from civload.plans.records import training_source
+from civload.plans.records import employee_schema, training_source
+from civload.sources.landing import TRAINING_REQUEST, current_responses
+from civload.sources.tables import read_table
 
 # Remark text that means "no certificate".
 NO_CERTIFICATE = "-"
@@ -105,28 +111,22 @@ def record_field_presence(spark: SparkSession, root: str) -> DataFrame:
     """For every field name seen in any training record: records without it, with JSON null,
     with blank text and filled. Bodies are parsed once, with the records as maps so unknown
     field names are seen too."""
-    from pyspark.sql.types import MapType, StringType
-    from civload.functions.responses import (
-        TRAINING_LIST, envelope_is_found, json_envelope_schema, parse_json_response,
-    )
-    from civload.sources.landing import TRAINING_REQUEST, current_responses
-    from civload.sources.tables import read_table
-    landing = read_table(spark, root, "training_responses").select(
-        *TRAINING_REQUEST, "response_id", "seq", "http_status", "body")
-    cur = current_responses(landing, TRAINING_REQUEST)
     schema = json_envelope_schema(TRAINING_LIST, MapType(StringType(), StringType()))
-    parsed = cur.select("body", parse_json_response(F.col("body"), schema).alias("env"))
-    found_list = F.when(envelope_is_found(F.col("body"), F.col("env")), F.col("env")[TRAINING_LIST])
-    records = parsed.select(F.explode(found_list).alias("rec"))
-    n_records = records.count()  # one scalar reaches the driver
-    entries = records.select(F.explode("rec").alias("field", "value"))
+    landing = read_table(spark, root, "training_responses").select(
+        *TRAINING_REQUEST, "response_id", "seq", "http_status", parse_json_response(F.col("body"), schema).alias("env"))
+    found_list = F.when(envelope_is_found(F.lit(""), F.col("env")), F.col("env")[TRAINING_LIST])
+    records = current_responses(landing, TRAINING_REQUEST).select(F.explode(found_list).alias("rec"))
+    # One more entry for each record counts them in the same aggregate.
+    every = F.array(F.struct(F.lit(None).cast("string").alias("key"), F.lit("").alias("value")))
+    entries = records.select(F.inline(F.concat(F.map_entries("rec"), every)).alias("field", "value"))
     per_field = entries.groupBy("field").agg(
         F.count(F.lit(1)).alias("n_present"),
         F.sum(F.when(F.col("value").isNull(), 1).otherwise(0)).alias("n_null"),
         F.sum(F.when(is_blank(F.col("value")), 1).otherwise(0)).alias("n_blank"))
-    return per_field.select(
-        "field",
-        (F.lit(n_records) - F.col("n_present")).cast("bigint").alias("n_absent"),
+    # One row for each field name, so a single window is small.
+    total = F.max(F.when(F.col("field").isNull(), F.col("n_present"))).over(Window.partitionBy())
+    return per_field.withColumn("n_records", total).where("field is not null").select(
+        "field", (F.col("n_records") - F.col("n_present")).cast("bigint").alias("n_absent"),
         F.col("n_null").cast("bigint"), F.col("n_blank").cast("bigint"),
         (F.col("n_present") - F.col("n_null") - F.col("n_blank")).cast("bigint").alias("n_filled"))
 
@@ -175,10 +175,11 @@ def approx_tenure_median(spark: SparkSession, root: str, as_of: str = settings.A
 
 def training_hours_per_agency(spark: SparkSession, root: str, as_of: str = settings.AS_OF) -> DataFrame:
     """Training volume per agency and start year: records, records carrying lesson hours
-    (jam_pelajaran), and their total. Records join the incoming employees by number; an office
+    (jam_pelajaran), and their total. Exact copies of a record count once. Records join the incoming employees by number; an office
     stored under two agencies counts for the smaller id, no agency is its own group."""
     emp = incoming_with_agency(spark, root, as_of).select(F.col("kode").alias("nip"), "instansi_id")
-    recs = normalized_training(spark, root, ["nip"]).where(F.col("nip").isNotNull()) \
+    recs = normalized_training(spark, root).where(F.col("nip").isNotNull()) \
+        .select(*TRAINING_FIELDS, "kursus_raw", "start", "jam_pelajaran").distinct() \
         .select("nip", F.year("start").alias("year"), "jam_pelajaran")
     joined = recs.join(emp, ["nip"], "inner")
     return joined.groupBy("instansi_id", F.col("year").cast("int").alias("year")).agg(
@@ -188,32 +189,25 @@ def training_hours_per_agency(spark: SparkSession, root: str, as_of: str = setti
 
 
 def employee_office_moves(spark: SparkSession, root: str) -> DataFrame:
-    """Employees whose own office code changed between successful employee fetches, in fetch
-    order: first and last office, number of distinct offices, and the seq of the last change.
-    Uses every HTTP 200 landing row (copies once), not only current responses."""
-    from civload.plans.records import _records, employee_schema
-    from civload.functions.responses import EMPLOYEE_LIST, parse_json_response
-    from civload.sources.landing import distinct_landing_rows
-    from civload.sources.tables import read_table
-    from civload.functions.text import blank_to_null
-    rows = distinct_landing_rows(read_table(spark, root, "employee_responses")
-                                 .where(F.col("http_status") == 200)
-                                 .select("response_id", "kode_kantor", "page", "seq", "body"))
-    parsed = rows.select(F.col("kode_kantor").alias("request_office"), "page", "response_id", "seq", "body",
-                         parse_json_response(F.col("body"), employee_schema(["nip", "kode_kantor"])).alias("env"))
-    recs = _records(parsed, ["request_office", "page"], EMPLOYEE_LIST).select(
-        blank_to_null(F.col("nip")).alias("nip"), blank_to_null(F.col("kode_kantor")).alias("office"), "seq", "pos")
-    recs = recs.where(F.col("nip").isNotNull() & F.col("office").isNotNull())
-    # One row per (nip, seq): the office an employee had in one fetch.
-    per_fetch = recs.groupBy("nip", "seq").agg(F.max_by("office", F.col("pos")).alias("office"))
-    changes = per_fetch.withColumn("_prev", F.lag("office").over(Window.partitionBy("nip").orderBy("seq"))) \
-        .withColumn("_moved", F.col("_prev").isNotNull() & (F.col("_prev") != F.col("office")))
-    out = changes.groupBy("nip").agg(
-        F.min_by("office", "seq").alias("first_office"),
-        F.max_by("office", "seq").alias("last_office"),
-        F.count_distinct("office").alias("n_offices"),
-        F.max(F.when(F.col("_moved"), F.col("seq"))).alias("last_move_seq"))
-    return out.where(F.col("last_move_seq").isNotNull())
+    """Employees who left one office and joined another between the first and the current successful
+    answer to each employee request: the offices left and those joined. Someone listed in two offices
+    all along has not moved."""
+    landing = read_table(spark, root, "employee_responses").where(F.col("http_status") == 200)
+    envelope = parse_json_response(F.col("body"), employee_schema(["nip", "kode_kantor"]))
+    answers = landing.select("kode_kantor", "page", "seq", "response_id", envelope.alias("env")).withColumn(
+        "records", F.when(envelope_is_found(F.lit(""), F.col("env")), F.col("env")[EMPLOYEE_LIST]))
+    order = F.struct("seq", "response_id")
+    rounds = answers.groupBy("kode_kantor", "page").agg(
+        F.min_by(F.struct("records"), order)["records"].alias("first"), F.max_by(F.struct("records"), order)["records"].alias("now"))
+    listed = rounds.select(F.explode("first").alias("r"), F.lit(True).alias("before")).union(
+        rounds.select(F.explode("now"), F.lit(False)))
+    offices = listed.select("before", blank_to_null(F.col("r.nip")).alias("nip"),
+                            blank_to_null(F.col("r.kode_kantor")).alias("office")).where("nip is not null and office is not null")
+    per_employee = offices.groupBy("nip").agg(F.collect_set(F.when(F.col("before"), F.col("office"))).alias("a"),
+                                              F.collect_set(F.when(~F.col("before"), F.col("office"))).alias("b"))
+    return per_employee.select("nip", F.array_sort(F.array_except("a", "b")).alias("left_offices"),
+                               F.array_sort(F.array_except("b", "a")).alias("joined_offices")) \
+        .where((F.size("left_offices") > 0) & (F.size("joined_offices") > 0))
 
 
 def training_coverage_by_rank(spark: SparkSession, root: str, as_of: str = settings.AS_OF,
@@ -301,23 +295,24 @@ TRAINING_HOURS_PER_AGENCY_SQL = f"""WITH {_S.INCOMING_EMPLOYEES_SQL}, {_T},
 emp AS (SELECT l.nip, (SELECT min(id) FROM agencies a WHERE a.kode = l.kode_kantor) AS instansi_id FROM emp_last l)
 SELECT e.instansi_id, CAST(year(n.s) AS INTEGER) AS year, count(*) AS n_records,
        count(n.jam_pelajaran) AS n_with_hours, CAST(coalesce(sum(n.jam_pelajaran), 0) AS BIGINT) AS total_hours
-FROM tr_norm n JOIN emp e ON e.nip = n.nip WHERE n.nip IS NOT NULL GROUP BY ALL"""
+FROM (SELECT DISTINCT {', '.join(TRAINING_FIELDS)}, s, jam_pelajaran FROM tr_norm) n
+JOIN emp e ON e.nip = n.nip WHERE n.nip IS NOT NULL GROUP BY ALL"""
 
 EMPLOYEE_OFFICE_MOVES_SQL = f"""WITH ok AS (
-  SELECT DISTINCT ON (response_id) response_id, kode_kantor AS request_office, page, seq,
+  SELECT DISTINCT ON (response_id) response_id, kode_kantor, page, seq,
          CASE WHEN json_valid(body) THEN body::JSON END AS j
   FROM employee_responses WHERE http_status = 200),
-lists AS (SELECT seq, CAST(j->'$.dataPegawaiPerKantor' AS JSON[]) AS l FROM ok
+ends AS (SELECT j, true AS before FROM ok QUALIFY row_number() OVER (PARTITION BY kode_kantor, page ORDER BY seq, response_id) = 1
+  UNION ALL
+  SELECT j, false FROM ok QUALIFY row_number() OVER (PARTITION BY kode_kantor, page ORDER BY seq DESC, response_id DESC) = 1),
+items AS (SELECT before, unnest(CAST(j->'$.dataPegawaiPerKantor' AS JSON[])) AS r FROM ends
   WHERE json_type(j) = 'OBJECT' AND json_type(j, '$.status') = 'OBJECT' AND j->>'$.status.statusCode' = '1'),
-items AS (SELECT seq, CAST(generate_subscripts(l, 1) - 1 AS INTEGER) AS pos, unnest(l) AS r FROM lists),
-recs AS (SELECT {_S.nb("r->>'nip'")} AS nip, {_S.nb("r->>'kode_kantor'")} AS office, seq, pos FROM items),
-per_fetch AS (SELECT nip, seq, arg_max(office, pos) AS office FROM recs
-  WHERE nip IS NOT NULL AND office IS NOT NULL GROUP BY nip, seq),
-ch AS (SELECT *, lag(office) OVER (PARTITION BY nip ORDER BY seq) AS prev FROM per_fetch)
-SELECT nip, arg_min(office, seq) AS first_office, arg_max(office, seq) AS last_office,
-       count(DISTINCT office) AS n_offices,
-       max(CASE WHEN prev IS NOT NULL AND prev <> office THEN seq END) AS last_move_seq
-FROM ch GROUP BY nip HAVING max(CASE WHEN prev IS NOT NULL AND prev <> office THEN seq END) IS NOT NULL"""
+recs AS (SELECT DISTINCT before, {_S.nb("r->>'nip'")} AS nip, {_S.nb("r->>'kode_kantor'")} AS office FROM items),
+gone AS (SELECT nip, list(office ORDER BY office) AS left_offices FROM recs a WHERE before AND nip IS NOT NULL AND office IS NOT NULL
+  AND NOT EXISTS (SELECT 1 FROM recs b WHERE NOT b.before AND b.nip = a.nip AND b.office = a.office) GROUP BY nip),
+come AS (SELECT nip, list(office ORDER BY office) AS joined_offices FROM recs a WHERE NOT before AND nip IS NOT NULL AND office IS NOT NULL
+  AND NOT EXISTS (SELECT 1 FROM recs b WHERE b.before AND b.nip = a.nip AND b.office = a.office) GROUP BY nip)
+SELECT nip, left_offices, joined_offices FROM gone JOIN come USING (nip)"""
 
 RECORD_FIELD_PRESENCE_SQL = f"""WITH {_T},
 kv AS (SELECT f AS field, json_type(r, '$."' || f || '"') AS ty, json_extract_string(r, '$."' || f || '"') AS v

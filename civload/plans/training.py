@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from civload import settings
 from civload.functions.dates import duration_days, parse_timestamp_lenient
-from civload.functions.responses import TRAINING_FIELDS, TRAINING_NUMERIC_FIELDS
+from civload.functions.responses import TRAINING_FIELDS, TRAINING_LIST, TRAINING_NUMERIC_FIELDS
 from civload.functions.text import blank_to_null_columns, strip_leading_digits
 from civload.operators.ids import assign_ids, max_id
 from civload.operators.lookups import (
@@ -27,7 +27,8 @@ from civload.operators.merge import CHANGE, insert_if_absent, update_matched, up
 from civload.plans import sql_parts as _S
 from civload.plans.records import clean_training_source, training_source
 from civload.session import new_work_dir
-from civload.sources.tables import read_table, require_columns, write_counted, write_snapshot
+from civload.sources.landing import require_record_fields
+from civload.sources.tables import read_table, write_counted, write_snapshot
 
 log = logging.getLogger(__name__)
 
@@ -108,8 +109,8 @@ def merge_sessions(incoming: DataFrame, stored: DataFrame) -> tuple[DataFrame, D
 def clean_training(spark: SparkSession, root: str) -> DataFrame:
     """Drop exact duplicate records (all fields, NULL equal), then blank text to NULL and drop
     the group and sector fields; equal rows may remain afterwards."""
+    require_record_fields(read_table(spark, root, "training_responses"), TRAINING_LIST, ["kelompok", "sektor"])
     recs = training_source(spark, root)
-    require_columns(recs, ["kelompok", "sektor"], "training records")
     fields = [*TRAINING_FIELDS, *TRAINING_NUMERIC_FIELDS]
     deduped = recs.select(*fields).distinct()
     cleaned = blank_to_null_columns(deduped, TRAINING_FIELDS).drop("kelompok", "sektor")
@@ -229,10 +230,10 @@ def insert_new_courses(spark: SparkSession, root: str, label: str = settings.SOU
 # ---------------------------------------------------------------- the loads
 
 def course_merge(spark: SparkSession, root: str, label: str = settings.SOURCE_LABEL,
-                 names: DataFrame | None = None):
+                 names: DataFrame | None = None, courses: DataFrame | None = None):
     """(new catalog state, inserted rows, matched names) without writing anything; ``names``
     (distinct stripped names) defaults to those of the current records."""
-    courses = read_table(spark, root, "courses").select(*COURSE_COLUMNS)
+    courses = (courses if courses is not None else read_table(spark, root, "courses")).select(*COURSE_COLUMNS)
     catalog = (names if names is not None else course_names(spark, root)) \
         .select("kursus", F.lit(label).alias("sumber_data"))
     return insert_if_absent(catalog, courses, ["kursus"])
@@ -245,26 +246,28 @@ def course_sync(spark: SparkSession, root: str, label: str = settings.SOURCE_LAB
 
 
 def _course_sync(spark: SparkSession, root: str, label: str, out_dir: str | None,
-                 names: DataFrame | None = None) -> tuple[DataFrame, dict]:
+                 names: DataFrame | None = None, courses: DataFrame | None = None) -> tuple[DataFrame, dict]:
     out_dir = out_dir or new_work_dir(spark, "course_sync")
-    state, _, _ = course_merge(spark, root, label, names)
+    state, _, _ = course_merge(spark, root, label, names, courses)
     result, counts = write_counted(state, f"{out_dir}/courses", CHANGE, ("insert", "unchanged"))
     log.info("courses: %d added, %d names already stored and left unchanged", counts["insert"], counts["unchanged"])
     return result, counts
 
 
-def training_sync(spark: SparkSession, root: str, label: str = settings.SOURCE_LABEL,
-                  out_dir: str | None = None) -> DataFrame:
+def training_sync(spark: SparkSession, root: str, label: str = settings.SOURCE_LABEL, out_dir: str | None = None,
+                  courses: DataFrame | None = None, sessions: DataFrame | None = None) -> DataFrame:
     """The whole training load: merge new courses first, then upsert sessions against the new
-    catalog. Writes both snapshots and a count table; returns the new sessions table."""
+    catalog. Writes both snapshots and a count table; returns the new sessions table. ``courses``
+    and ``sessions`` are the stored tables, those under ``root`` by default."""
     out_dir = out_dir or new_work_dir(spark, "training_sync")
     # Parse the responses once: the course names and the sessions both come from this table.
     recs = write_snapshot(
         normalized_training(spark, root, SESSION_FIELDS).where(F.col("kursus").isNotNull()).select(
             "kursus", "tanggal_mulai", "tanggal_selesai", "tahun", "lokasi", "lama_pelatihan").distinct(),
         f"{out_dir}/session_records")
-    courses, course_counts = _course_sync(spark, root, label, out_dir, names=recs.select("kursus").distinct())
-    stored = read_table(spark, root, "course_sessions").select(*SESSION_COLUMNS)
+    courses, course_counts = _course_sync(spark, root, label, out_dir, names=recs.select("kursus").distinct(),
+                                          courses=courses)
+    stored = (sessions if sessions is not None else read_table(spark, root, "course_sessions")).select(*SESSION_COLUMNS)
     incoming = write_snapshot(incoming_sessions(recs, courses), f"{out_dir}/incoming_sessions")
     state, _, _ = merge_sessions(incoming, stored)
     sessions, session_counts = write_counted(state, f"{out_dir}/course_sessions", CHANGE, ("insert", "update"))
@@ -309,11 +312,14 @@ def update_courses_matched(spark: SparkSession, root: str, label: str = settings
     return update_matched(course_catalog(spark, root, label), courses, "kursus", "kursus", ["sumber_data"])
 
 
-def participant_links(spark: SparkSession, root: str, load_date: str = settings.LOAD_DATE) -> DataFrame:
-    """Distinct (pegawai_id, data_diklat_id, last_updated, status, sertifikat_kompetensi)."""
+def participant_links(spark: SparkSession, root: str, load_date: str = settings.LOAD_DATE,
+                      tables: dict[str, DataFrame] | None = None) -> DataFrame:
+    """Distinct (pegawai_id, data_diklat_id, last_updated, status, sertifikat_kompetensi). ``tables``
+    may give ``employees``, ``courses`` and ``course_sessions``; others are read from ``root``."""
+    stored = {name: read_table(spark, root, name) for name in ("employees", "courses", "course_sessions")} | (tables or {})
     recs = normalized_training(spark, root, [*SESSION_FIELDS, "nip", "keterangan"])
-    matched = join_sessions(recs, _named_sessions(spark, root))
-    emp = read_table(spark, root, "employees").select(F.col("id").alias("pegawai_id"), F.col("kode").alias("_k")) \
+    matched = join_sessions(recs, join_course_name(stored["course_sessions"], stored["courses"]))
+    emp = stored["employees"].select(F.col("id").alias("pegawai_id"), F.col("kode").alias("_k")) \
         .where(F.col("_k").isNotNull())
     linked = matched.join(emp, matched["nip"] == emp["_k"], "inner")
     return linked.select("pegawai_id", "data_diklat_id", F.lit(load_date).cast("date").alias("last_updated"),
@@ -322,10 +328,10 @@ def participant_links(spark: SparkSession, root: str, load_date: str = settings.
 
 
 def participant_sync(spark: SparkSession, root: str, load_date: str = settings.LOAD_DATE,
-                     out_dir: str | None = None) -> DataFrame:
+                     out_dir: str | None = None, tables: dict[str, DataFrame] | None = None) -> DataFrame:
     """Participant linking; writes the participants table and returns it."""
     out_dir = out_dir or new_work_dir(spark, "participant_sync")
-    return write_snapshot(participant_links(spark, root, load_date), f"{out_dir}/participants")
+    return write_snapshot(participant_links(spark, root, load_date, tables), f"{out_dir}/participants")
 
 
 def session_participants(spark: SparkSession, root: str) -> DataFrame:

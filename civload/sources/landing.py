@@ -7,7 +7,9 @@ several times; its *current* response is the successful (HTTP 200) row with the
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from civload.sources.tables import read_table
@@ -45,6 +47,22 @@ def current_responses(landing: DataFrame, request_keys: list[str]) -> DataFrame:
     )
 
 
+def require_record_fields(landing: DataFrame, list_field: str, required: list[str]) -> None:
+    """Fail when the successful responses hold records but a required field occurs in none of them, even
+    if the load would only drop it: the service has then changed its format.
+
+    Usually the first bodies read have every field and settle it; only otherwise all are searched.
+    """
+    ok = landing.where((F.col("http_status") == 200) & F.col("body").rlike(f'"{list_field}"\\s*:\\s*\\[\\s*\\{{'))
+    present = {f: F.col("body").rlike(f'"{f}"\\s*:') for f in required}
+    if not ok.where(reduce(Column.__and__, present.values())).select("http_status").isEmpty():
+        return
+    seen = ok.agg(*[F.max(c).alias(f) for f, c in present.items()]).first().asDict()
+    missing = [f for f, found in seen.items() if found is False]
+    if missing:
+        raise ValueError(f"records in {list_field} lack required fields: {', '.join(missing)}")
+
+
 def latest_rows(landing: DataFrame, request_keys: list[str]) -> DataFrame:
     """Per request, its landing row with the highest seq, successful or not."""
     cols = [c for c in landing.columns if c not in request_keys]

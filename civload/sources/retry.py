@@ -26,7 +26,8 @@ def retry_until_done(landing: DataFrame, key_cols: Sequence[str], transport_fact
     its outcome: 'answered' (HTTP 200), 'failed' (another final status) or 'given_up'."""
     spark = landing.sparkSession
     keys = list(key_cols)
-    state = distinct_landing_rows(landing).withColumn("round", F.lit(0))
+    kept = [*keys, "response_id", "seq", "http_status", "attempts", "error"]
+    state = distinct_landing_rows(landing.select(*kept)).withColumn("round", F.lit(0))
     for rnd in range(1, max_rounds + 1):
         todo = latest_rows(state, keys).where(_needs_retry(policy)).select(*keys)
         if todo.isEmpty():
@@ -36,7 +37,7 @@ def retry_until_done(landing: DataFrame, key_cols: Sequence[str], transport_fact
         top = state.agg(F.max("seq"), F.max("response_id")).first()
         fetched = fetch_to_landing(todo, keys, transport_factory, f"{out_dir}/round={rnd}", policy,
                                    seq_start=int(top[0] or 0), response_id_start=int(top[1] or 0) + 1)
-        state = state.unionByName(fetched.withColumn("round", F.lit(rnd)), allowMissingColumns=True)
+        state = state.unionByName(fetched.select(*kept).withColumn("round", F.lit(rnd)))
     last = latest_rows(state, keys)
     status = F.col("http_status")
     outcome = F.when(status == 200, "answered").when(_needs_retry(policy), "given_up").otherwise("failed")

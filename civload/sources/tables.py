@@ -30,13 +30,6 @@ def write_snapshot(df: DataFrame, path: str) -> DataFrame:
     return df.sparkSession.read.parquet(path)
 
 
-def require_columns(df: DataFrame, required: list[str], what: str) -> None:
-    """Fail early when the source lacks columns the load relies on, even if it only drops them."""
-    missing = [c for c in required if c not in df.columns]
-    if missing:
-        raise ValueError(f"{what} lacks required columns: {', '.join(missing)}")
-
-
 def write_counted(df: DataFrame, path: str, label_col: str | None = None,
                   labels: tuple[str, ...] = ()) -> tuple[DataFrame, dict[str, int]]:
     """Write a snapshot and count its rows, and rows per label of ``label_col`` (which is not

@@ -59,7 +59,7 @@ def test_column_operators(spark):
 
 
 def test_narrow_training_schema_keeps_outcomes(spark):
-    # Made-up bodies: text fields holding objects, numbers and lists, a wrong-typed hour count,
+    # Made-up bodies: text fields holding objects, numbers and lists, an hour count that is no number,
     # a record that is not an object, truncated JSON and a body without a status.
     bodies = [
         '{"status": {"statusCode": "1"}, "diklatPerPegawaiPerKantor": [{"nip": "7", "kursus": "1 A", "jam_pelajaran": 4}]}',
