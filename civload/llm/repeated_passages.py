@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from civload.llm.segments import Unit, attach_runs, compare_by_key, hot_runs, joined_spans, repeated_segments
 from civload.llm.suffixes import suffix_order
-from civload.llm.words import find_words, scramble
+from civload.llm.words import scramble, word_hashes
 from civload.sources.tables import read_table
 
 
@@ -102,12 +102,8 @@ def _compare(table: pa.Table, length: int) -> pa.Table:
     """Runs of words in the segments of some keys that a smaller document also has."""
     docs, numbers = np.unique(table["doc"].to_numpy(), return_inverse=True)
     start = table["start"].to_numpy()
-    raw = table["piece"].combine_chunks()
-    raw = raw if isinstance(raw, pa.Array) else pa.concat_arrays(raw.chunks)
-    pieces = raw.to_pylist()
-    sizes = np.array([len(p) for p in pieces])
-    words = find_words(np.frombuffer(b"".join(pieces), np.uint8), np.append(0, np.cumsum(sizes)))
-    hashes, first = words.hashes, words.first
+    pieces = table["piece"].combine_chunks()
+    hashes, first = word_hashes(pieces if isinstance(pieces, pa.Array) else pa.concat_arrays(pieces.chunks))
     counts = np.diff(first)
 
     # Segments with equal words are indexed once, for the smallest document that has them.
@@ -130,7 +126,7 @@ def _compare(table: pa.Table, length: int) -> pa.Table:
         symbols = np.append(ids, 0)[every] + 1
         symbols[ends] = 0
         owner = np.repeat(np.arange(len(chosen)), counts[chosen] + 1)
-        index = PassageIndex(symbols, numbers[chosen][owner])
+        index = PassageIndex(symbols, numbers[chosen][owner].astype(np.int32))
         windows = np.repeat(chosen, counts[chosen] - length + 1)
         nth = np.arange(len(windows)) - np.repeat(np.cumsum(counts[chosen] - length + 1) - (counts[chosen] - length + 1),
                                                   counts[chosen] - length + 1)
