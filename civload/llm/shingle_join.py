@@ -10,7 +10,8 @@ documents that can link at all:
    or through others, form a block. This only needs a hash for each part.
 3. Each block multiplies its incidence matrix in column tiles, accumulates the overlap counts and drops
    the pairs below the bound that their two sizes set. A block over ``BLOCK_ROWS`` rows or
-   ``BLOCK_NGRAMS`` n-grams is split and its pieces are multiplied pair by pair, in separate tasks.
+   ``BLOCK_NGRAMS`` n-grams is split, first by size, and its pieces are multiplied pair by pair where
+   the sizes allow links, in separate tasks.
 4. Links within a block leave it as ties to one member, so a group of copies costs a row for each
    member, not for each pair. Connected components give the classes.
 
@@ -28,6 +29,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from civload.llm.components import connected_components
+from civload.llm.filters import split_by_ids, without_ids
 from civload.llm.words import find_words, ngrams, scramble, text_slices
 from civload.session import new_work_dir
 from civload.sources.tables import read_table, write_snapshot
@@ -110,8 +112,39 @@ def _part_hashes(grams: np.ndarray, bounds: np.ndarray, classes: SizeClasses) ->
     return who[order], said[order]
 
 
-def _summarise(docs: DataFrame, id_col: str, text_col: str, n: int, share: int) -> DataFrame:
-    """(id, set size, hash of the set, hashes of its parts) of every text."""
+def _cell_counts(grams: np.ndarray, sizes: np.ndarray) -> pa.Array:
+    """Each set's n-grams counted in cells by the leading bits of the hash, some four to a cell and a byte
+    for each cell. Two sets differ in at least as many n-grams as their counts do, also after
+    neighbouring cells are added up."""
+    bits = np.clip(np.log2(np.maximum(sizes, 1) / 4).astype(np.int64), 1, 16)
+    first = np.append(0, np.cumsum(1 << bits))
+    cell = np.repeat(first[:-1], sizes) + (grams >> np.repeat(64 - bits, sizes).astype(np.uint64)).astype(np.int64)
+    counts = np.minimum(np.bincount(cell, minlength=first[-1]), 255).astype(np.uint8)
+    return pa.Array.from_buffers(pa.binary(), len(sizes), [None, pa.py_buffer(first.astype(np.int32)), pa.py_buffer(counts)])
+
+
+def _tie_similar(table: pa.Table, share: int) -> pa.Table:
+    """Ties between the sets of a block whose cell counts are near enough for a link."""
+    ids, sizes = table["id"].to_numpy(), table["size"].to_numpy()
+    cells = [np.frombuffer(c, np.uint8).astype(np.int16) for c in table["cells"].to_pylist()]
+    width = min(len(c) for c in cells)
+    counts = np.stack([c.reshape(width, -1).sum(axis=1, dtype=np.int32) for c in cells])
+    piece = table["piece"].to_numpy()
+    left = np.flatnonzero(piece == piece.min())
+    right = left if (table["pair"].to_numpy() == piece).all() else np.flatnonzero(piece != piece.min())
+    group = np.arange(len(ids))
+    for k in left:
+        apart = np.abs(counts[right] - counts[k]).sum(axis=1)
+        near = right[apart * (100 + share) <= (sizes[right] + sizes[k]) * (100 - share)]
+        tied = np.unique(np.append(group[near], group[k]))
+        if len(tied) > 1:
+            group[np.isin(group, tied)] = tied[0]
+    moved = np.flatnonzero(group != np.arange(len(ids)))
+    return pa.table({"id": ids[moved], "tied": ids[group[moved]]})
+
+
+def _scan(docs: DataFrame, id_col: str, text_col: str, n: int, share: int, parts: bool) -> DataFrame:
+    """Either (id, set size, hash of the set, cell counts) of every text, or (hash of a part, hash of its set) of every part."""
     id_type = docs.schema[id_col].dataType.simpleString()
 
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -122,15 +155,18 @@ def _summarise(docs: DataFrame, id_col: str, text_col: str, n: int, share: int)
                 total = np.zeros(len(grams) + 1, np.uint64)
                 np.cumsum(scramble(grams), out=total[1:])
                 sizes = np.diff(bounds)
-                whole = scramble(total[bounds[1:]] - total[bounds[:-1]] + sizes.astype(np.uint64))
-                who, parts = _part_hashes(grams, bounds, classes)
-                lists = pa.ListArray.from_arrays(
-                    pa.array(np.searchsorted(who, np.arange(len(sizes) + 1)), pa.int32()), pa.array(parts.view(np.int64)))
-                yield pa.RecordBatch.from_arrays(
-                    [batch.column(0).slice(at, len(sizes)), pa.array(sizes, pa.int64()),
-                     pa.array(whole.view(np.int64)), lists], ["id", "size", "same", "parts"])
+                same = scramble(total[bounds[1:]] - total[bounds[:-1]] + sizes.astype(np.uint64)).view(np.int64)
+                if parts:
+                    who, said = _part_hashes(grams, bounds, classes)
+                    yield pa.RecordBatch.from_arrays([pa.array(said.view(np.int64)), pa.array(same[who])], ["part", "same"])
+                else:
+                    yield pa.RecordBatch.from_arrays(
+                        [batch.column(0).slice(at, len(sizes)), pa.array(sizes, pa.int64()), pa.array(same),
+                         _cell_counts(grams, sizes)], ["id", "size", "same", "cells"])
 
-    return docs.select(id_col, text_col).mapInArrow(work, f"id {id_type}, size bigint, same bigint, parts array<bigint>")
+    # Declared not null, so that both uses of the parts below plan the same shuffle and share it.
+    schema = "part bigint not null, same bigint not null" if parts else f"id {id_type}, size bigint, same bigint, cells binary"
+    return docs.select(id_col, text_col).mapInArrow(work, schema)
 
 
 def overlaps(grams: np.ndarray, bounds: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.ndarray:
@@ -192,6 +228,45 @@ def _unite(root: np.ndarray, a: int, b: int) -> None:
         root[max(a, b)] = min(a, b)
 
 
+def _split_blocks(members: DataFrame, share: int) -> DataFrame:
+    """Give each member of a block its ``piece`` and the pieces it has to be multiplied with (``pair``).
+
+    A block that fits a task is one piece. Larger ones are split by set size, in steps so wide that linked
+    sets are at most one step apart, and by hash where a step is still too large.
+    """
+    def pieces(df: DataFrame, *keys: str) -> DataFrame:
+        return df.groupBy(*keys).agg(F.greatest(F.ceil(F.count(F.lit(1)) / BLOCK_ROWS),
+                                                F.ceil(F.sum("size") / BLOCK_NGRAMS)).cast("int").alias("pieces"))
+
+    sized = members.join(pieces(members, "block").withColumnRenamed("pieces", "whole"), "block").withColumn(
+        "step", F.when(F.col("whole") == 1, 0).otherwise(F.floor(F.log("size") / F.log(F.lit(100.1 / share)))).cast("int"))
+    steps = pieces(sized, "block", "step")
+    number = lambda step, part: F.col(step).cast("bigint") * (1 << 32) + part
+    own = sized.join(steps, ["block", "step"]).withColumn(
+        "piece", number("step", F.pmod(F.xxhash64("id"), F.col("pieces")))).drop("pieces")
+    near = F.when(F.col("whole") == 1, F.array("step")).otherwise(F.array(F.col("step") - 1, F.col("step"), F.col("step") + 1))
+    others = steps.select("block", F.col("step").alias("near"), "pieces")
+    return (own.withColumn("near", F.explode(near)).join(others, ["block", "near"])
+            .withColumn("part", F.explode(F.sequence(F.lit(0), F.col("pieces") - 1)))
+            .select("id", "copies", "size", "block", "whole", "piece", number("near", F.col("part")).alias("pair")))
+
+
+def _refine_blocks(members: DataFrame, sets: DataFrame, share: int) -> DataFrame:
+    """Break up blocks that need more than one piece.
+
+    Passages that many documents share tie sets together that cannot link. Cell counts, a tenth of the
+    text, rule most of them out, so that few texts have to travel more than once.
+    """
+    placed = _split_blocks(members, share).checkpoint()
+    cells = placed.filter("whole > 1").join(sets.select("id", "cells"), "id")
+    low, high = F.least("piece", "pair").alias("low"), F.greatest("piece", "pair").alias("high")
+    ties = cells.groupBy("block", low, high).applyInArrow(lambda table: _tie_similar(table, share), "id bigint, tied bigint")
+    columns = ["id", "copies", "size"]
+    broken = placed.filter("whole > 1").select(*columns).distinct().join(connected_components(ties), "id")
+    return placed.filter("whole = 1").select(*columns, F.struct(F.lit(0).alias("a"), F.col("block").alias("b")).alias("block")).union(
+        broken.select(*columns, F.struct(F.lit(1).alias("a"), F.col("component").alias("b"))))
+
+
 def near_duplicates(docs: DataFrame, n: int = 5, share: int = 80, id_col: str = "doc_id",
                     text_col: str = "text") -> DataFrame:
     """(``doc_id``, ``n_shingles``, ``component_id``, ``n_links``) of every document.
@@ -201,25 +276,24 @@ def near_duplicates(docs: DataFrame, n: int = 5, share: int = 80, id_col: str =
     null id are returned and link with nothing.
     """
     spark = docs.sparkSession
-    sets = write_snapshot(_summarise(docs, id_col, text_col, n, share), new_work_dir(spark, "shingles"))
+    sets = write_snapshot(_scan(docs, id_col, text_col, n, share, False), new_work_dir(spark, "shingles"))
     rows = sets.filter("size > 0 and id is not null").groupBy("same").agg(
         F.min("id").alias("id"), F.count(F.lit(1)).alias("copies"), F.first("size").alias("size"))
     rows = write_snapshot(rows, new_work_dir(spark, "shingles"))
 
-    parts = sets.filter("size > 0 and id is not null").select(F.explode("parts").alias("part"), "same")
+    # One shuffle serves both the aggregate and the join with it.
+    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    parts = _scan(docs.filter(F.col(id_col).isNotNull()), id_col, text_col, n, share, True).repartition(partitions, "part")
     shared = parts.groupBy("part").agg(F.min("same").alias("low"), F.max("same").alias("high")).filter("low <> high")
     ties = parts.join(shared, "part").filter("same <> low").select("same", "low").distinct()
     blocks = connected_components(ties).select(F.col("id").alias("same"), F.col("component").alias("block"))
 
     members = blocks.join(rows, "same").select("id", "copies", "size", "block")
-    pieces = members.groupBy("block").agg(F.greatest(
-        F.ceil(F.count(F.lit(1)) / BLOCK_ROWS), F.ceil(F.sum("size") / BLOCK_NGRAMS)).cast("int").alias("pieces"))
-    placed = (members.join(pieces, "block")
-              .withColumn("piece", F.pmod(F.xxhash64("id"), F.col("pieces")).cast("int"))
-              .withColumn("pair", F.explode(F.sequence(F.lit(0), F.col("pieces") - 1)))
-              .select("id", "copies", "block", "piece", "pair"))
+    placed = _split_blocks(_refine_blocks(members, sets, share), share)
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     low, high = F.least("piece", "pair").alias("low"), F.greatest("piece", "pair").alias("high")
+    placed = placed.checkpoint()
+    texts, _ = split_by_ids(texts, "id", placed.select("id"))
     links = placed.join(texts, "id").groupBy("block", low, high).applyInArrow(
         lambda table: _link_block(table, n, share), "id bigint, tied bigint, links bigint").checkpoint()
 
@@ -241,5 +315,5 @@ def document_classes(spark: SparkSession, root: str) -> DataFrame:
 
 def keep_one_of_each(docs: DataFrame) -> DataFrame:
     """Keep the document with the smallest id of each class of near duplicates, all columns as they are."""
-    kept = near_duplicates(docs).filter("doc_id is null or doc_id = component_id").select(F.col("doc_id").alias("kept"))
-    return docs.join(kept.distinct(), docs["doc_id"].eqNullSafe(kept["kept"]), "left_semi")
+    gone = near_duplicates(docs).filter("doc_id <> component_id").select(F.col("doc_id").alias("gone")).checkpoint()
+    return without_ids(docs, "doc_id", gone)
