@@ -11,6 +11,7 @@ employee number into the stored employees table, writing the new state as a snap
 from __future__ import annotations
 
 import logging
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -337,18 +338,10 @@ def load_counts(spark: SparkSession, root: str) -> DataFrame:
                           F.sum(F.when(F.col("_stored"), 1).otherwise(0)).alias("updated"))
     record_counts = clean_employee_source(spark, root).agg(F.count(F.lit(1)).alias("records"))
     reject_counts = rejected.agg(F.count(F.lit(1)).alias("rejected"))
-    parts = [request_counts.select(F.lit("requests").alias("metric"), F.col("requests").alias("value")),
-             request_counts.select(F.lit("failed"), F.col("failed")),
-             found_counts.select(F.lit("found"), F.col("found")),
-             found_counts.select(F.lit("not_found"), F.col("not_found")),
-             record_counts.select(F.lit("records"), F.col("records")),
-             reject_counts.select(F.lit("rejected"), F.col("rejected")),
-             nip_counts.select(F.lit("inserted"), F.col("inserted")),
-             nip_counts.select(F.lit("updated"), F.col("updated"))]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.union(p)
-    return out.select("metric", F.coalesce(F.col("value"), F.lit(0)).cast("bigint").alias("value"))
+    rows = [df.select(*[F.coalesce(c, F.lit(0)).cast("bigint").alias(c) for c in df.columns])
+            .unpivot([], df.columns, "metric", "value")
+            for df in (request_counts, found_counts, record_counts, reject_counts, nip_counts)]
+    return reduce(DataFrame.union, rows)
 
 
 def employee_field_changes(spark: SparkSession, root: str, as_of: str = settings.AS_OF,

@@ -112,8 +112,14 @@ def fetch_by_key(keys: DataFrame, key_cols: Sequence[str], transport_factory: Ca
 
 def fetch_to_landing(keys: DataFrame, key_cols: Sequence[str], transport_factory: Callable[[], Transport],
                      path: str, policy: FetchPolicy = FetchPolicy(), partitions: int | None = None,
-                     seq_start: int = 0, response_id_start: int = 0) -> DataFrame:
-    """Fetch and write the landing rows once (with response ids), returning them read back."""
+                     seq_start: int = 0, response_id_start: int = 0, append: bool = False) -> DataFrame:
+    """Fetch and write the landing rows once (with response ids), returning them read back.
+
+    ``append`` adds them to a landing table that may exist; ``seq_start`` must then be its highest seq."""
     landed = fetch_by_key(keys, key_cols, transport_factory, policy, partitions, seq_start)
     with_ids = landed.withColumn("response_id", F.lit(response_id_start).cast("bigint") + F.col("seq") - seq_start)
-    return write_snapshot(with_ids.select("response_id", *[c for c in landed.columns]), path)
+    rows = with_ids.select("response_id", *landed.columns)
+    if not append:
+        return write_snapshot(rows, path)
+    rows.write.mode("append").parquet(path)
+    return keys.sparkSession.read.parquet(path).where(F.col("seq") > seq_start)

@@ -17,12 +17,13 @@ def _needs_retry(policy: FetchPolicy):
 
 
 def retry_until_done(landing: DataFrame, key_cols: Sequence[str], transport_factory: Callable[[], Transport],
-                     out_dir: str, policy: FetchPolicy = FetchPolicy(), max_rounds: int = 3,
+                     path: str, policy: FetchPolicy = FetchPolicy(), max_rounds: int = 3,
                      transport_columns: DataFrame | None = None) -> DataFrame:
     """Re-fetch requests whose latest landing row failed (no answer or a retryable status), one
-    round at a time, appending each round's rows as a new landing file, until none is left or
-    ``max_rounds`` is used. ``transport_columns`` (joined on the keys) adds per-request columns
-    the transport needs. Returns the latest row per request with the round that produced it and
+    round at a time, until none is left or ``max_rounds`` is used. Each round's rows are appended to
+    the table in the folder ``path``: give the landing table's own path, and the loads read the
+    recovered answers. ``transport_columns`` (joined on the keys) adds per-request columns the
+    transport needs. Returns the latest row per request with the round that produced it and
     its outcome: 'answered' (HTTP 200), 'failed' (another final status) or 'given_up'."""
     spark = landing.sparkSession
     keys = list(key_cols)
@@ -35,8 +36,8 @@ def retry_until_done(landing: DataFrame, key_cols: Sequence[str], transport_fact
         if transport_columns is not None:
             todo = todo.join(transport_columns, keys, "left")
         top = state.agg(F.max("seq"), F.max("response_id")).first()
-        fetched = fetch_to_landing(todo, keys, transport_factory, f"{out_dir}/round={rnd}", policy,
-                                   seq_start=int(top[0] or 0), response_id_start=int(top[1] or 0) + 1)
+        fetched = fetch_to_landing(todo, keys, transport_factory, path, policy, seq_start=int(top[0] or 0),
+                                   response_id_start=int(top[1] or 0) + 1, append=True)
         state = state.unionByName(fetched.select(*kept).withColumn("round", F.lit(rnd)))
     last = latest_rows(state, keys)
     status = F.col("http_status")

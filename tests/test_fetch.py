@@ -89,3 +89,29 @@ def test_fetch_chain_lands_offices_then_employees(spark, tmp_path):
                           "https://x.invalid/p?k=", FetchPolicy(min_interval=0.0))
     assert [r.kode_kantor for r in landed.collect()] == ["0101"]
     assert read_table(spark, str(tmp_path), "office_responses").count() == 1
+
+
+def test_recovered_answers_reach_the_loads(spark, tmp_path):
+    """Made-up services: the first training request of employee 1 fails, a later round succeeds."""
+    from civload.plans.fetch_chain import fetch_all
+    from civload.plans.records import training_records
+    office_body = ('<?xml version="1.0"?><S:Envelope xmlns:S="http://schemas.xmlsoap.org/soap/envelope/"><S:Body>'
+                   '<ns2:get_list_data_kantorResponse xmlns:ns2="http://ws.example.invalid/"><return><kode_unit>01'
+                   '</kode_unit><nama_kantor>A</nama_kantor><kode_kantor>0101</kode_kantor></return>'
+                   '</ns2:get_list_data_kantorResponse></S:Body></S:Envelope>')
+    people = ('{"status": {"statusCode": "1"}, "dataPegawaiPerKantor": [{"nip": "1", "kode_kantor": "0101"}, '
+              '{"nip": "2", "kode_kantor": "0101"}, {"nip": "3", "kode_kantor": "0101"}]}')
+    courses = '{"status": {"statusCode": "1"}, "diklatPerPegawaiPerKantor": [{"nip": "%s", "nama_diklat": "K"}]}'
+
+    def training(request, attempt, timeout):
+        assert request["url"].endswith(f"&nip={request['nip']}")
+        down = request["nip"] == "3" or request["nip"] == "1" and request["seq"] <= 3
+        return (503, None) if down else (200, courses % request["nip"])
+
+    done = fetch_all(spark, spark.createDataFrame([("01",)], "kode_unit string"),
+                     lambda: lambda *_: (200, office_body), lambda: lambda *_: (200, people), lambda: training,
+                     str(tmp_path), "http://ws.example.invalid/", "https://x.invalid/p?k=", "https://x.invalid/d?k=",
+                     FetchPolicy(retries=0, min_interval=0.0), max_rounds=2)
+    assert {(r.nip, r["round"], r.outcome) for r in done.collect()} == {
+        ("1", 1, "answered"), ("2", 0, "answered"), ("3", 2, "given_up")}
+    assert sorted(r.request_nip for r in training_records(spark, str(tmp_path)).collect()) == ["1", "2"]
