@@ -8,6 +8,9 @@ from pyspark.sql import functions as F
 from civload.session import shared_dir
 
 
+EDGES_PER_TASK = 1 << 17
+
+
 def _attach(edges: DataFrame, larger_only: bool) -> DataFrame:
     """For each node, tie neighbours to the smallest id among the node and its neighbours.
 
@@ -33,15 +36,18 @@ def connected_components(edges: DataFrame) -> DataFrame:
     the passes needed grow with the logarithm of the longest path. Only two totals reach the driver.
     """
     shared_dir(edges.sparkSession)
+    most = int(edges.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     a, b = edges.columns
     now = edges.select(F.greatest(a, b).alias("a"), F.least(a, b).alias("b")).filter(
         f"`{a}` is not null and `{b}` is not null and `{a}` <> `{b}`").distinct().checkpoint()
-    before = None
+    before, count = None, now.count()
     while True:
-        now = _attach(_attach(now, True), False).checkpoint()
+        # Few edges need few tasks: every task of every shuffle leaves files of its own.
+        tasks = min(most, 1 + count // EDGES_PER_TASK)
+        now = _attach(_attach(now.coalesce(tasks), True).coalesce(tasks), False).coalesce(tasks).checkpoint()
         state = tuple(now.agg(F.count(F.lit(1)), F.expr("bit_xor(xxhash64(a, b))")).first())
         if state == before or not state[0]:
             break
-        before = state
+        before, count = state, state[0]
     return now.select(F.col("a").alias("id"), F.col("b").alias("component")).union(
         now.select(F.col("b").alias("id"), F.col("b").alias("component")).distinct())
