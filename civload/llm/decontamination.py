@@ -2,9 +2,9 @@
 
 1. Every word n-gram of the test items is looked up in every document. Hits of one item that lie on
    about the same diagonal (place in the document minus place in the item) make a candidate passage.
-2. Candidates need a rare seed: an n-gram that is not among the most frequent quarter of its item's,
-   by the number of candidates in the whole corpus that contain it. The rule is relative to the item,
-   so an item that was copied into very many documents is still found in all of them.
+2. Candidates with a rare seed go on: an n-gram that is not among the most frequent quarter of its
+   item's, by the number of candidates in the whole corpus that contain it. The others, mostly common
+   phrases, are left out only if too few of their words are the item's to reach the score needed.
 3. Candidates are joined to their items and scored by Smith-Waterman alignment over words (match 1,
    other word or gap -0.5). A passage counts when its score reaches ``min_share`` of the item's
    words, or ``min_words``.
@@ -91,6 +91,13 @@ def _candidates(seeds: ItemSeeds, words: Words) -> Iterator[tuple[int, int, int,
                np.unique(seeds.grams[which[start:end]]).astype(np.int64).tolist())
 
 
+def highest_score(item: np.ndarray, passage: np.ndarray) -> float:
+    """A score that no alignment of the two exceeds: each word of the passage that the item has anywhere
+    counts as a match, each other one as a penalty."""
+    total = np.append(0, np.cumsum(np.where(np.isin(passage, item), 1.0, -PENALTY)))
+    return float((total - np.minimum.accumulate(total)).max())
+
+
 def align(item: np.ndarray, passages: list[np.ndarray]) -> list[tuple[float, int, int]]:
     """Smith-Waterman over words of one item and several passages: (score, first word, end word)."""
     width = max(len(p) for p in passages)
@@ -158,19 +165,22 @@ def _find_in_block(docs: DataFrame, items: list[tuple], id_col: str, text_col: s
         table, (frequency, limit) = seeds.value, rare.value
         for batch in batches:
             rows = batch.to_pydict()
+            passage = [np.array(words, np.int64).view(np.uint64) for words in rows["words"]]
+            needed = np.minimum(min_share * table.lengths, min_words)
             groups: dict[int, list[int]] = {}
             for k, (i, grams) in enumerate(zip(rows["item"], rows["seeds"], strict=True)):
-                if min(frequency[g] for g in grams) <= limit[i]:
+                if (min(frequency[g] for g in grams) <= limit[i]
+                        or highest_score(table.words[i], passage[k]) >= needed[i]):
                     groups.setdefault(i, []).append(k)
             said = []
             for i, members in groups.items():
                 own = table.words[i]
                 for at in range(0, len(members), 256):
                     part = members[at:at + 256]
-                    passages = [np.array(rows["words"][k], np.int64).view(np.uint64) for k in part]
+                    passages = [passage[k] for k in part]
                     said += [(k, i, s / len(own), rows["first_word"][k] + a, rows["first_word"][k] + b)
                              for k, (s, a, b) in zip(part, align(own, passages), strict=True)
-                             if s >= min(min_share * len(own), min_words)]
+                             if s >= needed[i]]
             k, i, share, a, b = zip(*said, strict=True) if said else [()] * 5
             yield pa.RecordBatch.from_arrays([
                 batch.column(0).take(pa.array(k, pa.int64())), pa.array(i, pa.int32()), pa.array(share, pa.float64()),

@@ -32,3 +32,13 @@ def test_an_item_copied_very_often_is_still_found(spark):
     item = " ".join(f"w{k}" for k in range(20))
     docs = as_table(spark, [f"{k} {item}" for k in range(300)])
     assert find_test_passages(docs, spark.createDataFrame([(1, item)], "item_id bigint, text string")).count() == 300
+
+
+def test_short_passages_and_heavily_edited_copies_are_found(spark):
+    long, edited = [f"l{k}" for k in range(200)], [f"e{k}" for k in range(40)]
+    changed = [w if k % 4 != 3 else "other" for k, w in enumerate(edited)]
+    docs = as_table(spark, [f"{k} start {' '.join(part)} end" for k in range(30)
+                            for part in (long[70:115], changed, long[70:85])])
+    items = spark.createDataFrame([(1, " ".join(long)), (2, " ".join(edited))], "item_id bigint, text string")
+    found = {(r["doc_id"], r["item_id"]): r["score"] for r in find_test_passages(docs, items).collect()}
+    assert found == {(3 * k + i - 1, i): score for k in range(30) for i, score in ((1, 45 / 200), (2, 25.5 / 40))}
