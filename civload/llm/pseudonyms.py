@@ -50,6 +50,15 @@ PATTERNS = {
     "card": r"(?<![\w.-])\d(?:[ -]?\d){12,18}(?!\w)",
     "credential": r"(?<!\w)AKIA[A-Z0-9]{16}(?!\w)|(?<=[=\"'])[0-9a-f]{16,}+(?!\w)",
 }
+
+# Phone numbers, accounts and cards are written in groups and could run on into a value after them, as in
+# "+1 (212) 555-0142 10.0.0.1". Where a whole value follows, they end before it.
+_NEXT = "(?= (?:" + "|".join([PATTERNS["phone"].split("|", 1)[1], *(PATTERNS[k] for k in ("email", "ssn", "ip", "date", "card"))]) + "))"
+PATTERNS |= {
+    "phone": rf"(?<![\w+])\+\d(?:[ .()-]{{0,2}}\d){{7,14}}{_NEXT}|{PATTERNS['phone']}",
+    "iban": rf"(?<!\w)[A-Z]{{2}}\d{{2}}(?: ?[A-Z0-9]{{4}}){{2,7}}(?: ?[A-Z0-9]{{1,3}})?{_NEXT}|{PATTERNS['iban']}",
+    "card": rf"(?<![\w.-])\d(?:[ -]?\d){{12,18}}{_NEXT}|{PATTERNS['card']}",
+}
 ANY_VALUE = "|".join(f"(?:{p})" for p in PATTERNS.values())
 
 # Days of a century in two digits whose bases multiply to its length exactly.

@@ -48,3 +48,14 @@ def test_dates_are_permuted_one_to_one(spark):
     new, _ = replaced(spark, days)
     assert len(set(new)) == len(days)
     assert replaced(spark, days[:5], "other key")[0] != new[:5]
+
+
+def test_neighbouring_values_are_replaced_as_if_alone(spark):
+    first = ["+1 (826) 555-4081", "+18265554081", "+33 1 23 45 67 89", "4111 1111 1111 1111", "AT61 1904 3002 3457 3201"]
+    second = ["190.137.223.204", "2020-01-02", "12/31/2020", "078-05-1120", "212-555-0142", "4111 1111 1111 1111", "12@example.com"]
+    alone = dict(zip(first + second, replaced(spark, first + second)[0], strict=True))
+    pairs = [(a, b) for a in first for b in second if not a[0] == b[0] == "4"]
+    new, counts = replaced(spark, [f"{a} {b}" for a, b in pairs])
+    assert new == [f"{alone[a]} {alone[b]}" for a, b in pairs] and set(counts) == {2}
+    # Numbers that end in a short extension stay whole.
+    assert not replaced(spark, ["+1 212 555 0142-5"])[0][0].endswith("0142-5")
