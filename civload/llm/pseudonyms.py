@@ -38,9 +38,11 @@ ROUNDS = 8
 # Used when the caller names no key. Take a real one from a secret store: it shows in query plans.
 EXAMPLE_KEY = "replace-this-key"
 
-# Possessive quantifiers and look-behinds keep each pattern linear on very long words.
+# Possessive quantifiers and look-behinds keep each pattern linear on very long words. The first pattern
+# that fits takes the value, so a secret in capitals is not taken for the start of an account.
 PATTERNS = {
     "email": r"(?<![\w.%+-])[\w.%+-]++@(?:[A-Za-z0-9-]+\.)+[A-Za-z]{2,}",
+    "credential": r"(?<!\w)AKIA[A-Z0-9]{16}(?!\w)|(?<=[=\"'])[0-9A-Fa-f]{16,}+(?!\w)",
     "phone": r"(?<![\w+])\+\d{1,3}[ .-]?\(?\d{1,4}\)?(?:[ .-]?\d{2,4}){2,4}(?!\w)"
              r"|(?<![\w-])(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4}(?![\w-])",
     "iban": r"(?<!\w)[A-Z]{2}\d{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?(?!\w)",
@@ -48,7 +50,6 @@ PATTERNS = {
     "ip": r"(?<![\w.])(?:\d{1,3}\.){3}\d{1,3}(?!\w|\.\d)",
     "date": r"(?<![\w/.-])(?:(?:19|20)\d\d-\d\d-\d\d|\d\d?/\d\d?/(?:19|20)\d\d|\d\d?\.\d\d?\.(?:19|20)\d\d)(?!\w|[/.-]\d)",
     "card": r"(?<![\w.-])\d(?:[ -]?\d){12,18}(?!\w)",
-    "credential": r"(?<!\w)AKIA[A-Z0-9]{16}(?!\w)|(?<=[=\"'])[0-9a-f]{16,}+(?!\w)",
 }
 
 # Phone numbers, accounts and cards are written in groups and could run on into a value after them, as in
@@ -138,16 +139,19 @@ def _remainder_97(account: Column) -> Column:
         c <= "9", (r * 10 + c.cast("int")) % 97).otherwise((r * 100 + F.ascii(c) - 55) % 97).cast("int"))
 
 
-def _iban(value: Column, key: str) -> Column:
+def _is_iban(value: Column) -> Column:
     compact = F.replace(value, F.lit(" "), F.lit(""))
+    return _remainder_97(F.concat(F.regexp_extract(compact, "^.{4}(.*)$", 1), F.substring(compact, 1, 4))) == 1
+
+
+def _iban(value: Column, key: str) -> Column:
     country = F.substring(value, 1, 2)
 
     def with_check(body: Column) -> Column:
         left = _remainder_97(F.concat(F.replace(body, F.lit(" "), F.lit("")), country, F.lit("00")))
         return F.concat(country, F.lpad((98 - left).cast("string"), 2, "0"), body)
 
-    moved = F.concat(F.regexp_extract(compact, "^.{4}(.*)$", 1), F.substring(compact, 1, 4))
-    return F.when(_remainder_97(moved) == 1, _let(
+    return F.when(_is_iban(value), _let(
         _permute_characters(F.regexp_extract(value, "^.{4}(.*)$", 1), key, "iban"), with_check)).otherwise(value)
 
 
@@ -203,14 +207,19 @@ def _credential(value: Column, key: str) -> Column:
         _permute_characters(value, key, "hex", letters=6))
 
 
-def pseudonym(value: Column, key: str) -> Column:
-    """Pseudonym of one matched value; a value that fails its validity rule is returned as it is."""
+def pseudonym(value: Column, before: Column, key: str) -> Column:
+    """Pseudonym of one matched value; a value that fails its validity rule is returned as it is.
+
+    Hex digits are a secret only if the text ``before`` them ends in = or a quote, and a valid account
+    of such digits stays an account."""
+    secret = (value.rlike("^[0-9A-Fa-f]{16,}$") & ~value.rlike("^[0-9]{16,19}$") & before.rlike("[=\"']$")
+              & ~(value.rlike(f"^(?:{PATTERNS['iban']})$") & _is_iban(value)))
     rules = {"email": _email, "credential": _credential, "ip": _ip, "date": _date, "ssn": _ssn,
              "iban": _iban, "card": _card, "phone": _phone}
     out = value
     for kind, rule in reversed(rules.items()):
         out = F.when(value.rlike(f"^(?:{PATTERNS[kind]})$") if kind != "credential"
-                     else value.rlike("^(?:AKIA[A-Z0-9]{16}|[0-9a-f]{16,})$") & ~value.rlike("^[0-9]{16,19}$"),
+                     else value.rlike("^AKIA[A-Z0-9]{16}$") | secret,
                      rule(value, key)).otherwise(out)
     return out
 
@@ -221,7 +230,8 @@ def pseudonymise(df: DataFrame, key: str, text_col: str = "text", count_col: str
     found = F.regexp_extract_all(text, F.lit(ANY_VALUE), F.lit(0))
     between = F.split(text, ANY_VALUE, -1)
     changed = F.when(text.rlike("[0-9@]"), _let(found, lambda values: F.when(F.size(values) > 0, F.struct(
-        values.alias("old"), F.transform(values, lambda v: pseudonym(v, key)).alias("new")))))
+        values.alias("old"), _let(between, lambda gaps: F.transform(
+            values, lambda v, i: pseudonym(v, gaps[i], key))).alias("new")))))
     work = "changed"
     while work in df.columns:
         work += "_"

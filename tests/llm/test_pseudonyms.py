@@ -59,3 +59,12 @@ def test_neighbouring_values_are_replaced_as_if_alone(spark):
     assert new == [f"{alone[a]} {alone[b]}" for a, b in pairs] and set(counts) == {2}
     # Numbers that end in a short extension stay whole.
     assert not replaced(spark, ["+1 212 555 0142-5"])[0][0].endswith("0142-5")
+
+
+def test_secrets_in_capitals(spark):
+    small, large = 'token = "9233a8ec01b2c3d4"', 'TOKEN = "9233A8EC01B2C3D4"'
+    account = "DE89370400440532013000"
+    new, counts = replaced(spark, [small, large, "KEY=AB12CDEF01234567 NEXT", "AB12CDEF01234567", account, f'"{account}"'])
+    assert counts == [1, 1, 1, 0, 1, 1]
+    assert new[1] == new[0].upper() and re.fullmatch(r"KEY=[A-F]{2}\d\d[A-F]{4}\d{8} NEXT", new[2])
+    assert new[4].startswith("DE") and new[5] == f'"{new[4]}"'
