@@ -192,6 +192,10 @@ def document_languages(spark: SparkSession, root: str) -> DataFrame:
 
 
 def keep_identified(docs: DataFrame) -> DataFrame:
-    """Drop documents without an identifiable language; the columns stay as they are."""
+    """Drop documents without an identifiable language; the columns stay as they are.
+
+    Without any labelled text there is no network to ask, and only texts without letters go."""
     net = fit(docs)
+    if net is None:
+        return docs.filter(F.col("text").rlike(r"\p{L}"))
     return docs.filter(predict(net, F.col("text"))["lang_pred"] != UNKNOWN)

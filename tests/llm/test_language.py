@@ -27,3 +27,9 @@ def test_rejects_only_texts_without_letters(spark):
                                   "doc_id bigint, text string, lang string")
     assert sorted(r["doc_id"] for r in keep_identified(table).collect()) == [1, 4]
     assert keep_identified(table.limit(0)).count() == 0
+
+
+def test_texts_without_any_label_are_kept(spark):
+    table = spark.createDataFrame([(1, "abc", None), (2, "12", None), (3, None, None), (4, "é", None)],
+                                  "doc_id bigint, text string, lang string")
+    assert sorted(r["doc_id"] for r in keep_identified(table).collect()) == [1, 4]
