@@ -13,7 +13,7 @@ cannot be predicted; without any labelled text everything is ``und``.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Collection, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -191,11 +191,15 @@ def document_languages(spark: SparkSession, root: str) -> DataFrame:
     return docs.select("doc_id", "held_out", predict(net, F.col("text")).alias("p")).select("doc_id", "held_out", "p.*")
 
 
-def keep_identified(docs: DataFrame) -> DataFrame:
-    """Drop documents without an identifiable language; the columns stay as they are.
+def keep_identified(docs: DataFrame, wanted: Collection[str] | None = None) -> DataFrame:
+    """Keep documents with letters whose predicted language is ``wanted``, by default any that the
+    labels name; the columns stay as they are.
 
     Without any labelled text there is no network to ask, and only texts without letters go."""
     net = fit(docs)
+    lettered = docs.filter(F.col("text").rlike(r"\p{L}"))
     if net is None:
-        return docs.filter(F.col("text").rlike(r"\p{L}"))
-    return docs.filter(predict(net, F.col("text"))["lang_pred"] != UNKNOWN)
+        if wanted is not None:
+            raise ValueError("choosing languages needs labelled texts")
+        return lettered
+    return lettered.filter(predict(net, F.col("text"))["lang_pred"].isin(list(net.languages if wanted is None else wanted)))

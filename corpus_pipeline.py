@@ -13,10 +13,13 @@ from civload.llm import decontamination, language, pseudonyms, shingle_join, tok
 from civload.session import new_work_dir
 from civload.sources.tables import read_table, write_snapshot
 
+# Languages to train on, as the labels name them; None takes every language that has labelled texts.
+WANTED_LANGUAGES: list[str] | None = None
+
 
 def identify_language(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Drop documents without an identifiable language: null, empty or free of letters."""
-    return language.keep_identified(docs)
+    """Drop documents that are null, empty or free of letters, or in a language that is not wanted."""
+    return language.keep_identified(docs, WANTED_LANGUAGES)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:

@@ -33,3 +33,13 @@ def test_texts_without_any_label_are_kept(spark):
     table = spark.createDataFrame([(1, "abc", None), (2, "12", None), (3, None, None), (4, "é", None)],
                                   "doc_id bigint, text string, lang string")
     assert sorted(r["doc_id"] for r in keep_identified(table).collect()) == [1, 4]
+
+
+def test_keeps_the_wanted_languages_by_prediction(spark):
+    rng = random.Random(5)
+    rows = [(k, "".join(rng.choice(LETTERS[lang]) for _ in range(300)), lang if k < 200 else None)
+            for k, lang in enumerate(["aa", "bb"] * 150)]
+    table = spark.createDataFrame(rows, "doc_id bigint, text string, lang string")
+    kept = {r["doc_id"] for r in keep_identified(table, ["aa"]).collect()}
+    assert len(kept ^ set(range(0, 300, 2))) <= 6
+    assert keep_identified(table).count() == 300
