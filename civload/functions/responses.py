@@ -57,11 +57,15 @@ def json_envelope_schema(list_field: str, record) -> StructType:
 
 def parse_json_response(body: Column, schema: StructType) -> Column:
     """JSON text to the typed envelope. A number in statusCode is read as its text, so 1 gives '1'.
-    Bodies that are not a JSON object of this shape keep their text in the corrupt-record field; text
-    after the object, such as an error page, gives NULL, as the reader itself would not notice it."""
+
+    The reader stops after the first value of a text, so bodies are read as the elements of an array: one that
+    holds two objects in a row, or an object and an error page, gives NULL like any other text that is not one
+    JSON object. A part of another shape than declared is NULL."""
     ends_as_object = F.rtrim(body, F.lit(" \t\r\n")).endswith("}")
-    return F.when(ends_as_object, F.from_json(body, schema, {
-        "mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT_FIELD, "allowSingleQuotes": "false"}))
+    found = F.from_json(F.concat(F.lit("["), body, F.lit("]")), ArrayType(schema), {
+        "mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT_FIELD, "allowSingleQuotes": "false"})
+    # A lambda, so that the array is parsed once for both its length and its element.
+    return F.when(ends_as_object, F.get(F.get(F.filter(F.array(found), lambda values: F.size(values) == 1), F.lit(0)), F.lit(0)))
 
 
 def envelope_is_corrupt(body: Column, envelope: Column) -> Column:

@@ -7,19 +7,16 @@ office's or the most common course's.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-def join_condition(left: DataFrame, right: DataFrame, pairs: Sequence[tuple[str, str]],
-                   null_safe: bool = False) -> Column:
-    cond = None
-    for lk, rk in pairs:
-        term = left[lk].eqNullSafe(right[rk]) if null_safe else left[lk] == right[rk]
-        cond = term if cond is None else cond & term
-    return cond
+def all_equal(pairs: Iterable[tuple[Column, Column]]) -> Column:
+    """Both columns of every pair are equal, NULL equal to NULL."""
+    return reduce(Column.__and__, (a.eqNullSafe(b) for a, b in pairs))
 
 
 def enrich_agency(employees: DataFrame, agencies: DataFrame, code_col: str = "kode_kantor") -> DataFrame:

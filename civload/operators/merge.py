@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from civload.operators.ids import assign_ids, max_id
+from civload.operators.lookups import all_equal
 
 PRESENT = "_src_present"
 CHANGE = "_change"  # 'insert', 'update' or NULL on merge results, for counting during the write
@@ -141,3 +142,24 @@ def upsert_by_parent_key(source: DataFrame, target: DataFrame, key: str, order_b
     new_rows = source.join(target.select(key).distinct(), [key], "left_anti").select(key, *columns)
     inserted = assign_ids(new_rows, list(id_order or [key, *columns]), max_id(target, id_col), id_col)
     return updated.unionByName(inserted.select(*target.columns))
+
+
+def merge_versions(source: DataFrame, versions: DataFrame, key: str, load_date: str) -> DataFrame:
+    """Keep history instead of overwriting: close changed rows and open new ones.
+
+    ``versions`` holds the columns of ``source`` with ``valid_from`` and ``valid_to`` (NULL: still valid). A valid
+    version whose key is in the source with other values ends on the load date. A source row is added, valid
+    from then on, unless a valid version of its key has the same values. ``source`` has one row for each key;
+    values are compared exactly, NULL equal to NULL. Loading the same source again changes nothing.
+    """
+    values = [c for c in source.columns if c != key]
+    date = F.lit(load_date).cast("date")
+    new = source.select(F.col(key).alias("_s_key"), *[F.col(c).alias(f"_s_{c}") for c in values])
+    same = all_equal((versions[c], new[f"_s_{c}"]) for c in values)
+    met = versions.join(new, versions[key] == new["_s_key"], "left")
+    ends = F.when(F.col("valid_to").isNotNull(), F.col("valid_to")).when(F.col("_s_key").isNotNull() & ~same, date)
+    old = met.select(key, *values, "valid_from", ends.alias("valid_to"))
+    valid = versions.where(F.col("valid_to").isNull()).select(F.col(key).alias("_v_key"), *[F.col(c).alias(f"_v_{c}") for c in values])
+    known = (source[key] == valid["_v_key"]) & all_equal((source[c], valid[f"_v_{c}"]) for c in values)
+    opened = source.join(valid, known, "left_anti").select(key, *values, date.alias("valid_from"), F.lit(None).cast("date").alias("valid_to"))
+    return old.unionByName(opened)

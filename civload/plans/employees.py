@@ -260,6 +260,19 @@ def merge_affected(winners: DataFrame, affected: DataFrame, base: DataFrame, pre
         .unionByName(kept.select(*EMPLOYEE_COLUMNS)).unionByName(fresh.select(*EMPLOYEE_COLUMNS))
 
 
+def write_records(spark: SparkSession, root: str, out_dir: str) -> tuple[DataFrame, int]:
+    """Parse the responses once: write the clean records and, with the reason, those that no load can store.
+    Returns the records and the number rejected."""
+    clean = clean_employee_source(spark, root)
+    clean = write_snapshot(clean.select("request_office", "page", "response_id", "seq", "pos", *EMPLOYEE_FIELDS),
+                           f"{out_dir}/records")
+    _, rejected = split_rejects(clean, _reject_rules())
+    _, counts = write_counted(
+        rejected.select("request_office", "page", "pos", "nip", "tmt_cpns", F.col("reject_reason").alias("reason")),
+        f"{out_dir}/rejects")
+    return clean, counts["rows"]
+
+
 def employee_sync(spark: SparkSession, root: str, as_of: str = settings.AS_OF,
                   load_date: str = settings.LOAD_DATE, out_dir: str | None = None,
                   employees: DataFrame | None = None) -> DataFrame:
@@ -274,25 +287,18 @@ def employee_sync(spark: SparkSession, root: str, as_of: str = settings.AS_OF,
     out_dir = out_dir or new_work_dir(spark, "employee_sync")
     stored = employees if employees is not None else read_table(spark, root, "employees")
     require_record_fields(read_table(spark, root, "employee_responses"), EMPLOYEE_LIST, ["nip", *DROPPED_FIELDS])
-    clean = clean_employee_source(spark, root)
-    # Parse the responses once; the quarantine and the incoming rows both read this table.
-    clean = write_snapshot(clean.select("request_office", "page", "response_id", "seq", "pos", *EMPLOYEE_FIELDS),
-                           f"{out_dir}/records")
-    _, rejected = split_rejects(clean, _reject_rules())
-    _, reject_counts = write_counted(
-        rejected.select("request_office", "page", "pos", "nip", "tmt_cpns", F.col("reject_reason").alias("reason")),
-        f"{out_dir}/rejects")
+    clean, n_rejected = write_records(spark, root, out_dir)
     incoming = write_snapshot(
         join_agency(incoming_from_clean(clean, as_of, load_date), single_agency_lookup(spark, root)),
         f"{out_dir}/incoming")
     state, _ = employee_merge(spark, root, stored, as_of, load_date, incoming=incoming)
     new_state, changes = write_counted(state, f"{out_dir}/employees", CHANGE, ("insert", "update"))
     counts = spark.createDataFrame(
-        [("inserted", changes["insert"]), ("updated", changes["update"]), ("rejected", reject_counts["rows"])],
+        [("inserted", changes["insert"]), ("updated", changes["update"]), ("rejected", n_rejected)],
         "metric string, value bigint")
     write_snapshot(counts, f"{out_dir}/counts")
     log.info("employee load: inserted %d, updated %d, rejected %d",
-             changes["insert"], changes["update"], reject_counts["rows"])
+             changes["insert"], changes["update"], n_rejected)
     return new_state
 
 

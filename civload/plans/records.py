@@ -166,19 +166,24 @@ def clean_employee_source(spark: SparkSession, root: str, current: DataFrame | N
     return blank_to_null_columns(employee_source(spark, root, current), R.EMPLOYEE_FIELDS)
 
 
-def parsed_training_responses(spark: SparkSession, root: str,
-                              fields: list[str] = R.TRAINING_FIELDS) -> DataFrame:
-    """Current training responses with their envelope parsed for the given record fields."""
-    landing = read_landing(spark, root, "training_responses").select(*PARSE_COLUMNS, *TRAINING_REQUEST)
-    parsed = _parsed(landing, TRAINING_REQUEST, R.parse_json_response(F.col("body"), training_schema(fields)))
-    return current_responses(parsed, TRAINING_REQUEST) \
+def parsed_training_responses(spark: SparkSession, root: str, fields: list[str] = R.TRAINING_FIELDS,
+                              landing: DataFrame | None = None, per: tuple[str, ...] = ()) -> DataFrame:
+    """Current training responses with their envelope parsed for the given record fields.
+
+    ``landing`` gives other landing rows than the stored ones; each value of its columns ``per`` has current
+    responses of its own."""
+    landing = landing if landing is not None else read_landing(spark, root, "training_responses")
+    parsed = _parsed(landing.select(*PARSE_COLUMNS, *TRAINING_REQUEST, *per), [*TRAINING_REQUEST, *per],
+                     R.parse_json_response(F.col("body"), training_schema(fields)))
+    return current_responses(parsed, [*TRAINING_REQUEST, *per]) \
         .withColumnRenamed("kode_kantor", "request_office").withColumnRenamed("nip", "request_nip")
 
 
-def training_source(spark: SparkSession, root: str, fields: list[str] = R.TRAINING_FIELDS) -> DataFrame:
+def training_source(spark: SparkSession, root: str, fields: list[str] = R.TRAINING_FIELDS,
+                    landing: DataFrame | None = None, per: tuple[str, ...] = ()) -> DataFrame:
     """Flat training records with request_office, request_nip, response_id, seq, pos, the given
     text fields (all by default) and jam_pelajaran."""
-    return _records(parsed_training_responses(spark, root, fields), ["request_office", "request_nip"],
+    return _records(parsed_training_responses(spark, root, fields, landing, per), ["request_office", "request_nip", *per],
                     R.TRAINING_LIST)
 
 
@@ -194,9 +199,10 @@ def training_records(spark: SparkSession, root: str) -> DataFrame:
         "request_office", "request_nip", "pos", *R.TRAINING_FIELDS, *R.TRAINING_NUMERIC_FIELDS)
 
 
-def clean_training_source(spark: SparkSession, root: str, fields: list[str] = R.TRAINING_FIELDS) -> DataFrame:
+def clean_training_source(spark: SparkSession, root: str, fields: list[str] = R.TRAINING_FIELDS,
+                          landing: DataFrame | None = None, per: tuple[str, ...] = ()) -> DataFrame:
     """Training records with blank text as NULL in every text field read."""
-    src = training_source(spark, root, fields)
+    src = training_source(spark, root, fields, landing, per)
     return blank_to_null_columns(src, [f for f in R.TRAINING_FIELDS if f in src.columns])
 
 

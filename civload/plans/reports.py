@@ -90,15 +90,23 @@ def top_courses_per_year(spark: SparkSession, root: str, top: int = 10) -> DataF
         .select("tahun", F.col("rank").cast("int"), "kursus", "n_employees")
 
 
+def _records_as_maps(spark: SparkSession, root: str) -> DataFrame:
+    """``records`` of each request's current training response, if found: every field sent, as text."""
+    schema = json_envelope_schema(TRAINING_LIST, MapType(StringType(), StringType()))
+    landing = read_table(spark, root, "training_responses").select(
+        *TRAINING_REQUEST, "response_id", "seq", "http_status", parse_json_response(F.col("body"), schema).alias("env"))
+    found_list = F.when(envelope_is_found(F.lit(""), F.col("env")), F.col("env")[TRAINING_LIST])
+    return current_responses(landing, TRAINING_REQUEST).select(*TRAINING_REQUEST, found_list.alias("records"))
+
+
 def duplicate_training_records(spark: SparkSession, root: str) -> DataFrame:
-    """Requests whose current response repeats a record exactly, with list length and distinct count."""
-    recs = training_source(spark, root)
-    fields = [*TRAINING_FIELDS, *TRAINING_NUMERIC_FIELDS]
-    per_record = recs.groupBy("request_office", "request_nip", *fields).agg(F.count(F.lit(1)).alias("n"))
-    per_request = per_record.groupBy("request_office", "request_nip").agg(
-        F.sum("n").cast("bigint").alias("n_records"), F.count(F.lit(1)).alias("n_distinct"))
-    return per_request.where(F.col("n_distinct") < F.col("n_records")).select(
-        F.col("request_office").alias("kode_kantor"), F.col("request_nip").alias("nip"), "n_records", "n_distinct")
+    """Requests whose current response repeats a record exactly, with list length and distinct count. All
+    fields count, also those no load knows; an absent field equals null."""
+    fields = lambda record: F.array_sort(F.map_entries(F.map_filter(record, lambda _, value: value.isNotNull())))
+    counted = _records_as_maps(spark, root).select(
+        *TRAINING_REQUEST, F.size("records").cast("bigint").alias("n_records"),
+        F.size(F.array_distinct(F.transform("records", fields))).cast("bigint").alias("n_distinct"))
+    return counted.where(F.col("n_distinct") < F.col("n_records"))
 
 
 def approx_participants_per_course(spark: SparkSession, root: str, rsd: float = 0.01) -> DataFrame:
@@ -111,11 +119,7 @@ def record_field_presence(spark: SparkSession, root: str) -> DataFrame:
     """For every field name seen in any training record: records without it, with JSON null,
     with blank text and filled. Bodies are parsed once, with the records as maps so unknown
     field names are seen too."""
-    schema = json_envelope_schema(TRAINING_LIST, MapType(StringType(), StringType()))
-    landing = read_table(spark, root, "training_responses").select(
-        *TRAINING_REQUEST, "response_id", "seq", "http_status", parse_json_response(F.col("body"), schema).alias("env"))
-    found_list = F.when(envelope_is_found(F.lit(""), F.col("env")), F.col("env")[TRAINING_LIST])
-    records = current_responses(landing, TRAINING_REQUEST).select(F.explode(found_list).alias("rec"))
+    records = _records_as_maps(spark, root).select(F.explode("records").alias("rec"))
     # One more entry for each record counts them in the same aggregate.
     every = F.array(F.struct(F.lit(None).cast("string").alias("key"), F.lit("").alias("value")))
     entries = records.select(F.inline(F.concat(F.map_entries("rec"), every)).alias("field", "value"))

@@ -20,7 +20,7 @@ from civload.functions.responses import TRAINING_FIELDS, TRAINING_LIST, TRAINING
 from civload.functions.text import blank_to_null_columns, strip_leading_digits
 from civload.operators.ids import assign_ids, max_id
 from civload.operators.lookups import (
-    match_sessions as join_sessions, resolve_course as join_course,
+    all_equal, match_sessions as join_sessions, resolve_course as join_course,
     resolve_employee as join_employee, sessions_with_course as join_course_name,
 )
 from civload.operators.merge import CHANGE, insert_if_absent, update_matched, upsert_by_parent_key
@@ -34,6 +34,8 @@ log = logging.getLogger(__name__)
 
 SESSION_KEY = ["diklat_id", "tanggal_mulai", "tanggal_selesai", "tahun", "tempat"]
 SESSION_COLUMNS = ["id", *SESSION_KEY, "lama_pelatihan"]
+# What tells the sessions of normalised records apart.
+SESSION_SOURCE = ["kursus", "tanggal_mulai", "tanggal_selesai", "tahun", "lokasi"]
 # Record fields normalized_training always reads, and those a session row is built from.
 NORMALIZED_FIELDS = ["kursus", "mulai", "selesai"]
 SESSION_FIELDS = ["kursus", "mulai", "selesai", "tahun", "lokasi"]
@@ -42,11 +44,13 @@ COURSE_COLUMNS = ["id", "kursus", "sumber_data"]
 
 # ---------------------------------------------------------------- building blocks
 
-def normalized_training(spark: SparkSession, root: str, fields: list[str] = TRAINING_FIELDS) -> DataFrame:
+def normalized_training(spark: SparkSession, root: str, fields: list[str] = TRAINING_FIELDS,
+                        landing: DataFrame | None = None, per: tuple[str, ...] = ()) -> DataFrame:
     """Clean records with the course name stripped (raw kept as kursus_raw), parsed start and
     end timestamps, their dates, and the floored day count lama_pelatihan. Only the given text
-    fields are parsed, besides the course name and the two dates this always needs."""
-    recs = clean_training_source(spark, root, [*NORMALIZED_FIELDS, *fields])
+    fields are parsed, besides the course name and the two dates this always needs. ``landing`` and ``per``
+    are those of ``records.parsed_training_responses``."""
+    recs = clean_training_source(spark, root, [*NORMALIZED_FIELDS, *fields], landing, per)
     start = parse_timestamp_lenient(F.col("mulai"))
     end = parse_timestamp_lenient(F.col("selesai"))
     return recs.withColumns({
@@ -75,33 +79,30 @@ def incoming_sessions(records: DataFrame, courses: DataFrame) -> DataFrame:
                            "lama_pelatihan", "diklat_id").distinct()
 
 
-def merge_sessions(incoming: DataFrame, stored: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
+def named_sessions(records: DataFrame) -> DataFrame:
+    """One row for each course name, start and end date, year and place of the records, with the duration of
+    its last record by (seq, response_id, position): times of day make no session of their own."""
+    last = F.max_by("lama_pelatihan", F.struct("seq", "response_id", "pos")).alias("lama_pelatihan")
+    return records.where(F.col("kursus").isNotNull()).groupBy(*SESSION_SOURCE).agg(last)
+
+
+def merge_sessions(incoming: DataFrame, stored: DataFrame) -> DataFrame:
     """Upsert sessions by the five-column key, NULL equal to NULL.
 
-    A stored session equal on the key keeps its id and takes the incoming lama_pelatihan (the
-    largest when several incoming rows share its key); other incoming rows are inserted with
-    new ids above the stored maximum. Returns (new state with a ``_change`` column, inserted,
-    updated)."""
+    A stored session equal on the key keeps its id and takes the incoming lama_pelatihan (the largest if
+    several incoming rows share its key); other incoming rows are inserted with new ids above the stored
+    maximum. Returns the new state with a ``_change`` column."""
     per_key = incoming.groupBy(*SESSION_KEY).agg(F.max("lama_pelatihan").alias("_new_lama"))
     s = per_key.select(*[F.col(k).alias(f"_i_{k}") for k in SESSION_KEY], "_new_lama", F.lit(True).alias("_hit"))
-    cond = None
-    for k in SESSION_KEY:
-        term = stored[k].eqNullSafe(s[f"_i_{k}"])
-        cond = term if cond is None else cond & term
-    merged = stored.join(s, cond, "left")
+    merged = stored.join(s, all_equal((stored[k], s[f"_i_{k}"]) for k in SESSION_KEY), "left")
     state_old = merged.select(*[
         F.when(F.col("_hit"), F.col("_new_lama")).otherwise(F.col("lama_pelatihan")).alias(c)
         if c == "lama_pelatihan" else F.col(c) for c in SESSION_COLUMNS],
         F.when(F.col("_hit"), F.lit("update")).alias(CHANGE))
-    updated = merged.where(F.col("_hit")).select(*SESSION_COLUMNS)
     st = stored.select(*[F.col(k).alias(f"_t_{k}") for k in SESSION_KEY])
-    ncond = None
-    for k in SESSION_KEY:
-        term = incoming[k].eqNullSafe(st[f"_t_{k}"])
-        ncond = term if ncond is None else ncond & term
-    new_rows = incoming.join(st, ncond, "left_anti")
+    new_rows = incoming.join(st, all_equal((incoming[k], st[f"_t_{k}"]) for k in SESSION_KEY), "left_anti")
     inserted = assign_ids(new_rows, [*SESSION_KEY, "lama_pelatihan"], max_id(stored)).select(*SESSION_COLUMNS)
-    return state_old.unionByName(inserted.withColumn(CHANGE, F.lit("insert"))), inserted, updated
+    return state_old.unionByName(inserted.withColumn(CHANGE, F.lit("insert")))
 
 
 # ---------------------------------------------------------------- record-level views
@@ -212,11 +213,7 @@ def classify_session_changes(spark: SparkSession, root: str) -> DataFrame:
     keys = training_sessions(spark, root).select(*SESSION_KEY).distinct()
     stored = read_table(spark, root, "course_sessions").groupBy(*SESSION_KEY).agg(F.min("id").alias("stored_id"))
     st = stored.select(*[F.col(k).alias(f"_t_{k}") for k in SESSION_KEY], "stored_id")
-    cond = None
-    for k in SESSION_KEY:
-        term = keys[k].eqNullSafe(st[f"_t_{k}"])
-        cond = term if cond is None else cond & term
-    joined = keys.join(st, cond, "left")
+    joined = keys.join(st, all_equal((keys[k], st[f"_t_{k}"]) for k in SESSION_KEY), "left")
     return joined.select(*SESSION_KEY, F.when(F.col("stored_id").isNotNull(), "update").otherwise("insert")
                          .alias("action"), "stored_id")
 
@@ -254,28 +251,35 @@ def _course_sync(spark: SparkSession, root: str, label: str, out_dir: str | None
     return result, counts
 
 
+def training_merge(spark: SparkSession, records: DataFrame, courses: DataFrame, sessions: DataFrame,
+                   label: str, out_dir: str) -> tuple[DataFrame, DataFrame, dict[str, int]]:
+    """Load normalised training records into the given tables: new courses first, then the sessions against the
+    new catalog. Writes both tables under ``out_dir`` and returns them with the counts ``courses_added``,
+    ``sessions_added`` and ``sessions_matched``."""
+    # The records are parsed once: the course names and the sessions both come from this table.
+    named = write_snapshot(named_sessions(records), f"{out_dir}/session_records")
+    courses, course_counts = _course_sync(spark, "", label, out_dir, names=named.select("kursus").distinct(), courses=courses)
+    incoming = write_snapshot(incoming_sessions(named, courses), f"{out_dir}/incoming_sessions")
+    state = merge_sessions(incoming, sessions.select(*SESSION_COLUMNS))
+    sessions, session_counts = write_counted(state, f"{out_dir}/course_sessions", CHANGE, ("insert", "update"))
+    return courses, sessions, {"courses_added": course_counts["insert"], "sessions_added": session_counts["insert"],
+                               "sessions_matched": session_counts["update"], "sessions_total": session_counts["rows"]}
+
+
 def training_sync(spark: SparkSession, root: str, label: str = settings.SOURCE_LABEL, out_dir: str | None = None,
                   courses: DataFrame | None = None, sessions: DataFrame | None = None) -> DataFrame:
     """The whole training load: merge new courses first, then upsert sessions against the new
     catalog. Writes both snapshots and a count table; returns the new sessions table. ``courses``
     and ``sessions`` are the stored tables, those under ``root`` by default."""
     out_dir = out_dir or new_work_dir(spark, "training_sync")
-    # Parse the responses once: the course names and the sessions both come from this table.
-    recs = write_snapshot(
-        normalized_training(spark, root, SESSION_FIELDS).where(F.col("kursus").isNotNull()).select(
-            "kursus", "tanggal_mulai", "tanggal_selesai", "tahun", "lokasi", "lama_pelatihan").distinct(),
-        f"{out_dir}/session_records")
-    courses, course_counts = _course_sync(spark, root, label, out_dir, names=recs.select("kursus").distinct(),
-                                          courses=courses)
-    stored = (sessions if sessions is not None else read_table(spark, root, "course_sessions")).select(*SESSION_COLUMNS)
-    incoming = write_snapshot(incoming_sessions(recs, courses), f"{out_dir}/incoming_sessions")
-    state, _, _ = merge_sessions(incoming, stored)
-    sessions, session_counts = write_counted(state, f"{out_dir}/course_sessions", CHANGE, ("insert", "update"))
+    courses = courses if courses is not None else read_table(spark, root, "courses")
+    stored = sessions if sessions is not None else read_table(spark, root, "course_sessions")
+    _, sessions, done = training_merge(spark, normalized_training(spark, root, SESSION_FIELDS), courses, stored, label, out_dir)
     counts = spark.createDataFrame([
-        ("courses", "inserted", course_counts["insert"]),
+        ("courses", "inserted", done["courses_added"]),
         ("courses", "updated", 0),
-        ("course_sessions", "inserted", session_counts["insert"]),
-        ("course_sessions", "updated", session_counts["update"]),
+        ("course_sessions", "inserted", done["sessions_added"]),
+        ("course_sessions", "updated", done["sessions_matched"]),
     ], "table_name string, metric string, value bigint")
     write_snapshot(counts, f"{out_dir}/counts")
     return sessions
@@ -287,8 +291,7 @@ def upsert_sessions_before_courses(spark: SparkSession, root: str, out_dir: str
     out_dir = out_dir or new_work_dir(spark, "sessions_before_courses")
     stored = read_table(spark, root, "course_sessions").select(*SESSION_COLUMNS)
     incoming = incoming_sessions(normalized_training(spark, root, SESSION_FIELDS), read_table(spark, root, "courses"))
-    state, _, _ = merge_sessions(incoming, stored)
-    return write_snapshot(state.drop(CHANGE), f"{out_dir}/course_sessions")
+    return write_snapshot(merge_sessions(incoming, stored).drop(CHANGE), f"{out_dir}/course_sessions")
 
 
 def upsert_sessions_by_course(spark: SparkSession, root: str) -> DataFrame:
@@ -446,12 +449,15 @@ COURSE_SYNC_SQL = f"""WITH {_T}, {_NEW_COURSES}
 SELECT id, kursus, sumber_data FROM all_courses"""
 
 
-def _session_merge_sql(catalog: str) -> str:
+def _session_merge_sql(catalog: str, last_record: bool) -> str:
+    """``last_record``: one incoming row for each key, with the duration of its last record."""
+    one = """QUALIFY row_number() OVER (PARTITION BY c.id, CAST(n.s AS DATE), CAST(n.e AS DATE), n.tahun, n.lokasi
+          ORDER BY n.seq DESC, n.response_id DESC, n.pos DESC) = 1""" if last_record else ""
     key_eq = " AND ".join(f"s.{k} IS NOT DISTINCT FROM i.{k}" for k in SESSION_KEY)
     return f"""incoming AS (
   SELECT DISTINCT CAST(n.s AS DATE) AS tanggal_mulai, CAST(n.e AS DATE) AS tanggal_selesai, n.tahun,
          n.lokasi AS tempat, {_S.days("n.s", "n.e")} AS lama_pelatihan, c.id AS diklat_id
-  FROM tr_norm n JOIN {catalog} c ON n.k = c.kursus),
+  FROM tr_norm n JOIN {catalog} c ON n.k = c.kursus {one}),
 per_key AS (SELECT diklat_id, tanggal_mulai, tanggal_selesai, tahun, tempat, max(lama_pelatihan) AS lama
             FROM incoming GROUP BY ALL),
 upd AS (SELECT s.id, s.diklat_id, s.tanggal_mulai, s.tanggal_selesai, s.tahun, s.tempat,
@@ -465,9 +471,9 @@ SELECT id, diklat_id, tanggal_mulai, tanggal_selesai, tahun, tempat, lama_pelati
 UNION ALL SELECT id, diklat_id, tanggal_mulai, tanggal_selesai, tahun, tempat, lama_pelatihan FROM numbered"""
 
 
-TRAINING_SYNC_SQL = f"""WITH {_T}, {_NEW_COURSES}, {_session_merge_sql("all_courses")}"""
+TRAINING_SYNC_SQL = f"""WITH {_T}, {_NEW_COURSES}, {_session_merge_sql("all_courses", True)}"""
 
-UPSERT_SESSIONS_BEFORE_COURSES_SQL = f"""WITH {_T}, {_session_merge_sql("courses")}"""
+UPSERT_SESSIONS_BEFORE_COURSES_SQL = f"""WITH {_T}, {_session_merge_sql("courses", False)}"""
 
 UPSERT_SESSIONS_BY_COURSE_SQL = f"""WITH {_T},
 incoming AS (

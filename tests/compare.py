@@ -9,7 +9,7 @@ from collections import Counter
 import duckdb
 
 TABLES = ["units", "office_responses", "employee_responses", "training_responses", "agencies",
-          "employees", "courses", "course_sessions"]
+          "employees", "courses", "course_sessions", "session_capacities"]
 
 
 def duckdb_over(folder: str) -> duckdb.DuckDBPyConnection:

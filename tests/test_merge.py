@@ -80,7 +80,7 @@ def test_merge_sessions_updates_only_the_matching_one(spark):
     stored = spark.createDataFrame([(1, 10, None, None, "2020", "A", 99), (2, 10, None, None, "2021", "B", 99)], ddl)
     incoming = spark.createDataFrame([(10, None, None, "2020", "A", 3), (10, None, None, "2022", "C", 1)],
                                      "diklat_id bigint, tanggal_mulai date, tanggal_selesai date, tahun string, tempat string, lama_pelatihan bigint")
-    state, inserted, updated = merge_sessions(incoming, stored)
+    state = merge_sessions(incoming, stored)
     rows = {r.id: (r.tahun, r.lama_pelatihan) for r in state.select(*SESSION_COLUMNS).collect()}
     assert rows == {1: ("2020", 3), 2: ("2021", 99), 3: ("2022", 1)}
 
