@@ -2,35 +2,37 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from civload.plans.records import listed_offices
 from civload.plans.roster import roster_pairs
-from civload.sources.fetch import FetchPolicy, Transport
-from civload.sources.landing import EMPLOYEE_REQUEST, TRAINING_REQUEST
-from civload.sources.retry import retry_until_done
-from civload.sources.services import employee_requests, fetch_roster, fetch_training, training_requests
-from civload.sources.tables import table_path
+from civload.session import new_work_dir
+from civload.sources.fetch import FetchPolicy
+from civload.sources.retry import Service, fetch_until_answered
+from civload.sources.tables import table_path, write_snapshot
+
 
+def fetch_all(spark: SparkSession, units: DataFrame, offices: Service, employees: Service, training: Service,
+              out_root: str, partitions: int, policy: FetchPolicy = FetchPolicy(), pages: DataFrame | None = None) -> DataFrame:
+    """Land the answers of all three services under ``out_root``, where the loads read them.
 
-def fetch_all(spark: SparkSession, units: DataFrame, office_transport: Callable[[], Transport],
-              employee_transport: Callable[[], Transport], training_transport: Callable[[], Transport],
-              out_root: str, service_ns: str, employee_base_url: str, training_base_url: str,
-              policy: FetchPolicy = FetchPolicy(), pages: DataFrame | None = None,
-              partitions: int | None = None, max_rounds: int = 3) -> DataFrame:
-    """Land all three response tables under ``out_root``, where the loads read them.
+    Each stage asks until every request is answered or used up its tries, then the next one asks for what the
+    answers list. A stopped run goes on from the landing tables when called again with the same folder. ``pages``
+    (kode_kantor, page) names further pages of large offices. ``partitions`` is the number of requests that may
+    be under way at once.
 
-    Failed employee and training requests are sent again in up to ``max_rounds`` rounds, employees
-    before their training is asked for, so that recovered offices get theirs. Returns the training
-    requests with their outcome."""
-    landed = fetch_roster(spark, units, office_transport, employee_transport, out_root, service_ns,
-                          employee_base_url, policy, pages)
-    urls = employee_requests(landed.select(*EMPLOYEE_REQUEST).distinct(), employee_base_url)
-    retry_until_done(landed, EMPLOYEE_REQUEST, employee_transport, table_path(out_root, "employee_responses"),
-                     policy, max_rounds, urls)
+    Returns the requests without an answer (service, request, tries, http_status, error, outcome), a table
+    written once for each run."""
+    path = lambda name: table_path(out_root, name)
+    done = {"office": fetch_until_answered(units.select("kode_unit"), offices, path("office_responses"), partitions, policy)}
+    listed = listed_offices(spark, out_root).withColumn("page", F.lit(1))
+    if pages is not None:
+        listed = listed.union(pages.select("kode_kantor", "page").join(listed, "kode_kantor", "left_semi"))
+    done["employee"] = fetch_until_answered(listed, employees, path("employee_responses"), partitions, policy)
     pairs = roster_pairs(spark, out_root, drop_blank=True)
-    landed = fetch_training(pairs, training_transport, out_root, training_base_url, policy, partitions)
-    urls = training_requests(landed.select(*TRAINING_REQUEST).distinct(), training_base_url)
-    return retry_until_done(landed, TRAINING_REQUEST, training_transport, table_path(out_root, "training_responses"),
-                            policy, max_rounds, urls)
+    done["training"] = fetch_until_answered(pairs, training, path("training_responses"), partitions, policy)
+    request = lambda df: F.to_json(F.struct(*df.columns[:-4]))
+    parts = [df.where("outcome <> 'answered'").select(F.lit(name).alias("service"), request(df).alias("request"), *df.columns[-4:])
+             for name, df in done.items()]
+    return write_snapshot(parts[0].union(parts[1]).union(parts[2]), f"{new_work_dir(spark, 'fetch_all')}/unanswered")

@@ -1,21 +1,81 @@
-"""Fetch rounds until every request is answered or given up."""
+"""Fetch rounds until every request is answered or given up.
+
+The landing table is the log of all tries: each try lands one row, so a restarted fetch goes on where the last
+one stopped, and the loads read every answer.
+"""
 
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from dataclasses import dataclass, replace
 
-from pyspark.sql import DataFrame
+from pyspark.errors import AnalysisException
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from civload.session import new_work_dir
 from civload.sources.fetch import FetchPolicy, Transport, fetch_to_landing
 from civload.sources.landing import distinct_landing_rows, latest_rows
+from civload.sources.tables import write_snapshot
+
+
+@dataclass(frozen=True)
+class Service:
+    """A web service: how to open a session, and how to add what a request needs, such as its URL, to a table of
+    keys. The requests also hold ``tries``, how often each was tried before."""
 
+    transport: Callable[[], Transport]
+    requests: Callable[[DataFrame], DataFrame]
 
-def _needs_retry(policy: FetchPolicy):
+
+def _needs_retry(policy: FetchPolicy) -> Column:
     status = F.col("http_status")
     return status.isNull() | status.isin(*policy.retry_statuses)
 
 
+def _read_log(spark: SparkSession, path: str) -> DataFrame | None:
+    try:
+        return distinct_landing_rows(spark.read.parquet(path))
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return None
+
+
+def request_outcomes(log: DataFrame, keys: Sequence[str], policy: FetchPolicy = FetchPolicy()) -> DataFrame:
+    """Each request's number of ``tries``, latest status and error, and its ``outcome``: 'answered' (HTTP 200),
+    'failed' (another final status) or 'unanswered'."""
+    tries = log.groupBy(*keys).agg(F.sum("attempts").alias("tries"))
+    last = latest_rows(log.select(*keys, "seq", "response_id", "http_status", "error"), list(keys))
+    outcome = F.when(F.col("http_status") == 200, "answered").when(_needs_retry(policy), "unanswered").otherwise("failed")
+    return last.join(tries, list(keys)).select(*keys, "tries", "http_status", "error", outcome.alias("outcome"))
+
+
+def fetch_until_answered(keys: DataFrame, service: Service, path: str, partitions: int,
+                         policy: FetchPolicy = FetchPolicy()) -> DataFrame:
+    """Ask for every row of ``keys`` until it is answered or was tried ``policy.retries`` times after the first.
+
+    Each round sends what is still open, one try each, and appends the rows to the landing table in the folder
+    ``path``. Tries that the table holds from an earlier run count. ``partitions`` is the number of client
+    sessions, each with its own pacing. Returns ``request_outcomes``.
+    """
+    spark, names, once = keys.sparkSession, keys.columns, replace(policy, retries=0)
+    keys = write_snapshot(keys.distinct(), new_work_dir(spark, "requests"))
+    while True:
+        log = _read_log(spark, path)
+        if log is None:
+            todo, top = keys.withColumn("tries", F.lit(0).cast("bigint")), (0, 0)
+        else:
+            done = request_outcomes(log, names, policy)
+            open_ = (F.col("outcome").isNull() | (F.col("outcome") == "unanswered")) & (F.coalesce("tries", F.lit(0)) <= policy.retries)
+            todo = keys.join(done, names, "left").where(open_).select(*names, F.coalesce("tries", F.lit(0)).alias("tries"))
+            if todo.isEmpty():
+                return done
+            top = log.agg(F.coalesce(F.max("seq"), F.lit(0)), F.coalesce(F.max("response_id"), F.lit(0))).first()
+        fetch_to_landing(service.requests(todo), names, service.transport, path, once, partitions,
+                         seq_start=int(top[0]), response_id_start=int(top[1]), append=True)
+
+
 def retry_until_done(landing: DataFrame, key_cols: Sequence[str], transport_factory: Callable[[], Transport],
                      path: str, policy: FetchPolicy = FetchPolicy(), max_rounds: int = 3,
                      transport_columns: DataFrame | None = None) -> DataFrame:

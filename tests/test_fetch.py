@@ -69,49 +69,52 @@ def test_soap_and_rest_requests_are_escaped(spark):
     assert training_requests(pairs, "https://x.invalid/d?k=").first().url == "https://x.invalid/d?k=0001&nip=19+9"
 
 
-def test_fetch_chain_lands_offices_then_employees(spark, tmp_path):
-    from civload.sources.services import fetch_roster
-    from civload.sources.tables import read_table
-    office_body = ('<?xml version="1.0"?><S:Envelope xmlns:S="http://schemas.xmlsoap.org/soap/envelope/"><S:Body>'
-                   '<ns2:get_list_data_kantorResponse xmlns:ns2="http://ws.example.invalid/"><return><kode_unit>01'
-                   '</kode_unit><nama_kantor>A</nama_kantor><kode_kantor>0101</kode_kantor></return>'
-                   '</ns2:get_list_data_kantorResponse></S:Body></S:Envelope>')
-
-    def offices():
-        return lambda request, attempt, timeout: (200, office_body)
-
-    def employees():
-        return lambda request, attempt, timeout: (200, '{"status": {"statusCode": "1"}, "dataPegawaiPerKantor": '
-                                                       '[{"nip": "1", "kode_kantor": "0101"}]}')
-
-    units = spark.createDataFrame([("01",)], "kode_unit string")
-    landed = fetch_roster(spark, units, offices, employees, str(tmp_path), "http://ws.example.invalid/",
-                          "https://x.invalid/p?k=", FetchPolicy(min_interval=0.0))
-    assert [r.kode_kantor for r in landed.collect()] == ["0101"]
-    assert read_table(spark, str(tmp_path), "office_responses").count() == 1
-
-
-def test_recovered_answers_reach_the_loads(spark, tmp_path):
-    """Made-up services: the first training request of employee 1 fails, a later round succeeds."""
+def test_chain_asks_until_answered_and_goes_on_after_a_stop(spark, tmp_path):
+    """Made-up services: employee 1 is answered at the third try, employee 3 never, employee 4 is refused."""
     from civload.plans.fetch_chain import fetch_all
     from civload.plans.records import training_records
+    from civload.sources.retry import Service, request_outcomes
+    from civload.sources.services import employee_requests, office_requests, training_requests
+    from civload.sources.tables import read_table
     office_body = ('<?xml version="1.0"?><S:Envelope xmlns:S="http://schemas.xmlsoap.org/soap/envelope/"><S:Body>'
                    '<ns2:get_list_data_kantorResponse xmlns:ns2="http://ws.example.invalid/"><return><kode_unit>01'
                    '</kode_unit><nama_kantor>A</nama_kantor><kode_kantor>0101</kode_kantor></return>'
                    '</ns2:get_list_data_kantorResponse></S:Body></S:Envelope>')
-    people = ('{"status": {"statusCode": "1"}, "dataPegawaiPerKantor": [{"nip": "1", "kode_kantor": "0101"}, '
-              '{"nip": "2", "kode_kantor": "0101"}, {"nip": "3", "kode_kantor": "0101"}]}')
-    courses = '{"status": {"statusCode": "1"}, "diklatPerPegawaiPerKantor": [{"nip": "%s", "nama_diklat": "K"}]}'
+    people = '{"status": {"statusCode": "1"}, "dataPegawaiPerKantor": [%s]}' % ", ".join(
+        '{"nip": "%s", "kode_kantor": "0101"}' % nip for nip in ("1", "2", "3", "4", "3", " "))
+    courses = '{"status": {"statusCode": "1"}, "diklatPerPegawaiPerKantor": [{"nip": "%s", "kursus": "K"}]}'
 
     def training(request, attempt, timeout):
-        assert request["url"].endswith(f"&nip={request['nip']}")
-        down = request["nip"] == "3" or request["nip"] == "1" and request["seq"] <= 3
-        return (503, None) if down else (200, courses % request["nip"])
-
-    done = fetch_all(spark, spark.createDataFrame([("01",)], "kode_unit string"),
-                     lambda: lambda *_: (200, office_body), lambda: lambda *_: (200, people), lambda: training,
-                     str(tmp_path), "http://ws.example.invalid/", "https://x.invalid/p?k=", "https://x.invalid/d?k=",
-                     FetchPolicy(retries=0, min_interval=0.0), max_rounds=2)
-    assert {(r.nip, r["round"], r.outcome) for r in done.collect()} == {
-        ("1", 1, "answered"), ("2", 0, "answered"), ("3", 2, "given_up")}
+        assert request["url"].endswith(f"&nip={request['nip']}") and attempt == 1
+        if request["nip"] == "3":
+            raise ConnectionError("down")
+        if request["nip"] == "4":
+            return 404, None
+        return (503, None) if request["nip"] == "1" and request["tries"] < 2 else (200, courses % request["nip"])
+
+    def stopped(request, attempt, timeout):
+        raise AssertionError("already answered")
+
+    def run(retries, office=lambda *_: (200, office_body)):
+        return fetch_all(
+            spark, spark.createDataFrame([("01",)], "kode_unit string"),
+            Service(lambda: office, lambda keys: office_requests(keys, "http://ws.example.invalid/")),
+            Service(lambda: lambda *_: (200, people), lambda keys: employee_requests(keys, "https://x.invalid/p?k=")),
+            Service(lambda: training, lambda keys: training_requests(keys, "https://x.invalid/d?k=")),
+            str(tmp_path), 2, FetchPolicy(retries=retries, min_interval=0.0))
+
+    left = {(r.service, r.request, r.tries, r.outcome) for r in run(1).collect()}
+    name = '{"kode_kantor":"0101","nip":"%s"}'
+    assert left == {("training", name % "1", 2, "unanswered"), ("training", name % "3", 2, "unanswered"), ("training", name % "4", 1, "failed")}
+    left = {(r.request, r.tries) for r in run(3, stopped).collect()}
+    assert left == {(name % "3", 4), (name % "4", 1)}
+    landed = read_table(spark, str(tmp_path), "training_responses")
+    assert {r.nip: r.tries for r in request_outcomes(landed, ["kode_kantor", "nip"]).collect()} == {"1": 3, "2": 1, "3": 4, "4": 1}
+    assert landed.select("response_id").distinct().count() == landed.count() == 9
     assert sorted(r.request_nip for r in training_records(spark, str(tmp_path)).collect()) == ["1", "2"]
+
+
+def test_no_requests_leave_an_empty_landing_table(spark, tmp_path):
+    from civload.sources.retry import Service, fetch_until_answered
+    keys = spark.createDataFrame([], "kode_unit string")
+    assert fetch_until_answered(keys, Service(lambda: None, lambda todo: todo), f"{tmp_path}/log", 1).count() == 0
