@@ -6,8 +6,10 @@ documents that can link at all:
 
 1. Documents with equal sets are one row of the matrix.
 2. From the sizes follows how many n-grams two linked sets can differ in at most. Each set is dealt by
-   hash into more parts than that, so linked sets have an equal part. Sets that share a part, directly
-   or through others, form a block. This only needs a hash for each part.
+   hash into more parts than that, so linked sets have equal parts. This only needs a hash for each part.
+   As there are some parts to spare, each set leaves out as many of its most frequent ones; linked sets
+   still have one in common, while passages that many unlike texts share no longer bring them together.
+   Sets that share a part, directly or through others, form a block.
 3. Each block multiplies its incidence matrix in column tiles, accumulates the overlap counts and drops
    the pairs below the bound that their two sizes set. A block over ``BLOCK_ROWS`` rows or
    ``BLOCK_NGRAMS`` n-grams is split, first by size, and its pieces are multiplied pair by pair where
@@ -25,7 +27,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from civload.llm.components import connected_components
@@ -37,6 +39,8 @@ from civload.sources.tables import read_table, write_snapshot
 BLOCK_ROWS = 1024
 BLOCK_NGRAMS = 1 << 20
 TILE = 4096
+# Declared not null, so that both uses of the parts plan the same shuffle and share it.
+PART = "part bigint not null, same bigint not null"
 
 
 def ngram_sets(data: np.ndarray, offsets: np.ndarray, n: int) -> tuple[np.ndarray, np.ndarray]:
@@ -70,7 +74,7 @@ class SizeClasses:
             self.low.append(self.low[-1] * 3 // 2 + 1)
         self.low = np.array(self.low)
         most = 2 * (self.low[1:] - 1) * (100 - share) // (100 + share)  # n-grams that linked sets differ in
-        self.spare = 2 + most // 12
+        self.spare = 2 + most // 4
         self.parts = np.where(most > 0, most + 1 + self.spare, 0)
 
     def of(self, sizes: np.ndarray) -> list[tuple[np.ndarray, np.ndarray]]:
@@ -80,12 +84,14 @@ class SizeClasses:
         return [(np.flatnonzero(sizes > 0), own[sizes > 0]), (near, own[near] + 1)]
 
 
-def _part_hashes(grams: np.ndarray, bounds: np.ndarray, classes: SizeClasses) -> tuple[np.ndarray, np.ndarray]:
-    """(set, hash) of every part of every set. Empty parts count for nothing, as spare parts make up for
-    them; a set with more empty parts than spare ones also gets one hash that all such sets share."""
-    who, said = [], []
+def _part_hashes(grams: np.ndarray, bounds: np.ndarray, classes: SizeClasses) -> tuple[np.ndarray, ...]:
+    """(set, hash, 0 or 1 for the set's own size class or the next) of every part of every set, and how many
+    parts each set can do without in either class. Empty parts count for nothing, as spare parts make up for them; a
+    set with more empty parts than spare ones also gets one hash that all such sets share."""
     sizes = np.diff(bounds)
-    for rows, kind in classes.of(sizes):
+    free = np.zeros((2, len(sizes)), np.int64)
+    found = [(np.zeros(0, np.int64), np.zeros(0, np.uint64), np.zeros(0, np.int64))]
+    for which, (rows, kind) in enumerate(classes.of(sizes)):
         rows, kind = rows[classes.parts[kind] > 0], kind[classes.parts[kind] > 0]
         if not len(rows):
             continue
@@ -100,51 +106,17 @@ def _part_hashes(grams: np.ndarray, bounds: np.ndarray, classes: SizeClasses) ->
         starts = np.flatnonzero(new)
         salt = scramble(kind.astype(np.uint64) << np.uint64(40))
         total = np.add.reduceat(scramble(grams[at] + np.uint64(1)), starts)
-        who.append(rows[own[starts]])
-        said.append(scramble(total + salt[own[starts]] + scramble(part[starts])))
-        sparse = parts.astype(np.int64) - np.bincount(own[starts], minlength=len(rows)) > classes.spare[kind]
-        who.append(rows[sparse])
-        said.append(salt[sparse])
-    if not who:
-        return np.zeros(0, np.int64), np.zeros(0, np.uint64)
-    who, said = np.concatenate(who), np.concatenate(said)
-    order = np.argsort(who, kind="stable")
-    return who[order], said[order]
-
-
-def _cell_counts(grams: np.ndarray, sizes: np.ndarray) -> pa.Array:
-    """Each set's n-grams counted in cells by the leading bits of the hash, some four to a cell and a byte
-    for each cell. Two sets differ in at least as many n-grams as their counts do, also after
-    neighbouring cells are added up."""
-    bits = np.clip(np.log2(np.maximum(sizes, 1) / 4).astype(np.int64), 1, 16)
-    first = np.append(0, np.cumsum(1 << bits))
-    cell = np.repeat(first[:-1], sizes) + (grams >> np.repeat(64 - bits, sizes).astype(np.uint64)).astype(np.int64)
-    counts = np.minimum(np.bincount(cell, minlength=first[-1]), 255).astype(np.uint8)
-    return pa.Array.from_buffers(pa.binary(), len(sizes), [None, pa.py_buffer(first.astype(np.int32)), pa.py_buffer(counts)])
-
-
-def _tie_similar(table: pa.Table, share: int) -> pa.Table:
-    """Ties between the sets of a block whose cell counts are near enough for a link."""
-    ids, sizes = table["id"].to_numpy(), table["size"].to_numpy()
-    cells = [np.frombuffer(c, np.uint8).astype(np.int16) for c in table["cells"].to_pylist()]
-    width = min(len(c) for c in cells)
-    counts = np.stack([c.reshape(width, -1).sum(axis=1, dtype=np.int32) for c in cells])
-    piece = table["piece"].to_numpy()
-    left = np.flatnonzero(piece == piece.min())
-    right = left if (table["pair"].to_numpy() == piece).all() else np.flatnonzero(piece != piece.min())
-    group = np.arange(len(ids))
-    for k in left:
-        apart = np.abs(counts[right] - counts[k]).sum(axis=1)
-        near = right[apart * (100 + share) <= (sizes[right] + sizes[k]) * (100 - share)]
-        tied = np.unique(np.append(group[near], group[k]))
-        if len(tied) > 1:
-            group[np.isin(group, tied)] = tied[0]
-    moved = np.flatnonzero(group != np.arange(len(ids)))
-    return pa.table({"id": ids[moved], "tied": ids[group[moved]]})
+        own = own[starts]
+        spare = classes.spare[kind] - (parts.astype(np.int64) - np.bincount(own, minlength=len(rows)))
+        free[which, rows] = np.maximum(spare, 0)
+        found.append((rows[own], scramble(total + salt[own] + scramble(part[starts])), np.full(len(own), which)))
+        found.append((rows[spare < 0], salt[spare < 0], np.full((spare < 0).sum(), which)))
+    return *(np.concatenate(column) for column in zip(*found)), free
 
 
 def _scan(docs: DataFrame, id_col: str, text_col: str, n: int, share: int, parts: bool) -> DataFrame:
-    """Either (id, set size, hash of the set, cell counts) of every text, or (hash of a part, hash of its set) of every part."""
+    """Either (id, set size, hash of the set, parts it can do without in its own size class and in the next) of
+    every text, or (hash of a part, hash of its set) of every part, the latter one higher for the next class."""
     id_type = docs.schema[id_col].dataType.simpleString()
 
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -155,17 +127,17 @@ def _scan(docs: DataFrame, id_col: str, text_col: str, n: int, share: int, parts
                 total = np.zeros(len(grams) + 1, np.uint64)
                 np.cumsum(scramble(grams), out=total[1:])
                 sizes = np.diff(bounds)
-                same = scramble(total[bounds[1:]] - total[bounds[:-1]] + sizes.astype(np.uint64)).view(np.int64)
+                same = scramble(total[bounds[1:]] - total[bounds[:-1]] + sizes.astype(np.uint64)) & ~np.uint64(1)
+                who, said, which, free = _part_hashes(grams, bounds, classes)
                 if parts:
-                    who, said = _part_hashes(grams, bounds, classes)
-                    yield pa.RecordBatch.from_arrays([pa.array(said.view(np.int64)), pa.array(same[who])], ["part", "same"])
+                    yield pa.RecordBatch.from_arrays(
+                        [pa.array(said.view(np.int64)), pa.array((same[who] + which.astype(np.uint64)).view(np.int64))], ["part", "same"])
                 else:
                     yield pa.RecordBatch.from_arrays(
-                        [batch.column(0).slice(at, len(sizes)), pa.array(sizes, pa.int64()), pa.array(same),
-                         _cell_counts(grams, sizes)], ["id", "size", "same", "cells"])
+                        [batch.column(0).slice(at, len(sizes)), pa.array(sizes, pa.int64()), pa.array(same.view(np.int64)),
+                         pa.array(free[0]), pa.array(free[1])], ["id", "size", "same", "free", "free_next"])
 
-    # Declared not null, so that both uses of the parts below plan the same shuffle and share it.
-    schema = "part bigint not null, same bigint not null" if parts else f"id {id_type}, size bigint, same bigint, cells binary"
+    schema = PART if parts else f"id {id_type}, size bigint, same bigint, free bigint, free_next bigint"
     return docs.select(id_col, text_col).mapInArrow(work, schema)
 
 
@@ -179,13 +151,13 @@ def overlaps(grams: np.ndarray, bounds: np.ndarray, left: np.ndarray, right: np.
     _, column = np.unique(column, return_inverse=True)
     order = np.argsort(column, kind="stable")
     own, column = own[order], column[order]
-    counts = np.zeros((len(left), len(right)), np.float32)
+    counts = np.zeros((len(left), len(right)), np.int64)
     width = int(column[-1]) + 1 if len(column) else 0
     for start in range(0, width, TILE):
         a, b = np.searchsorted(column, [start, start + TILE])
         tile = np.zeros((len(sizes), min(TILE, width - start)), np.float32)
         tile[own[a:b], column[a:b] - start] = 1
-        counts += tile[left] @ tile[right].T
+        counts += (tile[left] @ tile[right].T).astype(np.int64)
     return counts
 
 
@@ -248,23 +220,25 @@ def _split_blocks(members: DataFrame, share: int) -> DataFrame:
     others = steps.select("block", F.col("step").alias("near"), "pieces")
     return (own.withColumn("near", F.explode(near)).join(others, ["block", "near"])
             .withColumn("part", F.explode(F.sequence(F.lit(0), F.col("pieces") - 1)))
-            .select("id", "copies", "size", "block", "whole", "piece", number("near", F.col("part")).alias("pair")))
+            .select("id", "copies", "size", "block", "piece", number("near", F.col("part")).alias("pair")))
 
 
-def _refine_blocks(members: DataFrame, sets: DataFrame, share: int) -> DataFrame:
-    """Break up blocks that need more than one piece.
+def _ties(parts: DataFrame, rows: DataFrame) -> DataFrame:
+    """(``same``, ``low``): ties between sets that share a part, after each set left out its most frequent ones.
 
-    Passages that many documents share tie sets together that cannot link. Cell counts, a tenth of the
-    text, rule most of them out, so that few texts have to travel more than once.
+    Linked sets have more equal parts than either may leave out, and both rank them alike, so the least frequent
+    of these stays with both.
     """
-    placed = _split_blocks(members, share).checkpoint()
-    cells = placed.filter("whole > 1").join(sets.select("id", "cells"), "id")
-    low, high = F.least("piece", "pair").alias("low"), F.greatest("piece", "pair").alias("high")
-    ties = cells.groupBy("block", low, high).applyInArrow(lambda table: _tie_similar(table, share), "id bigint, tied bigint")
-    columns = ["id", "copies", "size"]
-    broken = placed.filter("whole > 1").select(*columns).distinct().join(connected_components(ties), "id")
-    return placed.filter("whole = 1").select(*columns, F.struct(F.lit(0).alias("a"), F.col("block").alias("b")).alias("block")).union(
-        broken.select(*columns, F.struct(F.lit(1).alias("a"), F.col("component").alias("b"))))
+    parts = parts.repartition(int(parts.sparkSession.conf.get("spark.sql.shuffle.partitions")), "part")
+    shared = parts.groupBy("part").agg(F.min("same").alias("low"), F.max("same").alias("high"), F.count("same").alias("seen"))
+    met = parts.join(shared.filter("low <> high").select("part", "seen"), "part").distinct()
+    of = met.select("part", "seen", F.expr("same & ~1L").alias("same"), F.expr("same & 1L").alias("next"))
+    free = F.when(F.col("next") == 1, F.col("free_next")).otherwise(F.col("free"))
+    rank = F.row_number().over(Window.partitionBy("same", "next").orderBy(F.desc("seen"), "part"))
+    kept = of.join(rows.select("same", "free", "free_next"), "same").withColumn("rank", rank).filter(F.col("rank") > free)
+    kept = write_snapshot(kept.select("part", "same"), new_work_dir(parts.sparkSession, "shingles"))
+    low = kept.groupBy("part").agg(F.min("same").alias("low"))
+    return kept.join(low, "part").filter("same <> low").select("same", "low").distinct()
 
 
 def near_duplicates(docs: DataFrame, n: int = 5, share: int = 80, id_col: str = "doc_id",
@@ -278,18 +252,14 @@ def near_duplicates(docs: DataFrame, n: int = 5, share: int = 80, id_col: str =
     spark = docs.sparkSession
     sets = write_snapshot(_scan(docs, id_col, text_col, n, share, False), new_work_dir(spark, "shingles"))
     rows = sets.filter("size > 0 and id is not null").groupBy("same").agg(
-        F.min("id").alias("id"), F.count(F.lit(1)).alias("copies"), F.first("size").alias("size"))
+        F.min("id").alias("id"), F.count(F.lit(1)).alias("copies"), *[F.first(c).alias(c) for c in ("size", "free", "free_next")])
     rows = write_snapshot(rows, new_work_dir(spark, "shingles"))
 
-    # One shuffle serves both the aggregate and the join with it.
-    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    parts = _scan(docs.filter(F.col(id_col).isNotNull()), id_col, text_col, n, share, True).repartition(partitions, "part")
-    shared = parts.groupBy("part").agg(F.min("same").alias("low"), F.max("same").alias("high")).filter("low <> high")
-    ties = parts.join(shared, "part").filter("same <> low").select("same", "low").distinct()
+    ties = _ties(_scan(docs.filter(F.col(id_col).isNotNull()), id_col, text_col, n, share, True), rows)
     blocks = connected_components(ties).select(F.col("id").alias("same"), F.col("component").alias("block"))
 
     members = blocks.join(rows, "same").select("id", "copies", "size", "block")
-    placed = _split_blocks(_refine_blocks(members, sets, share), share)
+    placed = _split_blocks(members, share)
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     low, high = F.least("piece", "pair").alias("low"), F.greatest("piece", "pair").alias("high")
     placed = placed.checkpoint()
