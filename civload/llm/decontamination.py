@@ -1,18 +1,19 @@
 """Find passages of test items inside training documents, also edited ones.
 
-1. Every word n-gram of the test items is looked up in every document. Hits of one item that lie on
-   about the same diagonal (place in the document minus place in the item) make a candidate passage.
-2. Candidates with a rare seed go on: an n-gram that is not among the most frequent quarter of its
-   item's, by the number of candidates in the whole corpus that contain it. The others, mostly common
-   phrases, are left out only if too few of their words are the item's to reach the score needed.
-3. Candidates are joined to their items and scored by Smith-Waterman alignment over words (match 1,
-   other word or gap -0.5). A passage counts when its score reaches ``min_share`` of the item's
-   words, or ``min_words``.
-
-Words are runs of letters and digits in lower case, so punctuation and case make no difference. Items
-are taken in blocks of about ``BLOCK_BYTES``, each compared with all documents; only a block is ever
-sent to the tasks. Null or empty texts and items match nothing; items with fewer words than an n-gram
-are looked up as a whole. Repeated items are each reported.
+1. Seeds are pairs of words of the test items, neighbours and those with one word between them, so a copy in
+   which every second word was changed still has some. A first pass counts each seed in all documents.
+2. Of every three seeds in a row an item keeps the rarest, so each part of it has some, however often it was
+   copied. A second pass looks these up in every document; several on about the same diagonal (place in the
+   document minus place in the item) make a candidate passage. One whose words cannot reach the score
+   needed, in whatever order, is left out.
+3. Candidates are scored by Smith-Waterman alignment over words (match 1, other word or gap -0.5). A passage
+   counts when its score reaches ``min_share`` of the item's words, or ``min_words``.
+
+Words are runs of letters and digits in lower case, so punctuation and case make no difference. Items are taken
+in blocks of about ``BLOCK_BYTES``, each compared with all documents; only a block is ever sent to the tasks.
+Null or empty texts and items match nothing; an item of one word is looked up as it is. Repeated items are each
+reported. Candidates are cut into windows that no alignment can exceed, so a text that repeats an item for ever
+needs no more memory than others.
 """
 
 from __future__ import annotations
@@ -22,73 +23,107 @@ from functools import reduce
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from civload.llm.filters import without_ids
-from civload.llm.words import LETTERS, Words, find_words, ngrams, text_slices
+from civload.llm.words import LETTERS, Words, find_words, ngrams, scramble, text_slices
 from civload.sources.tables import read_table
 
-SEED_WORDS = 3
 BLOCK_BYTES = 8 << 20
 MARGIN = 6
 PENALTY = 0.5
+CELLS = 1 << 18  # words aligned at once
+FEW_SEEDS = 16  # items with fewer keep them all, and one is enough for a candidate
+# Seeds by the distance of their words; an item of one word is its own seed.
+GAPS = (1, 2)
+
+
+def _pairs(hashes: np.ndarray, gap: int) -> np.ndarray:
+    """Hashes of the pairs of words ``gap`` apart, or of single words."""
+    return scramble(ngrams(np.stack([hashes[:-gap], hashes[gap:]], axis=1).ravel(), 2)[::2] + np.uint64(gap)) if gap else hashes
 
 
 class ItemSeeds:
-    """Sorted n-gram hashes of a block of items, with the item and place of each occurrence."""
+    """Sorted seeds of a block of items, with the item and place of each occurrence."""
 
     def __init__(self, texts: list[str]):
-        grams, items, places, self.words = [], [], [], []
+        seeds, items, places, rows, self.words = [], [], [], [], []
         for k, text in enumerate(texts):
             data = np.frombuffer(text.encode(), np.uint8)
             hashes = find_words(data, np.array([0, len(data)]), LETTERS).hashes
-            own = ngrams(hashes, min(SEED_WORDS, len(hashes))) if len(hashes) else hashes
             self.words.append(hashes)
-            grams.append(own)
-            items.append(np.full(len(own), k))
-            places.append(np.arange(len(own)))
-        grams, items, places = (np.concatenate(x) for x in (grams, items, places))
-        order = np.argsort(grams, kind="stable")
-        self.grams, self.items, self.places = grams[order], items[order], places[order]
+            for gap in GAPS if len(hashes) > 1 else (0,):
+                own = _pairs(hashes, gap) if len(hashes) > gap else hashes[:0]
+                seeds.append(own)
+                items.append(np.full(len(own), k))
+                places.append(np.arange(len(own)))
+                rows.append(np.full(len(own), len(rows)))
         self.lengths = np.array([len(w) for w in self.words])
-        self.short = sorted({len(w) for w in self.words if 0 < len(w) < SEED_WORDS})
-
-    def hits(self, words: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-        """(text, place of the word, occurrence in the seed table) of each shared n-gram."""
-        owner = words.owner()
-        found = []
-        for n in (SEED_WORDS, *self.short):
-            grams = ngrams(words.hashes, n)
-            low = np.searchsorted(self.grams, grams)
-            at = np.flatnonzero(self.grams[np.minimum(low, len(self.grams) - 1)] == grams)
-            at = at[owner[at] == owner[at + n - 1]]
-            low = low[at]
-            count = np.searchsorted(self.grams, grams[at], side="right") - low
-            which = np.repeat(low, count) + np.arange(count.sum()) - np.repeat(np.cumsum(count) - count, count)
-            whole = np.minimum(self.lengths[self.items[which]], SEED_WORDS) == n
-            found.append((np.repeat(at, count)[whole], which[whole]))
-        place, which = (np.concatenate(x) for x in zip(*found, strict=True))
-        return owner[place] if len(place) else place, place, which, self.items[which]
-
-
-def _candidates(seeds: ItemSeeds, words: Words) -> Iterator[tuple[int, int, int, int, list[int]]]:
-    """(text, item, first word, end word, seed n-grams) of each group of hits on about one diagonal."""
-    text, place, which, item = seeds.hits(words)
-    if not len(place):
-        return
-    diagonal = place - seeds.places[which]
-    order = np.lexsort((diagonal, item, text))
-    text, item, diagonal, which = text[order], item[order], diagonal[order], which[order]
-    new = np.ones(len(text), bool)
-    new[1:] = ((text[1:] != text[:-1]) | (item[1:] != item[:-1])
-               | (np.diff(diagonal) > MARGIN + seeds.lengths[item[1:]] // 4))
-    for start, end in zip(np.flatnonzero(new), np.append(np.flatnonzero(new)[1:], len(new)), strict=True):
-        t, i = int(text[start]), int(item[start])
-        slack = MARGIN + int(seeds.lengths[i]) // 4
-        yield (t, i, max(int(words.first[t]), int(diagonal[start]) - slack),
-               min(int(words.first[t + 1]), int(diagonal[end - 1]) + int(seeds.lengths[i]) + slack),
-               np.unique(seeds.grams[which[start:end]]).astype(np.int64).tolist())
+        self.gaps = GAPS if (self.lengths != 1).all() else (0, *GAPS)
+        self._keep(*(np.concatenate(x) for x in (seeds, items, places, rows)))
+
+    def _keep(self, seeds: np.ndarray, items: np.ndarray, places: np.ndarray, rows: np.ndarray) -> None:
+        """``rows`` numbers the rows of seeds, one for each item and gap."""
+        order = np.argsort(seeds, kind="stable")
+        self.seeds, self.items, self.places, self.rows = seeds[order], items[order], places[order], rows[order]
+        self.filter = np.zeros(1 << 22, bool)
+        self.filter[seeds >> np.uint64(42)] = True
+        self.least = np.where(np.bincount(items, minlength=len(self.words)) < FEW_SEEDS, 1, 2)
+
+    def keep_rare(self, counts: np.ndarray) -> None:
+        """Keep the seeds whose ``counts`` (one for each occurrence here) are the smallest of three in a row."""
+        order = np.lexsort((self.places, self.rows))
+        counts, rows = counts[order].astype(float), self.rows[order]
+        near = np.full((5, len(order)), np.inf)  # counts of the seeds from two places before to two after
+        for k, shift in enumerate(range(-2, 3)):
+            a, b = slice(max(0, -shift), len(order) - max(0, shift)), slice(max(0, shift), len(order) - max(0, -shift))
+            near[k, a] = np.where(rows[a] == rows[b], counts[b], np.inf)
+        smallest = np.max([near[k:k + 3].min(axis=0) for k in range(3)], axis=0)
+        kept = order[(counts <= smallest) | (self.least[self.items[order]] == 1)]
+        self._keep(self.seeds[kept], self.items[kept], self.places[kept], self.rows[kept])
+
+    def find(self, words: Words) -> tuple[np.ndarray, np.ndarray]:
+        """(word, first occurrence here) of each seed in the texts."""
+        owner, found = words.owner(), []
+        for gap in self.gaps:
+            if len(words.hashes) > gap:
+                seeds = _pairs(words.hashes, gap)
+                at = np.flatnonzero(self.filter[seeds >> np.uint64(42)])
+                at = at[owner[at] == owner[at + gap]]
+                low = np.searchsorted(self.seeds, seeds[at])
+                hit = self.seeds[np.minimum(low, len(self.seeds) - 1)] == seeds[at]
+                found.append((at[hit], low[hit]))
+        none = np.zeros(0, np.int64)
+        return tuple(np.concatenate(x) for x in zip((none, none), *found))
+
+    def candidates(self, words: Words) -> Iterator[tuple[int, int, int, int]]:
+        """(text, item, first word, end word) of each group of seeds on about one diagonal, in windows of six times
+        the item's length that overlap by half: an alignment spans three times its length at most."""
+        place, low = self.find(words)
+        if not len(place):
+            return
+        count = np.searchsorted(self.seeds, self.seeds[low], side="right") - low
+        which = np.repeat(low, count) + np.arange(count.sum()) - np.repeat(np.cumsum(count) - count, count)
+        place, item = np.repeat(place, count), self.items[which]
+        text, diagonal = words.owner()[place], place - self.places[which]
+        order = np.lexsort((diagonal, item, text))
+        text, item, diagonal = text[order], item[order], diagonal[order]
+        slack = MARGIN + self.lengths[item] // 4
+        new = np.ones(len(text), bool)
+        new[1:] = (text[1:] != text[:-1]) | (item[1:] != item[:-1]) | (np.diff(diagonal) > slack[1:])
+        starts = np.flatnonzero(new)
+        ends = np.append(starts[1:], len(new))
+        for start, end in zip(starts, ends):
+            t, i = int(text[start]), int(item[start])
+            if end - start < self.least[i]:
+                continue
+            length = int(self.lengths[i])
+            first = max(int(words.first[t]), int(diagonal[start]) - int(slack[start]))
+            last = min(int(words.first[t + 1]), int(diagonal[end - 1]) + length + int(slack[start]))
+            for at in range(first, max(first + 1, last - 3 * length), 3 * length):
+                yield t, i, at, min(last, at + 6 * length)
 
 
 def highest_score(item: np.ndarray, passage: np.ndarray) -> float:
@@ -131,78 +166,64 @@ def align(item: np.ndarray, passages: list[np.ndarray]) -> list[tuple[float, int
     return [(float(s), int(a), int(b)) for s, (a, b) in zip(best, span, strict=True)]
 
 
-FOUND = "doc_id {id}, item int, first_word bigint, seeds array<bigint>, words array<bigint>"
+def _count_seeds(docs: DataFrame, seeds: Broadcast) -> np.ndarray:
+    """How often each seed occurs in all documents."""
+    def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros(len(seeds.value.seeds), np.int64)
+        for batch in batches:
+            for _, data, offsets in text_slices(batch.column(1)):
+                total += np.bincount(seeds.value.find(find_words(data, offsets, LETTERS))[1], minlength=len(total))
+        seen = np.flatnonzero(total)
+        yield pa.RecordBatch.from_arrays([pa.array(seen), pa.array(total[seen])], ["seed", "n"])
+
+    # As many rows as the block has seeds at most.
+    sums = docs.mapInArrow(work, "seed bigint, n bigint").groupBy("seed").agg(F.sum("n").alias("n")).toArrow()
+    total = np.zeros(len(seeds.value.seeds), np.int64)
+    total[sums["seed"].to_numpy()] = sums["n"].to_numpy()
+    return total[np.searchsorted(seeds.value.seeds, seeds.value.seeds)]
+
+
+def _score_candidates(table: ItemSeeds, passages: dict[int, list[tuple]], needed: np.ndarray) -> Iterator[tuple]:
+    """(row, item, score, first word, end word) of the candidates that reach their score. Those of one item are
+    aligned together, as many as ``CELLS`` allows."""
+    for i, members in passages.items():
+        members.sort(key=lambda m: len(m[2]))
+        while members:
+            rows = max(1, CELLS // len(members[-1][2]))
+            part, members = members[-rows:], members[:-rows]
+            for (row, first, _), (score, a, b) in zip(part, align(table.words[i], [m[2] for m in part])):
+                if score >= needed[i]:
+                    yield row, i, score / len(table.words[i]), first + a, first + b
 
 
 def _find_in_block(docs: DataFrame, items: list[tuple], id_col: str, text_col: str, min_share: float,
                    min_words: int) -> DataFrame:
-    spark = docs.sparkSession
-    seeds = spark.sparkContext.broadcast(ItemSeeds([text for _, text in items]))
-    id_type = docs.schema[id_col].dataType.simpleString()
+    context = docs.sparkSession.sparkContext
+    texts = docs.select(F.col(id_col).alias("doc_id"), F.lower(text_col))
+    table = ItemSeeds([text for _, text in items])
+    table.keep_rare(_count_seeds(texts, context.broadcast(table)))
+    seeds, id_type = context.broadcast(table), docs.schema[id_col].dataType.simpleString()
 
-    def look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         table = seeds.value
+        needed = np.minimum(min_share * table.lengths, min_words)
         for batch in batches:
-            ids, said = batch.column(0), []
+            passages: dict[int, list[tuple]] = {}
             for at, data, offsets in text_slices(batch.column(1)):
                 words = find_words(data, offsets, LETTERS)
-                said += [(at + t, i, a - int(words.first[t]), grams, words.hashes[a:b].astype(np.int64))
-                         for t, i, a, b, grams in _candidates(table, words)]
-            rows, item, first, grams, passage = zip(*said, strict=True) if said else [()] * 5
+                for t, i, a, b in table.candidates(words):
+                    if highest_score(table.words[i], words.hashes[a:b]) >= needed[i]:
+                        passages.setdefault(i, []).append((at + t, a - int(words.first[t]), words.hashes[a:b]))
+            row, i, share, a, b = zip(*found) if (found := list(_score_candidates(table, passages, needed))) else [()] * 5
             yield pa.RecordBatch.from_arrays([
-                ids.take(pa.array(rows, pa.int64())), pa.array(item, pa.int32()), pa.array(first, pa.int64()),
-                pa.array(grams, pa.list_(pa.int64())), pa.array(passage, pa.list_(pa.int64()))],
-                ["doc_id", "item", "first_word", "seeds", "words"])
-
-    found = docs.select(F.col(id_col).alias("doc_id"), F.lower(text_col)).mapInArrow(look_up, FOUND.format(id=id_type))
-    found = found.checkpoint()
-    # Frequencies of the block's own n-grams: as many rows as the block has n-grams at most.
-    counts = {r[0]: r[1] for r in found.select(F.explode("seeds").alias("g")).groupBy("g").count().collect()}
-    common = {k: np.quantile([counts.get(g, 0) for g in grams], 0.75) for k, grams in _grams_by_item(seeds.value)}
-    rare = spark.sparkContext.broadcast((counts, common))
-
-    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        table, (frequency, limit) = seeds.value, rare.value
-        for batch in batches:
-            rows = batch.to_pydict()
-            passage = [np.array(words, np.int64).view(np.uint64) for words in rows["words"]]
-            needed = np.minimum(min_share * table.lengths, min_words)
-            groups: dict[int, list[int]] = {}
-            for k, (i, grams) in enumerate(zip(rows["item"], rows["seeds"], strict=True)):
-                if (min(frequency[g] for g in grams) <= limit[i]
-                        or highest_score(table.words[i], passage[k]) >= needed[i]):
-                    groups.setdefault(i, []).append(k)
-            said = []
-            for i, members in groups.items():
-                own = table.words[i]
-                for at in range(0, len(members), 256):
-                    part = members[at:at + 256]
-                    passages = [passage[k] for k in part]
-                    said += [(k, i, s / len(own), rows["first_word"][k] + a, rows["first_word"][k] + b)
-                             for k, (s, a, b) in zip(part, align(own, passages), strict=True)
-                             if s >= needed[i]]
-            k, i, share, a, b = zip(*said, strict=True) if said else [()] * 5
-            yield pa.RecordBatch.from_arrays([
-                batch.column(0).take(pa.array(k, pa.int64())), pa.array(i, pa.int32()), pa.array(share, pa.float64()),
+                batch.column(0).take(pa.array(row, pa.int64())), pa.array(i, pa.int32()), pa.array(share, pa.float64()),
                 pa.array(a, pa.int64()), pa.array(b, pa.int64())], ["doc_id", "item", "score", "first_word", "end_word"])
 
-    scored = found.mapInArrow(score, f"doc_id {id_type}, item int, score double, first_word bigint, end_word bigint")
-    names = F.array(*[F.lit(i) for i, _ in items]) if len(items) <= 1000 else None
-    if names is not None:
-        return scored.withColumn("item_id", names[F.col("item")]).drop("item")
-    keys = spark.createDataFrame([(k, i) for k, (i, _) in enumerate(items)], "item int, item_id bigint")
+    scored = texts.mapInArrow(work, f"doc_id {id_type}, item int, score double, first_word bigint, end_word bigint")
+    keys = docs.sparkSession.createDataFrame([(k, i) for k, (i, _) in enumerate(items)], "item int, item_id bigint")
     return scored.join(F.broadcast(keys), "item").drop("item")
 
 
-def _grams_by_item(seeds: ItemSeeds) -> Iterator[tuple[int, list[int]]]:
-    order = np.argsort(seeds.items, kind="stable")
-    bounds = np.searchsorted(seeds.items[order], np.arange(len(seeds.words) + 1))
-    signed = seeds.grams[order].astype(np.int64)
-    for k in range(len(seeds.words)):
-        if bounds[k] < bounds[k + 1]:
-            yield k, signed[bounds[k]:bounds[k + 1]].tolist()
-
-
 def find_test_passages(docs: DataFrame, items: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                        item_col: str = "item_id", item_text_col: str = "text", min_share: float = 0.5,
                        min_words: int = 20) -> DataFrame:
