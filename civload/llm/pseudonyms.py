@@ -18,7 +18,7 @@ card          13 to 19 digits with a right Luhn digit              first digit;
 iban          right remainder modulo 97                            country; check digits made new
 ssn           area, group and serial in their ranges               dashes
 ip            four numbers up to 255                               dots
-date          a day of 1900-2099 as y-m-d, m/d/y or d.m.y          century, punctuation
+date          a day of 1900-2099 as y-m-d, m/d/y or d.m.y          century, punctuation, padding
 credential    an AKIA key id, or 16+ hex digits after = or a quote AKIA, letter case
 ============= ==================================================== ==============================
 
@@ -62,6 +62,9 @@ PATTERNS |= {
 }
 ANY_VALUE = "|".join(f"(?:{p})" for p in PATTERNS.values())
 
+# Country codes of one and of two digits; all others have three.
+COUNTRY_CODE = r"\+(?:[17]|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]|\d{1,3})"
+
 # Days of a century in two digits whose bases multiply to its length exactly.
 CENTURIES = {1900: (92, 397), 2000: (75, 487)}
 
@@ -186,13 +189,15 @@ def _date(value: Column, key: str) -> Column:
             out = F.when(F.floor(F.year(day) / 100) * 100 == century, new).otherwise(out)
         return out
 
+    short = value.rlike(r"\b\d\b")  # written without leading zeros
     shown = _let(moved(day), lambda new: F.when(value.contains("-"), F.date_format(new, "yyyy-MM-dd"))
-                 .when(value.contains("/"), F.date_format(new, "MM/dd/yyyy")).otherwise(F.date_format(new, "dd.MM.yyyy")))
+                 .when(value.contains("/") & short, F.date_format(new, "M/d/yyyy")).when(value.contains("/"), F.date_format(new, "MM/dd/yyyy"))
+                 .when(short, F.date_format(new, "d.M.yyyy")).otherwise(F.date_format(new, "dd.MM.yyyy")))
     return F.when(day.isNull(), value).otherwise(shown)
 
 
 def _phone(value: Column, key: str) -> Column:
-    country = F.regexp_extract(value, r"^(\+\d{1,3}(?=[ .(-])|\+\d)?", 0)
+    country = F.regexp_extract(value, f"^(?:{COUNTRY_CODE})?", 0)
     return F.concat(country, _permute_characters(F.substr(value, F.length(country) + 1), key, "phone"))
 
 

@@ -29,7 +29,7 @@ def test_values_keep_their_format(spark):
     assert all(int(x) < 256 for x in new[2].split("."))
     assert re.fullmatch(r"\d{3}-\d{2}-\d{4}", new[3])
     day = date.fromisoformat(new[4])
-    assert day.year // 100 == 19 and new[5] == day.strftime("%d.%m.%Y")
+    assert day.year // 100 == 19 and new[5] == f"{day.day}.{day.month}.{day.year}"
     account = new[6].replace(" ", "")
     assert int("".join(str(int(c, 36)) for c in account[4:] + account[:4])) % 97 == 1
     assert re.fullmatch(r"[a-z]{4}\.[a-z]\+\d@mail\.example\.com", new[7])
@@ -68,3 +68,14 @@ def test_secrets_in_capitals(spark):
     assert counts == [1, 1, 1, 0, 1, 1]
     assert new[1] == new[0].upper() and re.fullmatch(r"KEY=[A-F]{2}\d\d[A-F]{4}\d{8} NEXT", new[2])
     assert new[4].startswith("DE") and new[5] == f'"{new[4]}"'
+
+
+def test_phone_numbers_stay_linked_in_every_spelling(spark):
+    """The numbers are made up; their country codes have one to three digits."""
+    spaced = ["+33 1 23 45 67 89", "+44 20 7946 0958", "+1 (212) 555-0142", "+971-50-123-4567", "+7 495 123-45-67", "+358 40 1234567"]
+    compact = ["+" + re.sub(r"\D", "", number) for number in spaced]
+    new, counts = replaced(spark, spaced + compact)
+    assert set(counts) == {1}
+    for old, a, b in zip(spaced, new, new[len(spaced):]):
+        assert re.sub(r"\D", "", a) == b[1:] and re.sub(r"\d", "0", a) == re.sub(r"\d", "0", old)
+        assert re.match(r"\+\d+", a)[0] == re.match(r"\+\d+", old)[0]
