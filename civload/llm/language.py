@@ -191,15 +191,17 @@ def document_languages(spark: SparkSession, root: str) -> DataFrame:
     return docs.select("doc_id", "held_out", predict(net, F.col("text")).alias("p")).select("doc_id", "held_out", "p.*")
 
 
-def keep_identified(docs: DataFrame, wanted: Collection[str] | None = None) -> DataFrame:
-    """Keep documents with letters whose predicted language is ``wanted``, by default any that the
-    labels name; the columns stay as they are.
+def keep_identified(docs: DataFrame, wanted: Collection[str] | None = None, lang_col: str = "lang") -> DataFrame:
+    """Keep documents with letters whose predicted language is ``wanted``, by default any that the labels name.
 
-    Without any labelled text there is no network to ask, and only texts without letters go."""
+    Documents without a label get the predicted one; everything else stays as it is. Without any labelled text
+    there is no network to ask: only texts without letters go, and no label is added."""
     net = fit(docs)
     lettered = docs.filter(F.col("text").rlike(r"\p{L}"))
     if net is None:
         if wanted is not None:
             raise ValueError("choosing languages needs labelled texts")
         return lettered
-    return lettered.filter(predict(net, F.col("text"))["lang_pred"].isin(list(net.languages if wanted is None else wanted)))
+    found = predict(net, F.col("text"))["lang_pred"]
+    kept = lettered if wanted is None else lettered.filter(found.isin(list(wanted)))
+    return kept.withColumn(lang_col, F.coalesce(lang_col, found))

@@ -18,7 +18,8 @@ WANTED_LANGUAGES: list[str] | None = None
 
 
 def identify_language(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Drop documents that are null, empty or free of letters, or in a language that is not wanted."""
+    """Drop documents that are null, empty or free of letters, or in a language that is not wanted; name the
+    language of those without a label."""
     return language.keep_identified(docs, WANTED_LANGUAGES)
 
 

@@ -42,4 +42,7 @@ def test_keeps_the_wanted_languages_by_prediction(spark):
     table = spark.createDataFrame(rows, "doc_id bigint, text string, lang string")
     kept = {r["doc_id"] for r in keep_identified(table, ["aa"]).collect()}
     assert len(kept ^ set(range(0, 300, 2))) <= 6
-    assert keep_identified(table).count() == 300
+    labelled = keep_identified(table)
+    assert labelled.columns == table.columns and labelled.count() == 300
+    right = [r["lang"] == ["aa", "bb"][r["doc_id"] % 2] for r in labelled.collect()]
+    assert sum(right) >= 297
