@@ -67,13 +67,6 @@ def normalize_id(c: Column) -> Column:
     return F.regexp_replace(c.cast("string"), r"\.0+$", "").try_cast("bigint")
 
 
-def cast_string(df: DataFrame, cols: Iterable[str]) -> DataFrame:
-    """Bring join keys to text (NULL stays NULL, never the text 'None')."""
-    targets = set(cols)
-    return df.select(*[F.col(f"`{c}`").cast("string").alias(c) if c in targets else F.col(f"`{c}`")
-                       for c in df.columns])
-
-
 def cast_integer(c: Column) -> Column:
     """Truncate toward zero to BIGINT; NULL and NaN give NULL instead of an error."""
     return F.when(~F.isnan(c.cast("double")), c.cast("double")).try_cast("bigint")

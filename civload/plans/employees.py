@@ -18,17 +18,17 @@ from pyspark.sql import functions as F
 
 from civload import settings
 from civload.functions.dates import as_of_literal, is_bad_date_text, parse_timestamp_lenient, tenure_years
-from civload.functions.responses import EMPLOYEE_FIELDS, EMPLOYEE_LIST
-from civload.functions.text import blank_to_null, is_blank
+from civload.functions.responses import EMPLOYEE_FIELDS, EMPLOYEE_LIST, envelope_is_found
+from civload.functions.text import blank_to_null, blank_to_null_columns, is_blank
 from civload.operators.cleaning import reject_reason, split_rejects
 from civload.operators.ids import assign_ids, max_id
-from civload.operators.lookups import enrich_agency as join_agency
+from civload.operators.lookups import enrich_agency as join_agency, existing_keys, new_keys
 from civload.operators.merge import CHANGE, classify_changes, last_per_key, upsert
 from civload.plans import sql_parts as _S
-from civload.plans.records import clean_employee_source, employee_source
+from civload.plans.records import clean_employee_source, employee_source, parsed_employee_responses, records_of_employees
 from civload.session import new_work_dir
 from civload.sources.landing import require_record_fields
-from civload.sources.tables import read_table, write_counted, write_snapshot
+from civload.sources.tables import read_table, scan_lookup, write_counted, write_snapshot
 
 log = logging.getLogger(__name__)
 
@@ -54,8 +54,7 @@ BAD_HIRE_DATE = "bad_hire_date"
 
 def agency_lookup(spark: SparkSession, root: str) -> DataFrame:
     """The stored agency table as the load's lookup: instansi_id by office code, repeats kept."""
-    return read_table(spark, root, "agencies").select(
-        F.col("id").alias("instansi_id"), F.col("kode").alias("kode_kantor"))
+    return scan_lookup(spark, root, "agencies", {"id": "instansi_id", "kode": "kode_kantor"})
 
 
 def single_agency_lookup(spark: SparkSession, root: str) -> DataFrame:
@@ -194,16 +193,14 @@ def _records_with_nip(spark: SparkSession, root: str) -> DataFrame:
 
 def existing_employees(spark: SparkSession, root: str) -> DataFrame:
     """Current records whose employee number is already stored (exact text)."""
-    stored = read_table(spark, root, "employees").select(F.col("kode").alias("nip"))
-    return _records_with_nip(spark, root).join(stored, ["nip"], "left_semi") \
-        .select("request_office", "page", "pos", "nip")
+    stored = scan_lookup(spark, root, "employees", {"kode": "nip"})
+    return existing_keys(_records_with_nip(spark, root), stored, ["nip"]).select("request_office", "page", "pos", "nip")
 
 
 def new_employees(spark: SparkSession, root: str) -> DataFrame:
     """Current records with a non-NULL employee number that is not stored yet."""
-    stored = read_table(spark, root, "employees").select(F.col("kode").alias("nip"))
-    return _records_with_nip(spark, root).join(stored, ["nip"], "left_anti") \
-        .select("request_office", "page", "pos", "nip")
+    stored = scan_lookup(spark, root, "employees", {"kode": "nip"})
+    return new_keys(_records_with_nip(spark, root), stored, ["nip"]).select("request_office", "page", "pos", "nip")
 
 
 def classify_employee_changes(spark: SparkSession, root: str) -> DataFrame:
@@ -324,32 +321,26 @@ def rerun_employee_sync(spark: SparkSession, root: str, as_of: str = settings.AS
 def load_counts(spark: SparkSession, root: str) -> DataFrame:
     """Counts of one employee load: requests, failed, found, not_found, records, rejected,
     inserted and updated, one row per metric."""
-    from civload.plans.records import parsed_employee_responses
-    from civload.functions.responses import envelope_is_found
     landing = read_table(spark, root, "employee_responses")
     per_request = landing.groupBy("kode_kantor", "page").agg(
         F.max(F.when(F.col("http_status") == 200, 1).otherwise(0)).alias("answered"))
-    parsed = parsed_employee_responses(spark, root)
+    # The bodies are parsed once; all further counts read this table.
+    parsed = write_snapshot(parsed_employee_responses(spark, root), f"{new_work_dir(spark, 'load_counts')}/parsed")
     found = parsed.select(envelope_is_found(F.col("answer"), F.col("env")).alias("found"))
-    request_counts = per_request.agg(
-        F.count(F.lit(1)).alias("requests"),
-        F.sum(1 - F.col("answered")).alias("failed"))
-    found_counts = found.agg(F.sum(F.when(F.col("found"), 1).otherwise(0)).alias("found"),
-                             F.sum(F.when(F.col("found"), 0).otherwise(1)).alias("not_found"))
-    accepted, rejected = accepted_and_rejected(spark, root)
-    stored = read_table(spark, root, "employees").select(F.col("kode").alias("nip")).distinct() \
-        .withColumn("_stored", F.lit(True))
-    nips = accepted.select("nip").distinct().join(stored, ["nip"], "left")
-    nip_counts = nips.agg(F.sum(F.when(F.col("_stored").isNull(), 1).otherwise(0)).alias("inserted"),
-                          F.sum(F.when(F.col("_stored"), 1).otherwise(0)).alias("updated"))
-    record_counts = clean_employee_source(spark, root).agg(F.count(F.lit(1)).alias("records"))
-    reject_counts = rejected.agg(F.count(F.lit(1)).alias("rejected"))
+    request_counts = per_request.agg(F.count(F.lit(1)).alias("requests"), F.sum(1 - F.col("answered")).alias("failed"))
+    found_counts = found.agg(F.count_if("found").alias("found"), F.count_if(~F.col("found")).alias("not_found"))
+    records = blank_to_null_columns(records_of_employees(parsed), EMPLOYEE_FIELDS).select("nip", reject_reason(_reject_rules()).alias("reason"))
+    record_counts = records.agg(F.count(F.lit(1)).alias("records"), F.count("reason").alias("rejected"))
+    stored = scan_lookup(spark, root, "employees", {"kode": "nip"}).distinct().withColumn("_stored", F.lit(True))
+    nips = records.where("reason is null").select("nip").distinct().join(stored, ["nip"], "left")
+    nip_counts = nips.agg(F.count_if(F.col("_stored").isNull()).alias("inserted"), F.count_if("_stored").alias("updated"))
     rows = [df.select(*[F.coalesce(c, F.lit(0)).cast("bigint").alias(c) for c in df.columns])
             .unpivot([], df.columns, "metric", "value")
-            for df in (request_counts, found_counts, record_counts, reject_counts, nip_counts)]
+            for df in (request_counts, found_counts, record_counts, nip_counts)]
     return reduce(DataFrame.union, rows)
 
 
+
 def employee_field_changes(spark: SparkSession, root: str, as_of: str = settings.AS_OF,
                            load_date: str = settings.LOAD_DATE) -> DataFrame:
     """Per column, how many stored employees the load would change; '_none' counts matched rows

@@ -145,8 +145,12 @@ def parsed_employee_responses(spark: SparkSession, root: str, current: DataFrame
 
 def employee_source(spark: SparkSession, root: str, current: DataFrame | None = None) -> DataFrame:
     """Flat employee records with request_office, page, response_id, seq, pos and raw fields."""
-    parsed = parsed_employee_responses(spark, root, current).withColumnRenamed("kode_kantor", "request_office")
-    return _records(parsed, ["request_office", "page"], R.EMPLOYEE_LIST)
+    return records_of_employees(parsed_employee_responses(spark, root, current))
+
+
+def records_of_employees(parsed: DataFrame) -> DataFrame:
+    """The flat records of parsed employee responses."""
+    return _records(parsed.withColumnRenamed("kode_kantor", "request_office"), ["request_office", "page"], R.EMPLOYEE_LIST)
 
 
 def employee_rejected_bodies(spark: SparkSession, root: str) -> DataFrame:

@@ -50,7 +50,11 @@ def normalized_training(spark: SparkSession, root: str, fields: list[str] = TRAI
     end timestamps, their dates, and the floored day count lama_pelatihan. Only the given text
     fields are parsed, besides the course name and the two dates this always needs. ``landing`` and ``per``
     are those of ``records.parsed_training_responses``."""
-    recs = clean_training_source(spark, root, [*NORMALIZED_FIELDS, *fields], landing, per)
+    return normalize(clean_training_source(spark, root, [*NORMALIZED_FIELDS, *fields], landing, per))
+
+
+def normalize(recs: DataFrame) -> DataFrame:
+    """What ``normalized_training`` adds to clean records."""
     start = parse_timestamp_lenient(F.col("mulai"))
     end = parse_timestamp_lenient(F.col("selesai"))
     return recs.withColumns({
