@@ -13,4 +13,7 @@ Each module holds one operator over DataFrames of texts, pages or ids, and a fun
     decontamination   Passages of test items inside training documents.
     repeated_bytes    Repeated byte strings, found with suffix arrays.
     repeated_passages Repeated word passages, found with a compressed index.
+    resampling        Documents drawn by their likeness to a target set.
+    simhash           Near-duplicate documents by SimHash fingerprints.
+    clustering        Exact k-means over vectors.
 """
