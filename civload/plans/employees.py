@@ -231,30 +231,26 @@ def employee_merge(spark: SparkSession, root: str, employees: DataFrame, as_of:
     return upsert(inc, employees.select(*EMPLOYEE_COLUMNS), ["kode"])
 
 
-def merge_affected(winners: DataFrame, affected: DataFrame, base: DataFrame, previous: DataFrame,
-                   id_mark: int) -> DataFrame:
-    """Recompute the rows of the ``affected`` employee numbers in a continuous load.
-
-    ``previous`` is the state after the last batch (initially ``base``, the stored table),
-    ``winners`` the current winning rows of the affected numbers (kode plus supplied columns).
-    Stored rows of an affected number take its winner, or go back to their stored values when
-    it has none any more; numbers new to the stored table keep the id they got earlier, or get
-    a new id above ``id_mark``; a new number without a winner disappears. Rows of other
-    numbers are carried over unchanged."""
+def affected_rows(winners: DataFrame, affected: DataFrame, base: DataFrame, earlier: DataFrame, id_mark: int) -> DataFrame:
+    """The rows that the ``affected`` employee numbers (``kode``, distinct) have after a batch of a continuous load.
+
+    ``base`` is the stored table before the first batch, ``earlier`` what earlier batches left of the affected
+    numbers, and ``winners`` their current winning records (kode plus supplied columns). Stored rows take their
+    winner's values, or go back to their stored ones when it has none any more. Numbers new to the stored table
+    keep the id they got earlier, or get a new one above ``id_mark``. A number that is left without any row gives
+    one marked ``gone``."""
     supplied = [c for c in EMPLOYEE_COLUMNS if c not in ("id", "kode")]
-    a = affected.select(F.col("kode")).distinct()
-    carried = previous.join(a, ["kode"], "left_anti")
-    base_affected = base.join(a, ["kode"], "left_semi")
+    known = base.join(affected, ["kode"], "left_semi")
     w = winners.select(F.col("kode").alias("_w_kode"), *[F.col(c).alias(f"_w_{c}") for c in supplied],
                        F.lit(True).alias("_w"))
-    stored = base_affected.join(w, base_affected["kode"] == w["_w_kode"], "left").select(
+    stored = known.join(w, known["kode"] == w["_w_kode"], "left").select(
         "id", "kode", *[F.when(F.col("_w"), F.col(f"_w_{c}")).otherwise(F.col(c)).alias(c) for c in supplied])
-    new = winners.join(base.select("kode").where(F.col("kode").isNotNull()), ["kode"], "left_anti")
-    earlier = previous.join(base.select("id"), ["id"], "left_anti").select("kode", "id")
-    kept = new.join(earlier, ["kode"], "inner")
+    new = winners.join(known.select("kode"), ["kode"], "left_anti")
+    kept = new.join(earlier.select("kode", "id"), ["kode"])
     fresh = assign_ids(new.join(earlier, ["kode"], "left_anti"), ["kode"], id_mark)
-    return carried.select(*EMPLOYEE_COLUMNS).unionByName(stored.select(*EMPLOYEE_COLUMNS)) \
-        .unionByName(kept.select(*EMPLOYEE_COLUMNS)).unionByName(fresh.select(*EMPLOYEE_COLUMNS))
+    gone = affected.join(known.select("kode"), ["kode"], "left_anti").join(winners.select("kode"), ["kode"], "left_anti")
+    rows = stored.unionByName(kept.select(*EMPLOYEE_COLUMNS)).unionByName(fresh.select(*EMPLOYEE_COLUMNS))
+    return rows.withColumn("gone", F.lit(False)).unionByName(gone.withColumn("gone", F.lit(True)), allowMissingColumns=True)
 
 
 def write_records(spark: SparkSession, root: str, out_dir: str) -> tuple[DataFrame, int]:
