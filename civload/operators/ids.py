@@ -28,18 +28,16 @@ def assign_ids(df: DataFrame, order_by: Sequence[str], start_after: int, id_col:
     spark = df.sparkSession
     shared_dir(spark)  # make sure reliable checkpoints have a shared home
     ordered = df.repartitionByRange(*order_by).sortWithinPartitions(*order_by).checkpoint(eager=True)
-    indexed = ordered.select("*", F.spark_partition_id().alias("_part"),
-                             F.monotonically_increasing_id().alias("_mono"))
-    counts = indexed.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
+    # The row travels as one column, so that no column of the caller can clash with the helper columns.
+    indexed = ordered.select(F.struct("*").alias("row"), F.spark_partition_id().alias("part"),
+                             F.monotonically_increasing_id().alias("place"))
+    counts = indexed.groupBy("part").agg(F.count(F.lit(1)).alias("n"))
     offsets = counts.select(
-        "_part",
-        F.coalesce(F.sum("_n").over(Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)),
-                   F.lit(0)).alias("_offset"),
+        "part",
+        F.coalesce(F.sum("n").over(Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)),
+                   F.lit(0)).alias("offset"),
     )
     # One row per partition: a bounded broadcast.
-    joined = indexed.join(F.broadcast(offsets), "_part")
-    within = F.col("_mono") - F.shiftleft(F.col("_part").cast("bigint"), 33)
-    return joined.select(
-        (F.lit(start_after).cast("bigint") + F.col("_offset") + within + F.lit(1)).alias(id_col),
-        *[F.col(f"`{c}`") for c in df.columns],
-    )
+    joined = indexed.join(F.broadcast(offsets), "part")
+    within = F.col("place") - F.shiftleft(F.col("part").cast("bigint"), 33)
+    return joined.select((F.lit(start_after).cast("bigint") + F.col("offset") + within + F.lit(1)).alias(id_col), "row.*")

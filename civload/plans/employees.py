@@ -11,7 +11,7 @@ employee number into the stored employees table, writing the new state as a snap
 from __future__ import annotations
 
 import logging
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -27,6 +27,7 @@ from civload.operators.merge import CHANGE, classify_changes, last_per_key, upse
 from civload.plans import sql_parts as _S
 from civload.plans.records import clean_employee_source, employee_source, parsed_employee_responses, records_of_employees
 from civload.session import new_work_dir
+from civload.sources.keyed_tables import write_by_key
 from civload.sources.landing import require_record_fields
 from civload.sources.tables import read_table, scan_lookup, write_counted, write_snapshot
 
@@ -268,7 +269,7 @@ def write_records(spark: SparkSession, root: str, out_dir: str) -> tuple[DataFra
 
 def employee_sync(spark: SparkSession, root: str, as_of: str = settings.AS_OF,
                   load_date: str = settings.LOAD_DATE, out_dir: str | None = None,
-                  employees: DataFrame | None = None) -> DataFrame:
+                  employees: DataFrame | None = None, buckets: int | None = None) -> DataFrame:
     """The whole employee load. Writes the quarantine, the incoming rows, the new employees
     snapshot and a table of inserted/updated/rejected counts under ``out_dir``; returns the new
     employees table.
@@ -276,7 +277,10 @@ def employee_sync(spark: SparkSession, root: str, as_of: str = settings.AS_OF,
     The responses are parsed once into a records table; the quarantine and the incoming rows
     (one per employee number, with agency and tenure) are derived from it, the merge and its id
     assignment read the small incoming table, and the counts are observed while the snapshots
-    are written."""
+    are written.
+
+    With ``buckets`` the new table is laid out by employee number. Given as ``employees`` to the next
+    load, or joined on the number by other jobs, it is read without a shuffle."""
     out_dir = out_dir or new_work_dir(spark, "employee_sync")
     stored = employees if employees is not None else read_table(spark, root, "employees")
     require_record_fields(read_table(spark, root, "employee_responses"), EMPLOYEE_LIST, ["nip", *DROPPED_FIELDS])
@@ -285,7 +289,8 @@ def employee_sync(spark: SparkSession, root: str, as_of: str = settings.AS_OF,
         join_agency(incoming_from_clean(clean, as_of, load_date), single_agency_lookup(spark, root)),
         f"{out_dir}/incoming")
     state, _ = employee_merge(spark, root, stored, as_of, load_date, incoming=incoming)
-    new_state, changes = write_counted(state, f"{out_dir}/employees", CHANGE, ("insert", "update"))
+    write = partial(write_by_key, key="kode", buckets=buckets) if buckets else write_snapshot
+    new_state, changes = write_counted(state, f"{out_dir}/employees", CHANGE, ("insert", "update"), write)
     counts = spark.createDataFrame(
         [("inserted", changes["insert"]), ("updated", changes["update"]), ("rejected", n_rejected)],
         "metric string, value bigint")

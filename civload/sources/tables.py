@@ -7,6 +7,8 @@ plan ever reads a path it is overwriting, and the written table cuts the lineage
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
@@ -30,17 +32,17 @@ def write_snapshot(df: DataFrame, path: str) -> DataFrame:
     return df.sparkSession.read.parquet(path)
 
 
-def write_counted(df: DataFrame, path: str, label_col: str | None = None,
-                  labels: tuple[str, ...] = ()) -> tuple[DataFrame, dict[str, int]]:
+def write_counted(df: DataFrame, path: str, label_col: str | None = None, labels: tuple[str, ...] = (),
+                  write: Callable[[DataFrame, str], DataFrame] = write_snapshot) -> tuple[DataFrame, dict[str, int]]:
     """Write a snapshot and count its rows, and rows per label of ``label_col`` (which is not
-    written), while the write runs: no extra pass over the data."""
+    written), while the write runs: no extra pass over the data. ``write`` writes and reads back."""
     obs = Observation()
     metrics = [F.count(F.lit(1)).alias("rows")]
     metrics += [F.sum(F.when(F.col(label_col) == F.lit(v), 1).otherwise(0)).alias(v) for v in labels]
     observed = df.observe(obs, *metrics)
     if label_col:
         observed = observed.drop(label_col)
-    result = write_snapshot(observed, path)
+    result = write(observed, path)
     return result, {k: int(v or 0) for k, v in obs.get.items()}
 
 

@@ -6,7 +6,9 @@ import tempfile
 
 import pytest
 
+from compare import spark_rows
 from civload.operators.merge import upsert
+from civload.plans.employees import employee_merge, employee_sync
 from civload.sources import keyed_tables as K
 
 COLUMNS = "id bigint, kode string, nama string"
@@ -54,3 +56,18 @@ def test_changes_replace_all_rows_of_their_key(spark, stored):
     rows = {r["id"]: (r["kode"], r["nama"]) for r in K.with_changes(stored, latest, "kode", "gone").collect()}
     want = {r["id"]: (r["kode"], r["nama"]) for r in stored.collect() if r["kode"] != "3"}
     assert rows == want | {3: ("3", "newer"), 43: ("3", "newer"), 201: ("y", "stays")}
+
+
+def test_employee_load_on_its_own_table_laid_out_by_number(spark, sf0001):
+    plain = employee_sync(spark, sf0001)
+    table = employee_sync(spark, sf0001, buckets=4)
+    assert spark_rows(table) == spark_rows(plain)
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    try:
+        state, _ = employee_merge(spark, sf0001, table)
+        plan = state._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    stored_side = plan[plan.index("SortMergeJoin"):plan.index("FileScan")]
+    assert "Exchange" not in stored_side, plan
+    assert spark_rows(employee_sync(spark, sf0001, employees=table, buckets=4)) == spark_rows(plain)
