@@ -89,9 +89,8 @@ def shuffle_into_shards(df: DataFrame, shards: int, order_by: list[str], seed: i
     def place(rows: pd.Series) -> pd.Series:
         return pd.Series(permute(rows.to_numpy(), n, seed))
 
-    placed = numbered.withColumn("_place", place("row_number"))
-    return placed.select("*", (F.col("_place") % shards).cast("int").alias("shard"),
-                         F.expr(f"_place div {shards}").alias("slot")).drop("_place")
+    placed = numbered.select(F.struct("*").alias("row"), place("row_number").alias("place"))
+    return placed.select("row.*", (F.col("place") % shards).cast("int").alias("shard"), F.expr(f"place div {shards}").alias("slot"))
 
 
 def document_shards(spark: SparkSession, root: str, shards: int = 24) -> DataFrame:

@@ -26,3 +26,11 @@ def test_shards(spark):
         assert sharding.place_of(r["row_number"], 500, 24) == (r["shard"], r["slot"])
         assert sharding.row_at(r["shard"], r["slot"], 500, 24) == r["row_number"]
     assert sharding.shuffle_into_shards(table.limit(0), 24, ["doc_id"]).count() == 0
+
+
+def test_columns_of_the_caller_stay(spark):
+    names = ["doc_id", "_place", "place", "part", "_part", "row", "offset", "n"]
+    table = spark.createDataFrame([(k, *range(7)) for k in range(20)], names)
+    placed = sharding.shuffle_into_shards(table, 3, ["doc_id"])
+    assert set(placed.columns) == {*names, "row_number", "shard", "slot"}
+    assert sorted(placed.select(*names).collect()) == sorted(table.collect())
