@@ -56,3 +56,13 @@ def test_copies_agree_in_all_fields(spark, root):
                   body(record(jam_pelajaran="4.5"), record(jam_pelajaran="many")),
                   body({"b": "1", "a": "2"}, {"a": "2", "b": "1"}))
     assert {tuple(r) for r in reports.duplicate_training_records(spark, folder).collect()} == {("K", "0", 4, 2), ("K", "2", 2, 1)}
+
+
+def test_stored_sessions_are_merged_without_a_broadcast(spark):
+    ddl = "id bigint, diklat_id bigint, tanggal_mulai date, tanggal_selesai date, tahun string, tempat string, lama_pelatihan bigint"
+    stored = spark.createDataFrame([(1, 2, None, None, "2020", "A", 1)], ddl)
+    incoming = spark.createDataFrame([(0, 2, None, None, "2020", "A", 3), (0, 2, None, None, "2020", "B", 4)], ddl).drop("id")
+    merged = training.merge_sessions(incoming, stored)
+    assert sorted((r["id"], r["lama_pelatihan"]) for r in merged.collect()) == [(1, 3), (2, 4)]
+    joins = [line for line in merged._jdf.queryExecution().executedPlan().toString().splitlines() if "Join" in line and "_i_diklat_id" in line]
+    assert joins and all("SortMergeJoin" in line for line in joins)
