@@ -1,6 +1,6 @@
 """Keyed fetching: a table of request keys becomes a landing table of responses.
 
-Requests run on executors inside ``mapInPandas``: each partition opens one client session
+Requests run on executors inside ``mapInArrow``: each partition opens one client session
 (made by ``transport_factory``), paces its own requests, applies the timeout, and retries on
 transport errors and on retryable HTTP statuses. Running out of retries yields a landing row
 with the last status and an error text instead of failing the job. The landing table should
@@ -17,7 +17,7 @@ import time
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, LongType, StringType, StructField, StructType, TimestampNTZType
@@ -43,6 +43,10 @@ class FetchPolicy:
 Transport = Callable[[dict, int, float], tuple[int, str | None]]
 
 
+# Answers are handed on when they hold so many characters, so a task never gathers those of all its requests.
+ANSWER_CHARS = 4_000_000
+
+
 def _landing_schema(keys: DataFrame, key_cols: Sequence[str]) -> StructType:
     return StructType([
         *[keys.schema[c] for c in key_cols],
@@ -75,6 +79,35 @@ def call_with_retries(transport: Transport, request: dict, policy: FetchPolicy,
     return status, body, attempt, error
 
 
+def answer_requests(batches: Iterator[pa.RecordBatch], key_cols: Sequence[str], transport: Transport,
+                    policy: FetchPolicy) -> Iterator[pa.RecordBatch]:
+    """Landing rows of numbered requests, sent one after the other at the policy's pace."""
+    last_start = [0.0]
+
+    def wait() -> None:
+        delay = last_start[0] + policy.min_interval - time.monotonic()
+        if delay > 0:
+            time.sleep(delay)
+        last_start[0] = time.monotonic()
+
+    for batch in batches:
+        schema = pa.schema([*[batch.schema.field(c) for c in key_cols], ("seq", pa.int64()), ("fetched_at", pa.timestamp("us")),
+                            ("http_status", pa.int32()), ("attempts", pa.int32()), ("body", pa.string()), ("error", pa.string())])
+        rows, chars = [], 0
+        for place in range(batch.num_rows):
+            req = batch.slice(place, 1).to_pylist()[0]
+            status, body, attempts, error = call_with_retries(transport, req, policy, wait)
+            rows.append({**{c: req[c] for c in key_cols}, "seq": req["seq"],
+                         "fetched_at": dt.datetime.now().replace(microsecond=0),
+                         "http_status": status, "attempts": attempts, "body": body, "error": error})
+            chars += len(body or "")
+            if chars >= ANSWER_CHARS:
+                yield pa.RecordBatch.from_pylist(rows, schema=schema)
+                rows, chars = [], 0
+        if rows:
+            yield pa.RecordBatch.from_pylist(rows, schema=schema)
+
+
 def fetch_by_key(keys: DataFrame, key_cols: Sequence[str], transport_factory: Callable[[], Transport],
                  policy: FetchPolicy = FetchPolicy(), partitions: int | None = None,
                  seq_start: int = 0) -> DataFrame:
@@ -84,30 +117,8 @@ def fetch_by_key(keys: DataFrame, key_cols: Sequence[str], transport_factory: Ca
     numbered = assign_ids(keys, list(key_cols), seq_start, "seq")
     if partitions:
         numbered = numbered.repartition(partitions, *key_cols)
-    out_schema = _landing_schema(keys, key_cols)
     cols = list(key_cols)
-
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        transport = transport_factory()
-        last_start = [0.0]
-
-        def wait() -> None:
-            delay = last_start[0] + policy.min_interval - time.monotonic()
-            if delay > 0:
-                time.sleep(delay)
-            last_start[0] = time.monotonic()
-
-        for pdf in batches:
-            rows = []
-            for req in pdf.to_dict("records"):
-                status, body, attempts, error = call_with_retries(transport, req, policy, wait)
-                rows.append({**{c: req[c] for c in cols}, "seq": req["seq"],
-                             "fetched_at": dt.datetime.now().replace(microsecond=0),
-                             "http_status": status, "attempts": attempts, "body": body, "error": error})
-            yield pd.DataFrame(rows, columns=out_schema.fieldNames()).astype(
-                {"http_status": "Int32", "attempts": "Int32", "seq": "Int64"})
-
-    return numbered.mapInPandas(run, out_schema)
+    return numbered.mapInArrow(lambda batches: answer_requests(batches, cols, transport_factory(), policy), _landing_schema(keys, cols))
 
 
 def fetch_to_landing(keys: DataFrame, key_cols: Sequence[str], transport_factory: Callable[[], Transport],

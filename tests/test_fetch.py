@@ -5,8 +5,10 @@ from __future__ import annotations
 import sys
 import time
 
+import pyarrow as pa
 from pyspark import cloudpickle
 
+from civload.sources import fetch
 from civload.sources.fetch import FetchPolicy, call_with_retries, fetch_by_key
 
 
@@ -118,3 +120,17 @@ def test_no_requests_leave_an_empty_landing_table(spark, tmp_path):
     from civload.sources.retry import Service, fetch_until_answered
     keys = spark.createDataFrame([], "kode_unit string")
     assert fetch_until_answered(keys, Service(lambda: None, lambda todo: todo), f"{tmp_path}/log", 1).count() == 0
+
+
+def test_answers_are_handed_on_before_all_requests_are_sent(monkeypatch):
+    monkeypatch.setattr(fetch, "ANSWER_CHARS", 25)
+    sent = []
+
+    def transport(request, attempt, timeout):
+        sent.append(request["k"])
+        return 200, "x" * 10
+
+    requests = pa.RecordBatch.from_pydict({"k": list("abcdefgh"), "seq": list(range(8))})
+    answers = fetch.answer_requests(iter([requests]), ["k"], transport, fetch.FetchPolicy(min_interval=0.0))
+    assert next(answers).num_rows == len(sent) == 3
+    assert sum(batch.num_rows for batch in answers) == 5 and sent == list("abcdefgh")
