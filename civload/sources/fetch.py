@@ -110,11 +110,12 @@ def answer_requests(batches: Iterator[pa.RecordBatch], key_cols: Sequence[str],
 
 def fetch_by_key(keys: DataFrame, key_cols: Sequence[str], transport_factory: Callable[[], Transport],
                  policy: FetchPolicy = FetchPolicy(), partitions: int | None = None,
-                 seq_start: int = 0) -> DataFrame:
+                 seq_start: int = 0, requests: Callable[[DataFrame], DataFrame] = lambda numbered: numbered) -> DataFrame:
     """One request per key row (all columns of ``keys`` reach the transport; ``key_cols`` are
     kept in the output). seq numbers requests seq_start+1.. in key order, so a later round
-    continues the sequence. Returns the (lazy) landing rows."""
-    numbered = assign_ids(keys, list(key_cols), seq_start, "seq")
+    continues the sequence. ``requests`` adds what only the transport needs to the numbered keys: columns
+    added there are not sorted and stored with them. Returns the (lazy) landing rows."""
+    numbered = requests(assign_ids(keys, list(key_cols), seq_start, "seq"))
     if partitions:
         numbered = numbered.repartition(partitions, *key_cols)
     cols = list(key_cols)
@@ -123,11 +124,12 @@ def fetch_by_key(keys: DataFrame, key_cols: Sequence[str], transport_factory: Ca
 
 def fetch_to_landing(keys: DataFrame, key_cols: Sequence[str], transport_factory: Callable[[], Transport],
                      path: str, policy: FetchPolicy = FetchPolicy(), partitions: int | None = None,
-                     seq_start: int = 0, response_id_start: int = 0, append: bool = False) -> DataFrame:
+                     seq_start: int = 0, response_id_start: int = 0, append: bool = False,
+                     requests: Callable[[DataFrame], DataFrame] = lambda numbered: numbered) -> DataFrame:
     """Fetch and write the landing rows once (with response ids), returning them read back.
 
     ``append`` adds them to a landing table that may exist; ``seq_start`` must then be its highest seq."""
-    landed = fetch_by_key(keys, key_cols, transport_factory, policy, partitions, seq_start)
+    landed = fetch_by_key(keys, key_cols, transport_factory, policy, partitions, seq_start, requests)
     with_ids = landed.withColumn("response_id", F.lit(response_id_start).cast("bigint") + F.col("seq") - seq_start)
     rows = with_ids.select("response_id", *landed.columns)
     if not append:

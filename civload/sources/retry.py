@@ -22,7 +22,7 @@ from civload.sources.tables import write_snapshot
 @dataclass(frozen=True)
 class Service:
     """A web service: how to open a session, and how to add what a request needs, such as its URL, to a table of
-    keys. The requests also hold ``tries``, how often each was tried before."""
+    keys. The requests also hold ``tries``, how often each was tried before, and their number ``seq``."""
 
     transport: Callable[[], Transport]
     requests: Callable[[DataFrame], DataFrame]
@@ -72,8 +72,8 @@ def fetch_until_answered(keys: DataFrame, service: Service, path: str, partition
             if todo.isEmpty():
                 return done
             top = log.agg(F.coalesce(F.max("seq"), F.lit(0)), F.coalesce(F.max("response_id"), F.lit(0))).first()
-        fetch_to_landing(service.requests(todo), names, service.transport, path, once, partitions,
-                         seq_start=int(top[0]), response_id_start=int(top[1]), append=True)
+        fetch_to_landing(todo, names, service.transport, path, once, partitions, seq_start=int(top[0]),
+                         response_id_start=int(top[1]), append=True, requests=service.requests)
 
 
 def retry_until_done(landing: DataFrame, key_cols: Sequence[str], transport_factory: Callable[[], Transport],

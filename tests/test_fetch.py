@@ -7,9 +7,11 @@ import time
 
 import pyarrow as pa
 from pyspark import cloudpickle
+from pyspark.sql import functions as F
 
 from civload.sources import fetch
 from civload.sources.fetch import FetchPolicy, call_with_retries, fetch_by_key
+from civload.sources.retry import Service, fetch_until_answered
 
 
 def Scripted(script):
@@ -134,3 +136,16 @@ def test_answers_are_handed_on_before_all_requests_are_sent(monkeypatch):
     answers = fetch.answer_requests(iter([requests]), ["k"], transport, fetch.FetchPolicy(min_interval=0.0))
     assert next(answers).num_rows == len(sent) == 3
     assert sum(batch.num_rows for batch in answers) == 5 and sent == list("abcdefgh")
+
+
+def test_requests_are_numbered_before_they_are_filled(spark, tmp_path):
+    seen = []
+
+    def filled(todo):
+        seen.append(todo.columns)
+        return todo.withColumn("large", F.lit("x"))
+
+    keys = spark.createDataFrame([("a",), ("b",)], "k string")
+    service = Service(lambda: lambda request, attempt, timeout: (200, request["large"]), filled)
+    assert fetch_until_answered(keys, service, f"{tmp_path}/log", 2, FetchPolicy(min_interval=0.0)).count() == 2
+    assert "seq" in seen[0] and [r["body"] for r in spark.read.parquet(f"{tmp_path}/log").collect()] == ["x", "x"]
